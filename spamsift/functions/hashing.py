@@ -1,0 +1,119 @@
+"""Term hashing: signed 32-bit MurmurHash3 x86_32 with seed 42 over UTF-8 bytes.
+
+This is the hash of ``pyspark.ml.feature.HashingTF``; a term's bucket at width
+``w`` is the non-negative remainder of the signed hash modulo ``w``.  Spark
+SQL's ``hash()`` handles the last 1-3 bytes differently and must not be mixed
+with it.
+
+``murmur3_32`` is a numpy version used where terms are hashed inside a task
+(per-row bucket lists, scoring kernels); ``term_hashes`` wraps it as an
+Arrow-batched pandas UDF over token arrays.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: HashingTF's seed.
+SEED = 42
+
+# MurmurHash3 x86_32 constants.
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+_M5 = np.uint32(5)
+_N1 = np.uint32(0xE6546B64)
+_F1 = np.uint32(0x85EBCA6B)
+_F2 = np.uint32(0xC2B2AE35)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _mix_k1(k1: np.ndarray) -> np.ndarray:
+    k1 = k1 * _C1
+    k1 = _rotl(k1, 15)
+    return k1 * _C2
+
+
+def murmur3_32(terms: Sequence[str], seed: int = SEED) -> np.ndarray:
+    """Signed 32-bit hashes of ``terms`` (as int32)."""
+    n = len(terms)
+    if n == 0:
+        return np.zeros(0, dtype=np.int32)
+    encoded = [t.encode("utf-8") for t in terms]
+    lengths = np.fromiter((len(b) for b in encoded), dtype=np.int64, count=n)
+    buf = np.frombuffer(b"".join(encoded) + b"\0\0\0\0", dtype=np.uint8).astype(np.uint32)
+    starts = np.zeros(n, dtype=np.int64)
+    np.cumsum(lengths[:-1], out=starts[1:])
+    nblocks = lengths // 4
+
+    with np.errstate(over="ignore"):
+        h = np.full(n, seed, dtype=np.uint32)
+        # Terms sorted by block count, longest first: at block b the active
+        # terms are a prefix, so each step touches only terms that still have
+        # a block left.
+        order = np.argsort(-nblocks, kind="stable")
+        sorted_blocks = nblocks[order]
+        max_blocks = int(sorted_blocks[0])
+        # active[b] = number of terms with more than b blocks.
+        active = np.searchsorted(-sorted_blocks, -np.arange(max_blocks), side="left")
+        for b in range(max_blocks):
+            idx = order[:int(active[b])]
+            pos = starts[idx] + 4 * b
+            k1 = buf[pos] | (buf[pos + 1] << np.uint32(8)) | (buf[pos + 2] << np.uint32(16)) | (buf[pos + 3] << np.uint32(24))
+            hh = h[idx] ^ _mix_k1(k1)
+            hh = _rotl(hh, 13)
+            h[idx] = hh * _M5 + _N1
+
+        rem = lengths % 4
+        tail_start = starts + 4 * nblocks
+        k1 = np.zeros(n, dtype=np.uint32)
+        for i in range(3):
+            has = rem > i
+            k1[has] ^= buf[tail_start[has] + i] << np.uint32(8 * i)
+        h ^= _mix_k1(k1)
+
+        h ^= lengths.astype(np.uint32)
+        h ^= h >> np.uint32(16)
+        h *= _F1
+        h ^= h >> np.uint32(13)
+        h *= _F2
+        h ^= h >> np.uint32(16)
+    return h.view(np.int32)
+
+
+def bucket_of_hash(h: np.ndarray, width: int) -> np.ndarray:
+    """Non-negative remainder of signed hashes modulo ``width``."""
+    return np.mod(h.astype(np.int64), width)
+
+
+def term_buckets(terms: Sequence[str], width: int) -> np.ndarray:
+    return bucket_of_hash(murmur3_32(terms), width)
+
+
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _term_hashes_udf(tokens: pd.Series) -> pd.Series:
+    lengths = tokens.map(len).to_numpy()
+    flat = np.concatenate([np.asarray(t, dtype=object) for t in tokens]) if len(tokens) else np.array([], dtype=object)
+    hashes = murmur3_32(list(flat)) if len(flat) else np.zeros(0, dtype=np.int32)
+    bounds = np.cumsum(lengths)[:-1]
+    return pd.Series([a for a in np.split(hashes, bounds)] if len(tokens) else [], dtype=object)
+
+
+def term_hashes(tokens) -> Column:
+    """Signed hash of every token of an ``array<string>`` column, in order."""
+    col = F.col(tokens) if isinstance(tokens, str) else tokens
+    return _term_hashes_udf(col)
+
+
+def bucket(hash_col, width: int) -> Column:
+    """Bucket at ``width`` of a signed hash column (SQL ``pmod``)."""
+    col = F.col(hash_col) if isinstance(hash_col, str) else hash_col
+    return F.pmod(col, F.lit(width))
