@@ -222,3 +222,50 @@ BEST_PER_COUNT_SETTING_SQL = ("SELECT num_features, min_doc_freq, trial_id, smoo
 #: trial_leaderboard_top10: the ten best trials.
 TOP10_COUNT_TRIALS_SQL = ("SELECT CAST(row_number() OVER (ORDER BY accuracy DESC NULLS LAST, trial_id) AS INTEGER) "
                           "AS rank, * FROM (" + COUNT_NAIVE_BAYES_TRIALS_SQL + ") QUALIFY rank <= 10")
+
+
+def _seed_accuracy_sql(seed: int) -> str:
+    return ("SELECT * FROM (" + _with(seed) + _VOCAB_800_8 + f"""
+SELECT {seed} AS seed, count(*) AS n_test, count(*) FILTER (WHERE prediction = label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE prediction = label))::DOUBLE / count(*) * 100 END
+       AS accuracy
+FROM predictions)""")
+
+
+#: holdout_seed_stability: accuracy of the published setting under seeds 11..20.
+SEED_ACCURACY_SQL = "\nUNION ALL\n".join(_seed_accuracy_sql(s) for s in range(11, 21))
+
+_INBOUND = _VOCAB_800_8 + r""",
+msgs AS (
+    SELECT DISTINCT msg_id, sender, received_at, ingested_at, channel, body FROM inbound_messages
+),
+msg_tok AS (
+    SELECT msg_id, unnest(list_filter(
+        string_split(regexp_replace(lower(regexp_replace(body, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+                                    '[^A-Za-z0-9 ]', '', 'g'), ' '),
+        lambda t: NOT list_contains(sw, t))) AS term
+    FROM msgs, stop_list WHERE body IS NOT NULL
+),
+full_theta AS (
+    SELECT v.term, ln((tf_ham + 4.2) / (t0 + d * 4.2)) AS th0, ln((tf_spam + 4.2) / (t1 + d * 4.2)) AS th1
+    FROM vocab v, (SELECT sum(tf_ham) AS t0, sum(tf_spam) AS t1, count(*) AS d FROM vocab)
+),
+msg_scores AS (
+    SELECT m.msg_id, m.sender,
+           ln((all0 + 4.2) / (all0 + all1 + 8.4)) + coalesce(s.a0, 0) AS sc0,
+           ln((all1 + 4.2) / (all0 + all1 + 8.4)) + coalesce(s.a1, 0) AS sc1
+    FROM msgs m CROSS JOIN class_counts
+    LEFT JOIN (SELECT msg_id, sum(th0) AS a0, sum(th1) AS a1 FROM msg_tok JOIN full_theta USING (term)
+               GROUP BY msg_id) s USING (msg_id)
+)"""
+
+#: score_inbound_messages: every distinct inbound message scored by the model fitted on all labelled rows.
+INBOUND_SCORES_SQL = _with() + _INBOUND + """
+SELECT msg_id, CASE WHEN sc1 > sc0 THEN 1 ELSE 0 END AS prediction, 1.0 / (1.0 + exp(sc0 - sc1)) AS p_spam
+FROM msg_scores
+"""
+
+#: inbound_spam_share_by_sender: distinct messages and predicted spam per sender.
+INBOUND_SPAM_BY_SENDER_SQL = _with() + _INBOUND + """
+SELECT sender, count(*) AS n_messages, count(*) FILTER (WHERE sc1 > sc0) AS n_spam FROM msg_scores GROUP BY sender
+"""

@@ -183,7 +183,7 @@ def resumable_count_search(md: ModelData, trials_path: str, stop_after_chunks: i
             fixed.append((s_no * per_size + d_no * per_d + l_no + 1, *r[1:]))
         search.trials_frame(spark, fixed).write.mode("overwrite").parquet(chunk)
         done += 1
-    return spark.read.schema(search.TRIAL_SCHEMA).parquet(trials_path)
+    return spark.read.schema(search.TRIAL_SCHEMA).parquet(trials_path).select(*search.TRIAL_COLUMNS)
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -201,8 +201,7 @@ def resume_search_after_stop(spark: SparkSession, folder: str, stops: tuple[int,
             resumable_count_search(md, path, stop_after_chunks=s)
         except SearchStopped:
             pass
-    trials = resumable_count_search(md, path)
-    return trials.select(*search.TRIAL_COLUMNS)
+    return resumable_count_search(md, path)
 
 
 # ------------------------------------------------------------------ logistic searches
