@@ -203,73 +203,84 @@ def _featurizer_settings(md: ModelData, featurizer: str, sizes: Sequence[int], m
         raise ValueError(f"unknown featurizer {featurizer!r}")
 
 
-def _score_logistic_setting(md: ModelData, vectorize, max_iters, reg_params, elastic_net_params, thresholds,
-                            tol: float) -> dict:
-    """{(max_iter, r, a, threshold): n_correct} for one featurizer setting."""
+def _penalty_chain(train, test, iters: Sequence[int], r: float, a: float, thresholds, tol: float) -> dict:
+    """{max_iter: correct counts per threshold} for one penalty.
+
+    The largest iteration cap is fitted first; a fit that converged before a
+    smaller cap is the same model, so it answers that cap too.
+    """
     from spamsift.operators import logistic as lg
-    from pyspark import StorageLevel
-    train = vectorize(md.train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    test = vectorize(md.test).select("label", "features")
-    out = {}
-    try:
-        fits = lg.distinct_fits(max_iters, reg_params, elastic_net_params)
-        by_penalty = {}
-        for (mi, r, a) in set(fits.values()):
-            by_penalty.setdefault((r, a), []).append(mi)
-        answers = {}
-        for (r, a), iters in by_penalty.items():
-            reuse = None
-            for mi in sorted(set(iters), reverse=True):
-                if reuse is not None and reuse[0] < mi:
-                    answers[(mi, r, a)] = reuse[1]
-                    continue
-                model = lg.fit(train, mi, r, a, tol=tol)
-                counts = lg.threshold_correct_counts(lg.spam_probability(model, test), thresholds)
-                answers[(mi, r, a)] = counts
-                reuse = (model.summary.totalIterations, counts)
-        for key, fit_key in fits.items():
-            for t, c in zip(thresholds, answers[fit_key]):
-                out[(*key, t)] = c
-    finally:
-        train.unpersist()
+    out, done = {}, None
+    for mi in sorted(set(iters), reverse=True):
+        if done is not None and done[0] < mi:
+            out[mi] = done[1]
+            continue
+        model = lg.fit(train, mi, r, a, tol=tol)
+        out[mi] = lg.threshold_correct_counts(lg.spam_probability(model, test), thresholds)
+        done = (model.summary.totalIterations, out[mi])
     return out
 
 
 def logistic_trials(md: ModelData, featurizer: str, sizes: Sequence[int], min_dfs: Sequence[int],
                     max_iters: Sequence[int], reg_params: Sequence[float], elastic_net_params: Sequence[float],
-                    thresholds: Sequence[float], first_trial_id: int = 1, parallelism: int = 8,
+                    thresholds: Sequence[float], first_trial_id: int = 1, parallelism: int = 32,
                     tol: float = 1e-6) -> list[tuple]:
     """Trial rows for ``featurizer`` x logistic regression, in loop order.
 
-    Featurizer settings are independent, so up to ``parallelism`` of them fit
-    concurrently (Spark schedules jobs from several driver threads); within a
-    setting only distinct fits run (see ``operators.logistic``).
+    Only distinct fits run (see ``operators.logistic``).  Each fit is a chain
+    of small distributed jobs whose time is mostly scheduling latency, so up to
+    ``parallelism`` fits run concurrently from driver threads.  A bounded
+    window of featurizer settings is open at a time; only their vectors are
+    persisted, and each setting releases them when its last fit finishes.
     """
     from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import StorageLevel
+
+    from spamsift.operators import logistic as lg
     sizes, min_dfs = list(sizes), list(min_dfs)
     grids = [list(max_iters), list(reg_params), list(elastic_net_params), list(thresholds)]
     if not sizes or not min_dfs or not all(grids):
         return []
     settings = list(_featurizer_settings(md, featurizer, sizes, min_dfs))
-    if md.n_test == 0:
-        results = [{} for _ in settings]
+    fits = lg.distinct_fits(*grids[:3])
+    chains: dict = {}
+    for (mi, r, a) in set(fits.values()):
+        chains.setdefault((r, a), []).append(mi)
+    workers = max(1, parallelism)
+    window = max(1, -(-workers // len(chains)) + 1)
+
+    def run_setting(fit_pool, vectorize) -> dict:
+        train = vectorize(md.train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        test = vectorize(md.test).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            futs = {pen: fit_pool.submit(_penalty_chain, train, test, iters, *pen, grids[3], tol)
+                    for pen, iters in chains.items()}
+            return {(mi, *pen): counts for pen, f in futs.items() for mi, counts in f.result().items()}
+        finally:
+            train.unpersist()
+            test.unpersist()
+
+    if md.n_test > 0:
+        with ThreadPoolExecutor(max_workers=workers) as fit_pool, ThreadPoolExecutor(max_workers=window) as open_pool:
+            results = list(open_pool.map(lambda s: run_setting(fit_pool, s[2]), settings))
     else:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(lambda s: _score_logistic_setting(md, s[2], *grids, tol=tol), settings))
+        results = [{} for _ in settings]
     rows, tid = [], first_trial_id
     for (m, d, _), res in zip(settings, results):
         for mi in grids[0]:
             for r in grids[1]:
                 for a in grids[2]:
-                    for t in grids[3]:
+                    counts = res.get(fits[(mi, r, a)])
+                    for t_no, t in enumerate(grids[3]):
                         rows.append(trial_row(tid, featurizer, m, d, "logistic_regression", md.n_test,
-                                              res.get((mi, r, a, t), 0), max_iter=mi, reg_param=r,
+                                              counts[t_no] if counts else 0, max_iter=mi, reg_param=r,
                                               elastic_net_param=a, threshold=t))
                         tid += 1
     return rows
 
 
-def default_logistic_search(md: ModelData, featurizer: str, parallelism: int = 8) -> DataFrame:
+def default_logistic_search(md: ModelData, featurizer: str, parallelism: int = 32) -> DataFrame:
     rows = logistic_trials(md, featurizer, ranges.DEFAULT_SIZES, ranges.DEFAULT_MIN_DFS, ranges.DEFAULT_MAX_ITERS,
                            ranges.DEFAULT_REG_PARAMS, ranges.DEFAULT_ELASTIC_NET_PARAMS, ranges.DEFAULT_THRESHOLDS,
                            parallelism=parallelism)
