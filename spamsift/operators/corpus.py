@@ -63,19 +63,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
+def current_lines(lines: DataFrame, with_sender: bool = True) -> DataFrame:
     """Latest delivery per file line, restricted to lines with a tab, with label and text."""
-    latest = latest_delivery(lines)
+    latest = latest_delivery(lines, ("value", "sender") if with_sender else ("value",))
+    cols = ["file_name", "line_no", "landed_at", *(["sender"] if with_sender else []), "value"]
     return (latest.where(tx.has_tab("value"))
-            .select("file_name", "line_no", "landed_at", "sender", "value",
-                    tx.label_name("value").alias("label_name"),
+            .select(*cols, tx.label_name("value").alias("label_name"),
                     tx.normalize_text(tx.text_part("value")).alias("text")))
 
 
-def tokenized_lines(lines: DataFrame) -> DataFrame:
+def tokenized_lines(lines: DataFrame, with_sender: bool = True) -> DataFrame:
     """Current lines with label code and cleaned tokens (column ``raw``)."""
-    cur = current_lines(lines)
-    return cur.select("file_name", "line_no", "landed_at", "sender",
+    cur = current_lines(lines, with_sender)
+    return cur.select("file_name", "line_no", "landed_at", *(["sender"] if with_sender else []),
                       tx.encode_label("label_name").alias("label"),
                       "text", tx.clean_tokens("text").alias("raw"))
 
@@ -87,14 +87,15 @@ def prepare_corpus(lines: DataFrame, stop_words: DataFrame, extra: list[str] | N
     ``landed_at, sender, text`` requested in ``extra``.  Labels other than ham
     and spam stay (as -1); model jobs select ``label in (0, 1)``.
     """
-    tok = tokenized_lines(lines)
+    extra = extra or []
+    tok = tokenized_lines(lines, with_sender="sender" in extra)
     out = remove_stop_words(tok, stop_words, "raw", "filtered")
-    return out.select("file_name", "line_no", "label", "filtered", *(extra or []))
+    return out.select("file_name", "line_no", "label", "filtered", *extra)
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Current lines the corpus cannot use, with the reason (``no_tab`` or ``unknown_label``)."""
-    latest = latest_delivery(lines)
+    latest = latest_delivery(lines, ("value",))
     name = tx.label_name("value")
     reason = (F.when(~tx.has_tab("value"), F.lit("no_tab"))
               .when(~name.isin("ham", "spam"), F.lit("unknown_label")))

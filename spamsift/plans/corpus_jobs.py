@@ -40,24 +40,24 @@ def parse_labeled_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """The normalized message of each current line with a tab."""
-    return cp.current_lines(Landing(spark, folder).lines()).select("file_name", "line_no", "text")
+    return cp.current_lines(Landing(spark, folder).lines(), with_sender=False).select("file_name", "line_no", "text")
 
 
 def encode_label(spark: SparkSession, folder: str) -> DataFrame:
     """The trimmed label and its class code for each current line with a tab."""
-    cur = cp.current_lines(Landing(spark, folder).lines())
+    cur = cp.current_lines(Landing(spark, folder).lines(), with_sender=False)
     return cur.select("file_name", "line_no", "label_name", tx.encode_label("label_name").alias("label"))
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """The normalized message of each current line split at single spaces, empty pieces kept."""
-    cur = cp.current_lines(Landing(spark, folder).lines())
+    cur = cp.current_lines(Landing(spark, folder).lines(), with_sender=False)
     return cur.select("file_name", "line_no", tx.split_pieces("text").alias("pieces"))
 
 
 def clean_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per cleaned token with its 1-based position among the line's pieces."""
-    cur = cp.current_lines(Landing(spark, folder).lines())
+    cur = cp.current_lines(Landing(spark, folder).lines(), with_sender=False)
     toks = cur.select("file_name", "line_no", F.posexplode(tx.clean_tokens("text")).alias("p", "token"))
     return toks.select("file_name", "line_no", (F.col("p") + 1).cast("int").alias("pos"), "token")
 
@@ -72,7 +72,7 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized texts that appear both as ham and as spam on different current lines."""
-    cur = cp.current_lines(Landing(spark, folder).lines())
+    cur = cp.current_lines(Landing(spark, folder).lines(), with_sender=False)
     lab = cur.select("text", tx.encode_label("label_name").alias("label")).where(F.col("label").isin(0, 1))
     g = lab.groupBy("text").agg(F.sum((F.col("label") == 0).cast("long")).alias("n_ham"),
                                 F.sum((F.col("label") == 1).cast("long")).alias("n_spam"))
@@ -87,7 +87,7 @@ def batch_date(file_name) -> F.Column:
 
 def label_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per batch date and label code, over current lines with a tab."""
-    cur = cp.current_lines(Landing(spark, folder).lines())
+    cur = cp.current_lines(Landing(spark, folder).lines(), with_sender=False)
     return (cur.select(batch_date("file_name").alias("batch_date"), tx.encode_label("label_name").alias("label"))
             .groupBy("batch_date", "label").agg(F.count(F.lit(1)).alias("n_lines")))
 
@@ -157,7 +157,7 @@ def merge_increment(corpus: DataFrame, increment_lines: DataFrame, stop_words: D
     replaces or inserts the row, one without a tab removes the key.  Other
     keys stay.  Merging the same increment twice gives the same table.
     """
-    touched = latest_delivery(increment_lines).select("file_name", "line_no")
+    touched = latest_delivery(increment_lines, ()).select("file_name", "line_no")
     fresh = cp.prepare_corpus(increment_lines, stop_words).select(*CORPUS_COLUMNS)
     kept = corpus.select(*CORPUS_COLUMNS).join(touched, ["file_name", "line_no"], "left_anti")
     return kept.unionByName(fresh)

@@ -13,6 +13,7 @@ from spamsift.functions import hashing, ranges
 from spamsift.operators import corpus as cp
 from spamsift.operators import features as ft
 from spamsift.operators.split import assign_holdout
+from spamsift.plans.model_data import ModelData, load_model_data
 from spamsift.plans.tables import Landing
 
 #: Published settings of the original program: counts (800, 8) and hashed TF-IDF (850, 10).
@@ -29,44 +30,45 @@ def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
     return assign_holdout(cp.labelled(cp.prepare_corpus(land.lines(), land.stop_words())))
 
 
+def _data(spark: SparkSession, folder: str) -> ModelData:
+    return load_model_data(spark, folder)
+
+
 def term_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and row counts per term over labelled rows, overall and per class."""
-    stats = ft.term_statistics(labelled_rows(spark, folder))
-    return stats.select("term", "tf", "df", "tf_ham", "df_ham", "tf_spam", "df_spam")
+    return _data(spark, folder).stats.select("term", "tf", "df", "tf_ham", "df_ham", "tf_spam", "df_spam")
 
 
 def fit_vocabulary(spark: SparkSession, folder: str, size: int = COUNT_SIZE, min_df: int = COUNT_MIN_DF) -> DataFrame:
     """The count vocabulary: ``idx, term, tf, df``."""
-    stats = ft.term_statistics(labelled_rows(spark, folder))
-    return ft.ranked_terms(stats, size, min_df).select("idx", "term", "tf", "df")
+    return ft.ranked_terms(_data(spark, folder).stats, size, min_df).select("idx", "term", "tf", "df")
 
 
 def count_features(spark: SparkSession, folder: str, size: int = COUNT_SIZE, min_df: int = COUNT_MIN_DF) -> DataFrame:
     """Long-form vocabulary counts of every labelled row."""
-    rows = labelled_rows(spark, folder)
-    vocab = ft.ranked_terms(ft.term_statistics(rows), size, min_df)
-    return ft.count_features_long(rows, vocab).select("file_name", "line_no", F.col("idx").cast("int"), "value")
+    md = _data(spark, folder)
+    vocab = ft.ranked_terms(md.stats, size, min_df)
+    return ft.count_features_long(md.rows, vocab).select("file_name", "line_no", F.col("idx").cast("int"), "value")
 
 
 def vocabulary_by_min_doc_freq(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked candidate vocabulary (first 1000 terms) of every default cut-off."""
-    stats = ft.term_statistics(labelled_rows(spark, folder))
-    return ft.vocabularies(stats, CANDIDATE_VOCAB, ranges.DEFAULT_MIN_DFS).select("min_doc_freq", "idx", "term")
+    vocab = ft.vocabularies(_data(spark, folder).stats, CANDIDATE_VOCAB, ranges.DEFAULT_MIN_DFS)
+    return vocab.select("min_doc_freq", "idx", "term")
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout flag of every labelled row (seed 11, about 10% test)."""
-    return labelled_rows(spark, folder).select("file_name", "line_no", "is_test")
+    return _data(spark, folder).rows.select("file_name", "line_no", "is_test")
 
 
 def hashing_tf(spark: SparkSession, folder: str, width: int = INSPECT_WIDTH) -> DataFrame:
     """Long-form hashed term counts of every labelled row."""
-    return ft.hashing_tf_long(labelled_rows(spark, folder), width).select(
+    return ft.hashing_tf_long(_data(spark, folder).rows, width).select(
         "file_name", "line_no", F.col("idx").cast("int"), "value")
 
 
-def _idf_table(rows: DataFrame, width: int, min_doc_freq: int) -> DataFrame:
-    n_rows = rows.count()
+def _idf_table(rows: DataFrame, n_rows: int, width: int, min_doc_freq: int) -> DataFrame:
     dfs = ft.bucket_document_frequency(rows, [width])
     return dfs.select("idx", "df", ft.idf_column(n_rows, min_doc_freq).alias("idf"))
 
@@ -74,15 +76,16 @@ def _idf_table(rows: DataFrame, width: int, min_doc_freq: int) -> DataFrame:
 def idf_weights(spark: SparkSession, folder: str, width: int = TFIDF_WIDTH,
                 min_doc_freq: int = TFIDF_MIN_DOC_FREQ) -> DataFrame:
     """IDF of every bucket; buckets in fewer than ``min_doc_freq`` rows get 0."""
-    return _idf_table(labelled_rows(spark, folder), width, min_doc_freq)
+    md = _data(spark, folder)
+    return _idf_table(md.rows, md.n_rows, width, min_doc_freq)
 
 
 def tfidf_features(spark: SparkSession, folder: str, width: int = TFIDF_WIDTH,
                    min_doc_freq: int = TFIDF_MIN_DOC_FREQ) -> DataFrame:
     """Long-form TF-IDF values (non-zero only) of every labelled row."""
-    rows = labelled_rows(spark, folder)
-    idf = _idf_table(rows, width, min_doc_freq).where(F.col("idf") != 0)
-    counts = ft.hashing_tf_long(rows, width)
+    md = _data(spark, folder)
+    idf = _idf_table(md.rows, md.n_rows, width, min_doc_freq).where(F.col("idf") != 0)
+    counts = ft.hashing_tf_long(md.rows, width)
     # The IDF table has one row per bucket: bounded by the width.
     out = counts.join(F.broadcast(idf.select("idx", "idf")), "idx")
     return out.select("file_name", "line_no", F.col("idx").cast("int"),
@@ -91,12 +94,12 @@ def tfidf_features(spark: SparkSession, folder: str, width: int = TFIDF_WIDTH,
 
 def idf_by_width(spark: SparkSession, folder: str) -> DataFrame:
     """Bucket document frequency for every default width."""
-    return ft.bucket_document_frequency(labelled_rows(spark, folder), ranges.DEFAULT_SIZES)
+    return ft.bucket_document_frequency(_data(spark, folder).rows, ranges.DEFAULT_SIZES)
 
 
 def hash_bucket_collisions(spark: SparkSession, folder: str, width: int = INSPECT_WIDTH) -> DataFrame:
     """Buckets holding two or more distinct corpus terms, with the terms in code-point order."""
-    stats = ft.term_statistics(labelled_rows(spark, folder)).select("term")
+    stats = _data(spark, folder).stats.select("term")
     b = stats.select("term", F.pmod(F.element_at(hashing.term_hashes(F.array("term")), 1),
                                     F.lit(width)).cast("int").alias("idx"))
     g = b.groupBy("idx").agg(F.count(F.lit(1)).alias("n_terms"), F.sort_array(F.collect_list("term")).alias("terms"))

@@ -9,7 +9,7 @@ back instead of recomputing the corpus.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,29 @@ from pyspark.sql import functions as F
 from spamsift.operators import corpus as cp
 from spamsift.operators import features as ft
 from spamsift.operators.split import DEFAULT_SEED, assign_holdout
+from spamsift.plans.tables import Landing
 from spamsift.session import cut_lineage
 
 
 @dataclass
 class ModelData:
     rows: DataFrame        # file_name, line_no, label, filtered, is_test (labelled rows only)
-    stats: DataFrame       # term statistics over ``rows``
     n_rows: int            # labelled rows
     n_test: int
     n_train_ham: int
     n_train_spam: int
     n_test_ham: int
     n_test_spam: int
+    checkpoint: bool = True
+    _stats: DataFrame | None = field(default=None, repr=False)
+
+    @property
+    def stats(self) -> DataFrame:
+        """Term statistics over ``rows``, computed (and checkpointed) on first use."""
+        if self._stats is None:
+            stats = ft.term_statistics(self.rows)
+            self._stats = cut_lineage(stats) if self.checkpoint else stats
+        return self._stats
 
     @property
     def train(self) -> DataFrame:
@@ -42,17 +52,25 @@ class ModelData:
 
 def prepare_model_data(lines: DataFrame, stop_words: DataFrame, seed: int = DEFAULT_SEED,
                        checkpoint: bool = True) -> ModelData:
+    """Labelled rows with their holdout, checkpointed, and their class counts.
+
+    The checkpoint keeps the rows' partitioning by line key, so per-line
+    aggregations downstream need no further shuffle.
+    """
     corpus = cp.labelled(cp.prepare_corpus(lines, stop_words))
     rows = assign_holdout(corpus, seed=seed)
     if checkpoint:
         rows = cut_lineage(rows)
     counts = {(r["is_test"], r["label"]): r["n"] for r in
               rows.groupBy("is_test", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    stats = ft.term_statistics(rows)
-    if checkpoint:
-        stats = cut_lineage(stats)
     g = counts.get
-    return ModelData(rows=rows, stats=stats, n_rows=sum(counts.values()),
+    return ModelData(rows=rows, n_rows=sum(counts.values()),
                      n_test=(g((True, 0), 0) + g((True, 1), 0)),
                      n_train_ham=g((False, 0), 0), n_train_spam=g((False, 1), 0),
-                     n_test_ham=g((True, 0), 0), n_test_spam=g((True, 1), 0))
+                     n_test_ham=g((True, 0), 0), n_test_spam=g((True, 1), 0), checkpoint=checkpoint)
+
+
+def load_model_data(spark, folder: str, checkpoint: bool = True) -> ModelData:
+    """Model data of the landing tables in ``folder``."""
+    land = Landing(spark, folder)
+    return prepare_model_data(land.lines(), land.stop_words(), checkpoint=checkpoint)

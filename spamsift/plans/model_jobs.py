@@ -15,7 +15,7 @@ from spamsift.operators import corpus as cp
 from spamsift.operators import features as ft
 from spamsift.operators import naive_bayes as nb
 from spamsift.operators.split import is_test
-from spamsift.plans.model_data import ModelData, prepare_model_data
+from spamsift.plans.model_data import ModelData, load_model_data
 from spamsift.plans.search import accuracy_pct
 from spamsift.plans.tables import Landing, write_table
 from spamsift.sources.landed import distinct_inbound
@@ -24,8 +24,7 @@ BEST_SIZE, BEST_MIN_DF, BEST_SMOOTHING = 800, 8, 4.2
 
 
 def model_data(spark: SparkSession, folder: str, checkpoint: bool = True) -> ModelData:
-    land = Landing(spark, folder)
-    return prepare_model_data(land.lines(), land.stop_words(), checkpoint=checkpoint)
+    return load_model_data(spark, folder, checkpoint=checkpoint)
 
 
 def count_group(md: ModelData, size: int, min_df: int, smoothing: float, fit_on: str = "train") -> nb.ScoreGroup:

@@ -87,18 +87,19 @@ def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STOP_WORDS_SCHEMA).parquet(path)
 
 
-def latest_delivery(lines: DataFrame) -> DataFrame:
+def latest_delivery(lines: DataFrame, payload: tuple[str, ...] = ("value", "sender")) -> DataFrame:
     """Keep, per ``(file_name, line_no)``, the version with the latest ``landed_at``.
 
     Re-sent files may correct lines, so the newest delivery wins.  Rows loaded
     twice are identical copies, so the struct maximum (landed_at first, then
-    the remaining fields) is deterministic whatever the input order.  The
-    result is hash-partitioned by the line key, which later per-line
-    aggregations reuse without another shuffle.
+    the payload columns) is deterministic whatever the input order.  Only the
+    ``payload`` columns are carried (and read from Parquet).  The result is
+    hash-partitioned by the line key, which later per-line aggregations reuse
+    without another shuffle.
     """
-    latest = F.max(F.struct("landed_at", "value", "sender")).alias("v")
+    latest = F.max(F.struct("landed_at", *payload)).alias("v")
     return (lines.groupBy("file_name", "line_no").agg(latest)
-            .select("file_name", "line_no", "v.landed_at", "v.value", "v.sender"))
+            .select("file_name", "line_no", "v.landed_at", *[f"v.{c}" for c in payload]))
 
 
 def distinct_inbound(messages: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ TERM_DELTA_SCHEMA = "term string, tf bigint, df bigint, tf_ham bigint, df_ham bi
 
 def line_versions(batch: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Latest version per line within a batch, cleaned; versions without a tab keep only the key."""
-    latest = latest_delivery(batch)
+    latest = latest_delivery(batch, ("value",))
     tok = latest.select("file_name", "line_no", "landed_at", tx.has_tab("value").alias("has_tab"),
                         tx.encode_label(tx.label_name("value")).alias("label"),
                         F.coalesce(tx.clean_tokens(tx.normalize_text(tx.text_part("value"))),
