@@ -63,6 +63,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def corpus_from_latest(latest: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The clean corpus from latest deliveries (``file_name, line_no, landed_at, value``)."""
+    cur = latest.where(tx.has_tab("value")).select(
+        "file_name", "line_no", tx.encode_label(tx.label_name("value")).alias("label"),
+        tx.clean_tokens(tx.normalize_text(tx.text_part("value"))).alias("raw"))
+    return remove_stop_words(cur, stop_words, "raw", "filtered").select("file_name", "line_no", "label", "filtered")
+
+
 def current_lines(lines: DataFrame, with_sender: bool = True) -> DataFrame:
     """Latest delivery per file line, restricted to lines with a tab, with label and text."""
     latest = latest_delivery(lines, ("value", "sender") if with_sender else ("value",))

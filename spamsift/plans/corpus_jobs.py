@@ -20,11 +20,20 @@ CORPUS_COLUMNS = ["file_name", "line_no", "label", "filtered"]
 
 
 def prepare_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the clean corpus: write the quarantine table, then the corpus table; return the corpus."""
+    """Build the clean corpus: write the quarantine table, then the corpus table; return the corpus.
+
+    Both tables come from the same latest deliveries, which are persisted for
+    the two writes (lost blocks are recomputed from the scan).
+    """
     land = Landing(spark, folder)
-    lines = land.lines()
-    write_table(cp.quarantined_lines(lines).where(F.col("reason") == "no_tab"), "quarantine")
-    return write_table(cp.prepare_corpus(lines, land.stop_words()), "corpus")
+    latest = latest_delivery(land.lines(), ("value",)).persist()
+    try:
+        quarantine = latest.where(~tx.has_tab("value")).select(
+            "file_name", "line_no", "landed_at", "value", F.lit("no_tab").alias("reason"))
+        write_table(quarantine, "quarantine")
+        return write_table(cp.corpus_from_latest(latest, land.stop_words()), "corpus")
+    finally:
+        latest.unpersist()
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,15 +78,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``spamsift`` importable in Python workers (once per Spark context).
+    """Make ``spamsift`` importable in the Python workers of a local session.
 
-    Vectorized UDFs and ``mapInPandas`` functions refer to this package; the
-    package is zipped and added with ``addPyFile`` unless the workers'
-    environment already provides it.
+    Vectorized UDFs and ``mapInPandas`` functions refer to this package.  On a
+    cluster the package is installed on the executors (or passed with
+    ``--py-files``); in a local session it is zipped once and added with
+    ``addPyFile``.
     """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)

@@ -6,7 +6,8 @@ Streaming (declared schema, file source).  Each micro-batch is handled in
 
 * ``corpus_log``  -- the versions of every line seen in the batch (latest per
   line within the batch), with label and filtered tokens, or ``has_tab``
-  false for a version that removes the line;
+  false for a version that removes the line; partitioned by batch and by a
+  hash bucket of the file name;
 * ``term_log``    -- per-term changes to the statistics: the new version's
   terms added, the replaced version's terms withdrawn;
 * ``quarantine_log`` -- versions without a tab;
@@ -65,16 +66,25 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, path: str, schema: str, before_batch: int | None = None) -> DataFrame:
+def read_log(spark: SparkSession, path: str, schema: str, before_batch: int | None = None,
+             partitions: str = "batch_id long") -> DataFrame:
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema + ", batch_id long").parquet(path)
+        return spark.createDataFrame([], f"{schema}, {partitions}")
+    log = spark.read.schema(f"{schema}, {partitions}").parquet(path)
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
     return log
 
 
 VERSION_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, has_tab boolean, label int, filtered array<string>"
+#: The corpus log is partitioned by a hash bucket of the file name: every
+#: version of a line (re-sends included) lands in its file's bucket, so looking
+#: up previous versions for a batch reads only the buckets of its files.
+LOG_BUCKETS = 64
+
+
+def file_bucket(buckets: int = LOG_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
 TERM_DELTA_SCHEMA = "term string, tf bigint, df bigint, tf_ham bigint, df_ham bigint, tf_spam bigint, df_spam bigint"
 
 
@@ -121,13 +131,17 @@ def corpus_batch_writer(stop_words: DataFrame, paths: CorpusStreamPaths, with_te
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = line_versions(batch, stop_words).persist()
+        versions = line_versions(batch, stop_words).withColumn("bucket", file_bucket()).persist()
         try:
-            write_batch(versions, paths.corpus_log, batch_id)
+            versions.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.corpus_log}/batch_id={batch_id}")
             write_batch(batch.where(~tx.has_tab("value")), paths.quarantine_log, batch_id)
             if with_terms:
+                # The batch's buckets are bounded by LOG_BUCKETS; filtering on them prunes the log's folders.
+                touched = [r.bucket for r in versions.select("bucket").distinct().collect()]
                 keys = versions.select("file_name", "line_no")
-                prev = current_versions(read_log(spark, paths.corpus_log, VERSION_SCHEMA, before_batch=batch_id)
+                log = read_log(spark, paths.corpus_log, VERSION_SCHEMA, before_batch=batch_id,
+                               partitions="batch_id long, bucket int")
+                prev = current_versions(log.where(F.col("bucket").isin(touched))
                                         .join(keys, ["file_name", "line_no"], "left_semi"))
                 p = prev.select(*[F.col(c).alias(f"p_{c}") for c in VERSION_COLUMNS])
                 j = versions.join(p, (F.col("file_name") == F.col("p_file_name")) &
@@ -158,7 +172,7 @@ def run_corpus_stream(spark: SparkSession, source_dir: str, stop_words: DataFram
 
 def streamed_corpus(spark: SparkSession, paths: CorpusStreamPaths) -> DataFrame:
     """The maintained corpus: one row per line whose latest version has a tab."""
-    cur = current_versions(read_log(spark, paths.corpus_log, VERSION_SCHEMA))
+    cur = current_versions(read_log(spark, paths.corpus_log, VERSION_SCHEMA, partitions="batch_id long, bucket int"))
     return cur.where(F.col("has_tab")).select("file_name", "line_no", "label", "filtered")
 
 
