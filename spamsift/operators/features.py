@@ -149,31 +149,27 @@ def hashing_tf_long(rows: DataFrame, width: int, key: Sequence[str] = ("file_nam
 def bucket_statistics(rows: DataFrame, widths: Sequence[int], tokens: str = "filtered") -> dict:
     """Per width: bucket document frequency over all rows and class counts over train rows.
 
-    One pass: ``HashingTF`` (binary and counts) per width, summed per
-    (is_test, label) with ``Summarizer``.  The result is bounded by the widths
-    (a few vectors per width), never by the data.
+    One pass: a ``HashingTF`` count vector per width, summarized per
+    (is_test, label) with ``Summarizer`` -- ``sum`` gives the class counts and
+    ``numNonZeros`` the rows having a term in each bucket.  The result is
+    bounded by the widths (a few vectors per width), never by the data.
 
     Returns ``{"n_rows": N, w: {"df": array, "train_counts": {0: array, 1: array}}}``.
     """
-    cols, aggs = [], []
-    for w in widths:
-        cols.append(HashingTF(numFeatures=w, inputCol=tokens, outputCol=f"b{w}", binary=True))
-        cols.append(HashingTF(numFeatures=w, inputCol=tokens, outputCol=f"c{w}"))
     df = rows.select("label", "is_test", tokens)
-    for t in cols:
-        df = t.transform(df)
     for w in widths:
-        aggs.append(Summarizer.sum(F.col(f"b{w}")).alias(f"b{w}"))
-        aggs.append(Summarizer.sum(F.col(f"c{w}")).alias(f"c{w}"))
+        df = HashingTF(numFeatures=w, inputCol=tokens, outputCol=f"c{w}").transform(df)
+    summary = Summarizer.metrics("sum", "numNonZeros")
+    aggs = [summary.summary(F.col(f"c{w}")).alias(f"s{w}") for w in widths]
     grouped = df.groupBy("is_test", "label").agg(F.count(F.lit(1)).alias("n"), *aggs).collect()
     out: dict = {"n_rows": int(sum(r["n"] for r in grouped))}
     for w in widths:
         dfv = np.zeros(w)
         train = {0: np.zeros(w), 1: np.zeros(w)}
         for r in grouped:
-            dfv += r[f"b{w}"].toArray()
+            dfv += r[f"s{w}"]["numNonZeros"].toArray()
             if not r["is_test"] and r["label"] in (0, 1):
-                train[int(r["label"])] += r[f"c{w}"].toArray()
+                train[int(r["label"])] += r[f"s{w}"]["sum"].toArray()
         out[w] = {"df": dfv, "train_counts": train}
     return out
 
