@@ -43,34 +43,34 @@ class_counts AS (
 )"""
 
 
-def _with(seed: int = 11) -> str:
+def labelled_sql(seed: int = 11) -> str:
     return "WITH " + LABELLED_CTE.replace("{seed}", str(seed))
 
 
 #: term_statistics: per-term counts over labelled rows.
-TERM_STATISTICS_SQL = _with() + """
+TERM_STATISTICS_SQL = labelled_sql() + """
 SELECT term, tf, df, tf_ham, df_ham, tf_spam, df_spam FROM stats
 """
 
 #: train_test_split: the holdout flag of every labelled row.
-HOLDOUT_SPLIT_SQL = _with() + """
+HOLDOUT_SPLIT_SQL = labelled_sql() + """
 SELECT file_name, line_no, is_test FROM lab
 """
 
 #: fit_vocabulary: the 800 most frequent terms among those in at least 8 rows.
-COUNT_VOCABULARY_SQL = _with() + """
+COUNT_VOCABULARY_SQL = labelled_sql() + """
 SELECT CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INTEGER) AS idx, term, tf, df
 FROM stats WHERE df >= 8 QUALIFY idx < 800
 """
 
 #: vocabulary_by_min_doc_freq: the first 1000 ranked terms for every cut-off 5..15.
-RANKED_VOCABULARIES_SQL = _with() + """
+RANKED_VOCABULARIES_SQL = labelled_sql() + """
 SELECT CAST(d AS INTEGER) AS min_doc_freq,
        CAST(row_number() OVER (PARTITION BY d ORDER BY tf DESC, term) - 1 AS INTEGER) AS idx, term
 FROM stats, range(5, 16) AS r(d) WHERE df >= d QUALIFY idx < 1000
 """
 
-_VOCAB_800_8 = """,
+PUBLISHED_MODEL_CTE = """,
 vocab AS (
     SELECT term, tf_ham, tf_spam, tf_train_ham, tf_train_spam,
            CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INTEGER) AS idx
@@ -101,13 +101,13 @@ predictions AS (
 )"""
 
 #: count_features: vocabulary counts (800, 8) of every labelled row.
-COUNT_FEATURES_SQL = _with() + _VOCAB_800_8 + """
+COUNT_FEATURES_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
 SELECT file_name, line_no, idx, CAST(count(*) AS DOUBLE) AS value
 FROM tok JOIN vocab USING (term) GROUP BY ALL
 """
 
 #: naive_bayes_fit: priors and likelihoods of counts (800, 8), smoothing 4.2, on training rows.
-NAIVE_BAYES_WEIGHTS_SQL = _with() + _VOCAB_800_8 + """
+NAIVE_BAYES_WEIGHTS_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
 SELECT 0 AS label, CAST(NULL AS INTEGER) AS idx, ln((n0 + 4.2) / (n0 + n1 + 8.4)) AS log_prob FROM class_counts
 UNION ALL
 SELECT 1, NULL, ln((n1 + 4.2) / (n0 + n1 + 8.4)) FROM class_counts
@@ -116,12 +116,12 @@ UNION ALL SELECT 1, idx, th1 FROM theta
 """
 
 #: naive_bayes_predict: prediction and spam probability of every test row.
-NAIVE_BAYES_PREDICTIONS_SQL = _with() + _VOCAB_800_8 + """
+NAIVE_BAYES_PREDICTIONS_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
 SELECT file_name, line_no, label, prediction, p_spam FROM predictions
 """
 
 #: accuracy: holdout accuracy (percent) of the published setting.
-HOLDOUT_ACCURACY_SQL = _with() + _VOCAB_800_8 + """
+HOLDOUT_ACCURACY_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
 SELECT count(*) AS n_test, count(*) FILTER (WHERE prediction = label) AS n_correct,
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE prediction = label))::DOUBLE / count(*) * 100 END
        AS accuracy
@@ -129,7 +129,7 @@ FROM predictions
 """
 
 #: holdout_confusion_counts: the four confusion cells.
-CONFUSION_COUNTS_SQL = _with() + _VOCAB_800_8 + """
+CONFUSION_COUNTS_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
 SELECT a.label, b.prediction, count(p.label) AS n
 FROM (VALUES (0), (1)) a(label) CROSS JOIN (VALUES (0), (1)) b(prediction)
 LEFT JOIN predictions p ON p.label = a.label AND p.prediction = b.prediction
@@ -137,7 +137,7 @@ GROUP BY ALL
 """
 
 #: holdout_duplicate_leakage: test rows repeating a training row's token list.
-DUPLICATE_LEAKAGE_SQL = _with() + """
+DUPLICATE_LEAKAGE_SQL = labelled_sql() + """
 , train AS (
     SELECT filtered, max(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS h, max(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS s
     FROM lab WHERE NOT is_test GROUP BY filtered
@@ -157,7 +157,7 @@ def count_naive_bayes_grid_sql(sizes: str = "range(700, 1001, 50)", min_dfs: str
     Axes are DuckDB ``range`` expressions (smoothing in tenths); trial ids
     follow the loop order sizes, cut-offs, smoothing.
     """
-    return _with() + f"""
+    return labelled_sql() + f"""
 , ms AS (SELECT m, row_number() OVER (ORDER BY m) - 1 AS im FROM {sizes} r(m)),
 ds AS (SELECT d, row_number() OVER (ORDER BY d) - 1 AS id FROM {min_dfs} r(d)),
 ls AS (SELECT CAST(t AS DOUBLE) / 10 AS lam, row_number() OVER (ORDER BY t) - 1 AS il FROM {lam_tenths} r(t)),
@@ -225,7 +225,7 @@ TOP10_COUNT_TRIALS_SQL = ("SELECT CAST(row_number() OVER (ORDER BY accuracy DESC
 
 
 def _seed_accuracy_sql(seed: int) -> str:
-    return ("SELECT * FROM (" + _with(seed) + _VOCAB_800_8 + f"""
+    return ("SELECT * FROM (" + labelled_sql(seed) + PUBLISHED_MODEL_CTE + f"""
 SELECT {seed} AS seed, count(*) AS n_test, count(*) FILTER (WHERE prediction = label) AS n_correct,
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE prediction = label))::DOUBLE / count(*) * 100 END
        AS accuracy
@@ -235,7 +235,7 @@ FROM predictions)""")
 #: holdout_seed_stability: accuracy of the published setting under seeds 11..20.
 SEED_ACCURACY_SQL = "\nUNION ALL\n".join(_seed_accuracy_sql(s) for s in range(11, 21))
 
-_INBOUND = _VOCAB_800_8 + r""",
+INBOUND_SCORES_CTE = PUBLISHED_MODEL_CTE + r""",
 msgs AS (
     SELECT DISTINCT msg_id, sender, received_at, ingested_at, channel, body FROM inbound_messages
 ),
@@ -260,12 +260,12 @@ msg_scores AS (
 )"""
 
 #: score_inbound_messages: every distinct inbound message scored by the model fitted on all labelled rows.
-INBOUND_SCORES_SQL = _with() + _INBOUND + """
+INBOUND_SCORES_SQL = labelled_sql() + INBOUND_SCORES_CTE + """
 SELECT msg_id, CASE WHEN sc1 > sc0 THEN 1 ELSE 0 END AS prediction, 1.0 / (1.0 + exp(sc0 - sc1)) AS p_spam
 FROM msg_scores
 """
 
 #: inbound_spam_share_by_sender: distinct messages and predicted spam per sender.
-INBOUND_SPAM_BY_SENDER_SQL = _with() + _INBOUND + """
+INBOUND_SPAM_BY_SENDER_SQL = labelled_sql() + INBOUND_SCORES_CTE + """
 SELECT sender, count(*) AS n_messages, count(*) FILTER (WHERE sc1 > sc0) AS n_spam FROM msg_scores GROUP BY sender
 """
