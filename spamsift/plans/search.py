@@ -20,14 +20,17 @@ Work sharing, instead of one fit per trial:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spamsift.functions import ranges
 from spamsift.operators import features as ft
+from spamsift.operators import logistic as lg
 from spamsift.operators import naive_bayes as nb
 from spamsift.plans.model_data import ModelData
 
@@ -168,7 +171,6 @@ def best_trial(trials: DataFrame) -> DataFrame:
 
 def best_per_group(trials: DataFrame, by: Sequence[str]) -> DataFrame:
     """Winner per group with the same rule (a bounded window: groups are grid settings)."""
-    from pyspark.sql import Window
     w = Window.partitionBy(*by).orderBy(F.col("accuracy").desc_nulls_last(), F.col("trial_id").asc())
     return trials.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
@@ -176,7 +178,6 @@ def best_per_group(trials: DataFrame, by: Sequence[str]) -> DataFrame:
 def leaderboard(trials: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best trials with ``rank`` 1..k (a top-k report)."""
     top = ranked(trials).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("accuracy").desc_nulls_last(), F.col("trial_id").asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", *TRIAL_COLUMNS)
 
@@ -186,7 +187,6 @@ def leaderboard(trials: DataFrame, k: int = 10) -> DataFrame:
 
 def _featurizer_settings(md: ModelData, featurizer: str, sizes: Sequence[int], min_dfs: Sequence[int]):
     """Yield ``(size, min_df, vectorize)`` where ``vectorize(rows)`` adds a ``features`` column."""
-    from spamsift.operators import logistic as lg
     if featurizer == "counts":
         vocab = ft.collect_vocabularies(ft.vocabularies(md.stats, max(sizes), sorted(set(min_dfs))), [])
         for m in sizes:
@@ -209,7 +209,6 @@ def _penalty_chain(train, test, iters: Sequence[int], r: float, a: float, thresh
     The largest iteration cap is fitted first; a fit that converged before a
     smaller cap is the same model, so it answers that cap too.
     """
-    from spamsift.operators import logistic as lg
     out, done = {}, None
     for mi in sorted(set(iters), reverse=True):
         if done is not None and done[0] < mi:
@@ -233,11 +232,8 @@ def logistic_trials(md: ModelData, featurizer: str, sizes: Sequence[int], min_df
     window of featurizer settings is open at a time; only their vectors are
     persisted, and each setting releases them when its last fit finishes.
     """
-    from concurrent.futures import ThreadPoolExecutor
 
-    from pyspark import StorageLevel
 
-    from spamsift.operators import logistic as lg
     sizes, min_dfs = list(sizes), list(min_dfs)
     grids = [list(max_iters), list(reg_params), list(elastic_net_params), list(thresholds)]
     if not sizes or not min_dfs or not all(grids):
