@@ -78,3 +78,21 @@ def test_latest_delivery_wins_and_no_tab_removes_line(spark, stop_words):
     assert got == {1: (1, ["win"]), 3: (0, ["ok"])}
     q = {r.line_no: r.reason for r in cp.quarantined_lines(lines).collect()}
     assert q == {2: "no_tab"}
+
+
+def test_merging_an_increment_twice_changes_nothing(spark, data_root, stop_words):
+    import os
+
+    from spamsift.plans.corpus_jobs import CORPUS_COLUMNS, merge_increment
+    from spamsift.sources.landed import read_landed_lines
+    lines = read_landed_lines(spark, os.path.join(data_root, "odd", "sms_lines.parquet"))
+    cut = F.to_timestamp(F.lit("2026-04-01 00:00:00"))
+    base = cp.prepare_corpus(lines.where(F.col("landed_at") < cut), stop_words).select(*CORPUS_COLUMNS)
+    inc = lines.where(F.col("landed_at") >= cut)
+    once = merge_increment(base, inc, stop_words)
+    twice = merge_increment(once, inc, stop_words)
+    full = cp.prepare_corpus(lines, stop_words).select(*CORPUS_COLUMNS)
+    rows = sorted(tuple(r) for r in once.collect())
+    assert rows == sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in full.collect())
+    keys = [(r[0], r[1]) for r in rows]
+    assert len(keys) == len(set(keys))
