@@ -23,7 +23,7 @@ doc_terms AS (
 ),
 stats AS (
     SELECT t.term, t.tf, d.df, t.tf_ham, d.df_ham, t.tf_spam, d.df_spam, t.tf_train_ham, t.tf_train_spam,
-           t.tf_train, d.df_train
+           t.tf_train, d.df_train, d.df_train_ham, d.df_train_spam
     FROM (SELECT term, count(*) AS tf,
                  count(*) FILTER (WHERE label = 0) AS tf_ham, count(*) FILTER (WHERE label = 1) AS tf_spam,
                  count(*) FILTER (WHERE NOT is_test AND label = 0) AS tf_train_ham,
@@ -32,7 +32,9 @@ stats AS (
           FROM tok GROUP BY term) t
     JOIN (SELECT term, count(*) AS df,
                  count(*) FILTER (WHERE label = 0) AS df_ham, count(*) FILTER (WHERE label = 1) AS df_spam,
-                 count(*) FILTER (WHERE NOT is_test) AS df_train
+                 count(*) FILTER (WHERE NOT is_test) AS df_train,
+                 count(*) FILTER (WHERE NOT is_test AND label = 0) AS df_train_ham,
+                 count(*) FILTER (WHERE NOT is_test AND label = 1) AS df_train_spam
           FROM doc_terms GROUP BY term) d USING (term)
 ),
 class_counts AS (
@@ -151,12 +153,14 @@ WHERE l.is_test
 
 
 def count_naive_bayes_grid_sql(sizes: str = "range(700, 1001, 50)", min_dfs: str = "range(5, 16)",
-                               lam_tenths: str = "range(10, 51, 2)") -> str:
+                               lam_tenths: str = "range(10, 51, 2)", basis: str = "all") -> str:
     """All trials of vocabulary counts x multinomial Naive Bayes, in the trial schema.
 
     Axes are DuckDB ``range`` expressions (smoothing in tenths); trial ids
-    follow the loop order sizes, cut-offs, smoothing.
+    follow the loop order sizes, cut-offs, smoothing.  ``basis='train'`` ranks
+    vocabularies with counts over training rows only.
     """
+    tf, df = ("tf", "df") if basis == "all" else ("tf_train", "df_train")
     return labelled_sql() + f"""
 , ms AS (SELECT m, row_number() OVER (ORDER BY m) - 1 AS im FROM {sizes} r(m)),
 ds AS (SELECT d, row_number() OVER (ORDER BY d) - 1 AS id FROM {min_dfs} r(d)),
@@ -164,8 +168,8 @@ ls AS (SELECT CAST(t AS DOUBLE) / 10 AS lam, row_number() OVER (ORDER BY t) - 1
 nd AS (SELECT count(*) AS k FROM ds), nl AS (SELECT count(*) AS k FROM ls),
 ranked AS (
     SELECT d, term, tf_train_ham AS s0, tf_train_spam AS s1,
-           row_number() OVER (PARTITION BY d ORDER BY tf DESC, term) - 1 AS idx
-    FROM stats, ds WHERE df >= d
+           row_number() OVER (PARTITION BY d ORDER BY {tf} DESC, term) - 1 AS idx
+    FROM stats, ds WHERE {df} >= d
 ),
 voc AS (SELECT m, r.* FROM ranked r, ms WHERE r.idx < m),
 tot AS (SELECT m, d, sum(s0) AS t0, sum(s1) AS t1, count(*) AS dd FROM voc GROUP BY ALL),
@@ -269,3 +273,87 @@ FROM msg_scores
 INBOUND_SPAM_BY_SENDER_SQL = labelled_sql() + INBOUND_SCORES_CTE + """
 SELECT sender, count(*) AS n_messages, count(*) FILTER (WHERE sc1 > sc0) AS n_spam FROM msg_scores GROUP BY sender
 """
+
+
+#: search_counts_naive_bayes_train_fit: the count search with vocabularies ranked on training rows.
+TRAIN_FIT_COUNT_TRIALS_SQL = count_naive_bayes_grid_sql(basis="train")
+
+#: sweep_naive_bayes_bernoulli: 21 smoothing values, Bernoulli Naive Bayes on counts (800, 8) presence.
+BERNOULLI_SWEEP_TRIALS_SQL = labelled_sql() + """
+, ls AS (SELECT CAST(t AS DOUBLE) / 10 AS lam, row_number() OVER (ORDER BY t) AS trial_id FROM range(10, 51, 2) r(t)),
+vocab AS (
+    SELECT term, df_train_ham AS b0, df_train_spam AS b1, row_number() OVER (ORDER BY tf DESC, term) - 1 AS idx
+    FROM stats WHERE df >= 8 QUALIFY idx < 800
+),
+weights AS (
+    SELECT ls.lam, v.term,
+           ln((b0 + ls.lam) / (n0 + 2 * ls.lam)) AS p0, ln(1 - (b0 + ls.lam) / (n0 + 2 * ls.lam)) AS q0,
+           ln((b1 + ls.lam) / (n1 + 2 * ls.lam)) AS p1, ln(1 - (b1 + ls.lam) / (n1 + 2 * ls.lam)) AS q1
+    FROM vocab v, ls, class_counts
+),
+base AS (
+    SELECT lam, sum(q0) AS c0, sum(q1) AS c1 FROM weights GROUP BY lam
+),
+present AS (
+    SELECT DISTINCT file_name, line_no, term FROM tok WHERE is_test
+),
+sums AS (
+    SELECT p.file_name, p.line_no, w.lam, sum(w.p0 - w.q0) AS a0, sum(w.p1 - w.q1) AS a1
+    FROM present p JOIN weights w USING (term) GROUP BY ALL
+),
+scored AS (
+    SELECT ls.trial_id, l.label,
+           ln((n0 + ls.lam) / (n0 + n1 + 2 * ls.lam)) + coalesce(b.c0, 0) + coalesce(u.a0, 0) AS sc0,
+           ln((n1 + ls.lam) / (n0 + n1 + 2 * ls.lam)) + coalesce(b.c1, 0) + coalesce(u.a1, 0) AS sc1
+    FROM lab l CROSS JOIN ls CROSS JOIN class_counts LEFT JOIN base b ON b.lam = ls.lam
+    LEFT JOIN sums u ON u.file_name = l.file_name AND u.line_no = l.line_no AND u.lam = ls.lam
+    WHERE l.is_test
+),
+n AS (SELECT count(*) AS n_test FROM lab WHERE is_test),
+correct AS (
+    SELECT trial_id, count(*) FILTER (WHERE (CASE WHEN sc1 > sc0 THEN 1 ELSE 0 END) = label) AS n_correct
+    FROM scored GROUP BY trial_id
+)
+SELECT CAST(ls.trial_id AS BIGINT) AS trial_id, 'counts' AS featurizer, 800 AS num_features, 8 AS min_doc_freq,
+       'naive_bayes' AS classifier, 'bernoulli' AS model_type, ls.lam AS smoothing, CAST(NULL AS INTEGER) AS max_iter,
+       CAST(NULL AS DOUBLE) AS reg_param, CAST(NULL AS DOUBLE) AS elastic_net_param, CAST(NULL AS DOUBLE) AS threshold,
+       n.n_test, coalesce(c.n_correct, 0) AS n_correct,
+       CASE WHEN n.n_test > 0 THEN coalesce(c.n_correct, 0)::DOUBLE / n.n_test * 100 END AS accuracy
+FROM ls CROSS JOIN n LEFT JOIN correct c USING (trial_id)
+"""
+
+#: refit_best_and_export_weights: the winner's vocabulary and Naive Bayes weights fitted on all labelled rows.
+WINNER_WEIGHTS_SQL = labelled_sql() + """
+, best AS (SELECT num_features AS m, min_doc_freq AS d, smoothing AS lam FROM (""" + BEST_COUNT_TRIAL_SQL + """)),
+vocab AS (
+    SELECT term, tf_ham, tf_spam, CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INTEGER) AS idx
+    FROM stats, best WHERE df >= best.d QUALIFY idx < (SELECT m FROM best)
+),
+totals AS (SELECT sum(tf_ham) AS t0, sum(tf_spam) AS t1, count(*) AS dd FROM vocab)
+SELECT 0 AS label, CAST(NULL AS INTEGER) AS idx, CAST(NULL AS VARCHAR) AS term,
+       ln((all0 + lam) / (all0 + all1 + 2 * lam)) AS log_prob FROM class_counts, best
+UNION ALL
+SELECT 1, NULL, NULL, ln((all1 + lam) / (all0 + all1 + 2 * lam)) FROM class_counts, best
+UNION ALL
+SELECT 0, idx, term, ln((tf_ham + lam) / (t0 + dd * lam)) FROM vocab, totals, best
+UNION ALL
+SELECT 1, idx, term, ln((tf_spam + lam) / (t1 + dd * lam)) FROM vocab, totals, best
+"""
+
+#: trial_report: the search log of the count search, one line per trial and the closing best line.
+SEARCH_LOG_SQL = """
+WITH trials AS (""" + COUNT_NAIVE_BAYES_TRIALS_SQL + """),
+best AS (SELECT * FROM trials ORDER BY accuracy DESC NULLS LAST, trial_id LIMIT 1)
+SELECT trial_id, 'Calculation: CountVectorizerFeatureTransfomer(' || num_features || ',' || min_doc_freq ||
+       ') naiveBayesSmoothing=' || CAST(smoothing AS VARCHAR) || ' accuracy=' ||
+       coalesce(CAST(accuracy AS VARCHAR), 'NaN') AS line
+FROM trials
+UNION ALL
+SELECT CAST(NULL AS BIGINT), 'Best: CountVectorizerFeatureTransfomer(' || num_features || ',' || min_doc_freq ||
+       ')  naiveBayesSmoothing=' || CAST(smoothing AS VARCHAR) || '  accuracy=' ||
+       coalesce(CAST(accuracy AS VARCHAR), 'NaN')
+FROM best
+UNION ALL
+SELECT CAST(NULL AS BIGINT), 'No feature transformer and model has been identified. Acc is 0.0. Check it out.'
+WHERE NOT EXISTS (SELECT 1 FROM trials)
+"""

@@ -45,6 +45,10 @@ CASES = [
     (sj.best_trial, ms.BEST_COUNT_TRIAL_SQL),
     (sj.best_trial_per_featurizer, ms.BEST_PER_COUNT_SETTING_SQL),
     (sj.trial_leaderboard_top10, ms.TOP10_COUNT_TRIALS_SQL),
+    (sj.search_counts_naive_bayes_train_fit, ms.TRAIN_FIT_COUNT_TRIALS_SQL),
+    (sj.sweep_naive_bayes_bernoulli, ms.BERNOULLI_SWEEP_TRIALS_SQL),
+    (sj.refit_best_and_export_weights, ms.WINNER_WEIGHTS_SQL),
+    (sj.trial_report, ms.SEARCH_LOG_SQL),
 ]
 
 
