@@ -6,6 +6,7 @@ from compare import assert_same_rows, data_dir
 from spamsift.plans import corpus_jobs as cj
 from spamsift.plans import corpus_sql as cs
 from spamsift.plans import feature_jobs as fj
+from spamsift.plans import hashing_sql as hs
 from spamsift.plans import model_jobs as mj
 from spamsift.plans import model_sql as ms
 from spamsift.plans import search_jobs as sj
@@ -49,6 +50,13 @@ CASES = [
     (sj.sweep_naive_bayes_bernoulli, ms.BERNOULLI_SWEEP_TRIALS_SQL),
     (sj.refit_best_and_export_weights, ms.WINNER_WEIGHTS_SQL),
     (sj.trial_report, ms.SEARCH_LOG_SQL),
+    (fj.hashing_tf, hs.HASHED_COUNTS_SQL),
+    (fj.hash_bucket_collisions, hs.BUCKET_COLLISIONS_SQL),
+    (fj.idf_by_width, hs.BUCKET_DF_BY_WIDTH_SQL),
+    (fj.idf_weights, hs.IDF_850_10_SQL),
+    (fj.tfidf_features, hs.TFIDF_850_10_SQL),
+    (sj.sweep_hashing_tf, hs.TFIDF_SWEEP_TRIALS_SQL),
+    (sj.search_tfidf_naive_bayes, hs.TFIDF_NAIVE_BAYES_TRIALS_SQL),
 ]
 
 
