@@ -9,6 +9,8 @@ from spamsift.plans import feature_jobs as fj
 from spamsift.plans import hashing_sql as hs
 from spamsift.plans import model_jobs as mj
 from spamsift.plans import model_sql as ms
+from spamsift.plans import requests as rq
+from spamsift.plans import requests_sql as rs
 from spamsift.plans import search_jobs as sj
 
 CASES = [
@@ -57,6 +59,7 @@ CASES = [
     (fj.tfidf_features, hs.TFIDF_850_10_SQL),
     (sj.sweep_hashing_tf, hs.TFIDF_SWEEP_TRIALS_SQL),
     (sj.search_tfidf_naive_bayes, hs.TFIDF_NAIVE_BAYES_TRIALS_SQL),
+    (rq.expand_search_requests, rs.EXPANDED_REQUESTS_SQL),
 ]
 
 
