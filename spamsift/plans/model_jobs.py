@@ -217,13 +217,13 @@ def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
 def _logistic_probabilities(md: ModelData) -> DataFrame:
     model, vocab = _logistic_model(md)
     test = lg.count_vectors(md.test, vocab)
-    return lg.spam_probability(model, test).select("file_name", "line_no", "label", "p_spam")
+    return lg.spam_probability(model, test).select("file_name", "line_no", "label", "p_spam", "margin")
 
 
 def logistic_regression_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Spam probability of every test row and the prediction at threshold 0.5."""
     p = _logistic_probabilities(model_data(spark, folder))
-    pred = F.when(F.col("p_spam") > F.lit(LOGISTIC_THRESHOLD), 1).otherwise(0)
+    pred = F.when(lg.above_threshold(LOGISTIC_THRESHOLD), 1).otherwise(0)
     return p.select("file_name", "line_no", "label", pred.alias("prediction"), "p_spam")
 
 

@@ -27,3 +27,18 @@ def test_zero_penalty_ignores_mixing():
     assert fits[(100, 0.0, 0.2)] == (100, 0.0, 0.0)
     assert fits[(110, 0.1, 0.2)] == (110, 0.1, 0.2)
     assert len(set(fits.values())) == 6
+
+
+def test_threshold_curve_laws(spark, data_root):
+    import os
+
+    from spamsift.plans import model_jobs as mj
+    folder = os.path.join(data_root, "sf0.001")
+    md = mj.model_data(spark, folder)
+    curve = {r.threshold: r for r in mj.threshold_accuracy_curve(spark, folder).collect()}
+    assert sorted(curve) == [i / 10 for i in range(11)]
+    assert curve[0.0].n_correct == md.n_test_spam and curve[1.0].n_correct == md.n_test_ham
+    assert all(r.n_test == md.n_test for r in curve.values())
+    pred = mj.logistic_regression_predict(spark, folder).collect()
+    assert len(pred) == md.n_test
+    assert all(r.prediction == (1 if r.p_spam > 0.5 else 0) for r in pred if abs(r.p_spam - 0.5) > 1e-12)

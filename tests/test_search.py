@@ -43,3 +43,29 @@ def test_resume_equals_uninterrupted(spark, data_root, stop_words, tmp_path):
     got = sorted(tuple(r) for r in search_jobs.resumable_count_search(md, path).collect())
     want = sorted(tuple(r) for r in search.default_naive_bayes_search(md, "counts").collect())
     assert len(got) == 1617 and got == want
+
+
+def test_all_families_on_small_grids(spark, data_root, monkeypatch):
+    from spamsift.functions import ranges
+    monkeypatch.setattr(ranges, "DEFAULT_SIZES", [700, 800])
+    monkeypatch.setattr(ranges, "DEFAULT_MIN_DFS", [5])
+    monkeypatch.setattr(ranges, "DEFAULT_SMOOTHINGS", [1.0, 4.2])
+    monkeypatch.setattr(ranges, "DEFAULT_MAX_ITERS", [20])
+    monkeypatch.setattr(ranges, "DEFAULT_REG_PARAMS", [0.0, 0.1])
+    monkeypatch.setattr(ranges, "DEFAULT_ELASTIC_NET_PARAMS", [0.0, 0.2])
+    monkeypatch.setattr(ranges, "DEFAULT_THRESHOLDS", [0.0, 0.5])
+    trials = search_jobs.search_all_families(spark, os.path.join(data_root, "sf0.001")).collect()
+    by = {}
+    for r in trials:
+        by.setdefault((r.featurizer, r.classifier), []).append(r)
+    assert {k: len(v) for k, v in by.items()} == {("counts", "naive_bayes"): 4, ("tfidf", "naive_bayes"): 4,
+                                                  ("counts", "logistic_regression"): 16,
+                                                  ("tfidf", "logistic_regression"): 16}
+    assert len({r.n_test for r in trials}) == 1
+    for rows in by.values():
+        assert sorted(r.trial_id for r in rows) == list(range(1, len(rows) + 1))
+    lr = [r for r in trials if r.classifier == "logistic_regression"]
+    positives = [r for r in lr if r.threshold == 0.0]
+    assert all(r.n_correct == positives[0].n_correct for r in positives)
+    same_fit = {(r.featurizer, r.num_features, r.threshold, r.n_correct) for r in lr if r.reg_param == 0.0}
+    assert len(same_fit) == len({(r.featurizer, r.num_features, r.threshold) for r in lr if r.reg_param == 0.0})
