@@ -98,3 +98,9 @@ def clean_tokens(normalized) -> Column:
 def message_tokens(raw_text) -> Column:
     """Raw message text to cleaned tokens; null text gives no tokens."""
     return F.coalesce(clean_tokens(normalize_text(raw_text)), F.array().cast("array<string>"))
+
+
+def hour_start(ts) -> Column:
+    """Start of the UTC hour of a timestamp, independent of the session time zone."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))

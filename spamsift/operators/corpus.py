@@ -88,16 +88,33 @@ def tokenized_lines(lines: DataFrame, with_sender: bool = True) -> DataFrame:
                       "text", tx.clean_tokens("text").alias("raw"))
 
 
-def prepare_corpus(lines: DataFrame, stop_words: DataFrame, extra: list[str] | None = None) -> DataFrame:
+class MalformedLinesError(ValueError):
+    """Raised when a corpus is built with ``on_invalid='error'`` and some current line is unusable."""
+
+
+def prepare_corpus(lines: DataFrame, stop_words: DataFrame, extra: list[str] | None = None,
+                   on_invalid: str = "drop", drop_empty: bool = False) -> DataFrame:
     """The clean corpus: one row per current line with a tab.
 
     Columns: ``file_name, line_no, label, filtered`` plus any of
     ``landed_at, sender, text`` requested in ``extra``.  Labels other than ham
     and spam stay (as -1); model jobs select ``label in (0, 1)``.
+
+    ``on_invalid='error'`` fails when a current line has no tab or an unknown
+    label (checked with one count) instead of leaving it out or coding it -1;
+    ``drop_empty=True`` removes empty-string tokens, which are kept by default.
     """
+    if on_invalid not in ("drop", "error"):
+        raise ValueError(f"unknown on_invalid {on_invalid!r}")
+    if on_invalid == "error":
+        bad = quarantined_lines(lines).limit(1).count()
+        if bad:
+            raise MalformedLinesError("landed lines without a tab or with an unknown label")
     extra = extra or []
     tok = tokenized_lines(lines, with_sender="sender" in extra)
     out = remove_stop_words(tok, stop_words, "raw", "filtered")
+    if drop_empty:
+        out = out.withColumn("filtered", F.filter("filtered", lambda t: t != F.lit("")))
     return out.select("file_name", "line_no", "label", "filtered", *extra)
 
 

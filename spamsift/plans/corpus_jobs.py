@@ -204,14 +204,17 @@ def write_deliveries_as_text(lines: DataFrame, path: str) -> None:
     body = (lines.select("file_name", "landed_at", "line_no", "value").distinct()
             .groupBy("file_name", "landed_at")
             .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("ls"))
-            .select("file_name", "landed_at", F.concat_ws("\n", F.col("ls.value")).alias("value")))
-    body.write.partitionBy("file_name", "landed_at").text(path)
+            .select("file_name", F.unix_micros("landed_at").alias("landed_us"),
+                    F.concat_ws("\n", F.col("ls.value")).alias("value")))
+    # Deliveries are named by epoch microseconds, so folder names do not depend on a time zone.
+    body.write.partitionBy("file_name", "landed_us").text(path)
 
 
 def read_deliveries_text(spark: SparkSession, path: str) -> DataFrame:
     """Read delivery text files back with a declared one-column schema, one row per line."""
-    whole = spark.read.schema("value string, file_name string, landed_at timestamp").text(path, wholetext=True)
-    parts = whole.select("file_name", "landed_at", F.split("value", "\n", -1).alias("ls"))
+    whole = spark.read.schema("value string, file_name string, landed_us bigint").text(path, wholetext=True)
+    parts = whole.select("file_name", F.timestamp_micros("landed_us").alias("landed_at"),
+                         F.split("value", "\n", -1).alias("ls"))
     # The final LF leaves one empty piece after the last line.
     parts = parts.select("file_name", "landed_at", F.slice("ls", 1, F.size("ls") - 1).alias("ls"))
     out = parts.select("file_name", "landed_at", F.posexplode("ls").alias("p", "value"))

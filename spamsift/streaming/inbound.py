@@ -78,7 +78,7 @@ def run_hourly_spam_counts(spark: SparkSession, source_dir: str, root: str, grou
     late = (F.col("ingested_at") - F.col("received_at")) > F.expr(LATE_AFTER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy(F.date_trunc("hour", "received_at").alias("window_start")).agg(
+        part = batch.groupBy(tx.hour_start("received_at").alias("window_start")).agg(
             F.count_if(~late).alias("n_messages"),
             F.count_if(~late & (F.col("prediction") == 1)).alias("n_spam"),
             F.count_if(late).alias("n_dropped_late"))

@@ -193,7 +193,7 @@ LANDING_LOG_SCHEMA = ("window_start timestamp, file_name string, landed_at times
 def landing_batch_writer(log_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = tx.label_name("value")
-        part = batch.groupBy(F.date_trunc("hour", "landed_at").alias("window_start"), "file_name", "landed_at").agg(
+        part = batch.groupBy(tx.hour_start("landed_at").alias("window_start"), "file_name", "landed_at").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(~tx.has_tab("value")).alias("n_no_tab"),
             F.count_if(tx.has_tab("value") & ~name.isin("ham", "spam")).alias("n_unknown_label"))

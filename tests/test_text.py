@@ -96,3 +96,26 @@ def test_merging_an_increment_twice_changes_nothing(spark, data_root, stop_words
     assert rows == sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in full.collect())
     keys = [(r[0], r[1]) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_corpus_options(spark, stop_words):
+    import pytest
+    # Made-up landed rows: one usable line, one without a tab.
+    rows = [("f.tsv", 1, "ham\tpay  now", None, "2026-01-01 10:00:00"),
+            ("f.tsv", 2, "no tab here", None, "2026-01-01 10:00:00")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, value string, sender string, landed_at string")
+    lines = lines.withColumn("landed_at", F.to_timestamp("landed_at"))
+    assert [r.filtered for r in cp.prepare_corpus(lines, stop_words, drop_empty=True).collect()] == [["pay"]]
+    with pytest.raises(cp.MalformedLinesError):
+        cp.prepare_corpus(lines, stop_words, on_invalid="error")
+
+
+def test_hour_start_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([("2026-03-14 10:59:59.5",)], "t string").select(F.to_timestamp("t").alias("t"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = df.select(F.unix_seconds(tx.hour_start("t")).alias("h")).first().h
+        want = df.select(F.unix_seconds("t").alias("s")).first().s // 3600 * 3600
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
