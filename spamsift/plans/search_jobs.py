@@ -124,17 +124,33 @@ def _render_double(col) -> F.Column:
     return _shortest_decimal(F.col(col))
 
 
+def _log_line(prefix: str, sep: str) -> F.Column:
+    """One search-log line in the original program's format for the row's classifier."""
+    ft = F.concat(F.when(F.col("featurizer") == "counts", F.lit("CountVectorizerFeatureTransfomer("))
+                  .otherwise(F.lit("HashingTFFeatureTransfomer(")),
+                  F.col("num_features").cast("string"), F.lit(","), F.col("min_doc_freq").cast("string"), F.lit(")"))
+    naive_bayes = F.concat(F.lit(prefix), ft, F.lit(f"{sep}naiveBayesSmoothing="), _render_double("smoothing"),
+                           F.lit(f"{sep}accuracy="), _render_double("accuracy"))
+    logistic = F.concat(F.lit(prefix), ft, F.lit(" accuracy="), _render_double("accuracy"),
+                        F.lit(" threshold="), _render_double("threshold"),
+                        F.lit(" maxIter="), F.col("max_iter").cast("string"),
+                        F.lit(" regParam="), _render_double("reg_param"),
+                        F.lit("  elasticNetParam="), _render_double("elastic_net_param"))
+    return F.when(F.col("classifier") == "naive_bayes", naive_bayes).otherwise(logistic)
+
+
 def search_log(trials: DataFrame) -> DataFrame:
-    """``trial_id, line``: one line per trial plus a closing best-result line (trial_id null)."""
-    m = F.col("num_features").cast("string")
-    d = F.col("min_doc_freq").cast("string")
-    ft = F.concat(F.lit("CountVectorizerFeatureTransfomer("), m, F.lit(","), d, F.lit(")"))
-    per_trial = trials.select("trial_id", F.concat(
-        F.lit("Calculation: "), ft, F.lit(" naiveBayesSmoothing="), _render_double("smoothing"),
-        F.lit(" accuracy="), _render_double("accuracy")).alias("line"))
-    best = search.best_trial(trials).select(F.lit(None).cast("bigint").alias("trial_id"), F.concat(
-        F.lit("Best: "), ft, F.lit("  naiveBayesSmoothing="), _render_double("smoothing"),
-        F.lit("  accuracy="), _render_double("accuracy")).alias("line"))
+    """``trial_id, line``: one line per trial plus a closing best-result line (trial_id null).
+
+    Naive Bayes lines read ``Calculation: <featurizer> naiveBayesSmoothing=S
+    accuracy=A``; logistic lines ``Calculation: <featurizer> accuracy=A
+    threshold=T maxIter=M regParam=R  elasticNetParam=E``; numbers print as the
+    shortest decimal that reads back as the same double.  The closing line
+    names the winner, or says that no model was identified.
+    """
+    per_trial = trials.select("trial_id", _log_line("Calculation: ", " ").alias("line"))
+    best = search.best_trial(trials).select(F.lit(None).cast("bigint").alias("trial_id"),
+                                            _log_line("Best: ", "  ").alias("line"))
     if best.limit(1).count() == 0:
         best = trials.sparkSession.createDataFrame(
             [(None, "No feature transformer and model has been identified. Acc is 0.0. Check it out.")],
@@ -257,3 +273,8 @@ def search_all_families(spark: SparkSession, folder: str) -> DataFrame:
     overall = search.ranked(per_family).limit(1).withColumn("scope", F.lit("overall"))
     write_table(per_family.withColumn("scope", F.lit("family")).unionByName(overall), "best_trials_all_families")
     return trials
+
+
+def trial_report_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    """The search log of the logistic sweep on counts (950, 5), written as a table."""
+    return write_table(search_log(sweep_logistic_regression(spark, folder)), "search_log_logistic")

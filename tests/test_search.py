@@ -69,3 +69,15 @@ def test_all_families_on_small_grids(spark, data_root, monkeypatch):
     assert all(r.n_correct == positives[0].n_correct for r in positives)
     same_fit = {(r.featurizer, r.num_features, r.threshold, r.n_correct) for r in lr if r.reg_param == 0.0}
     assert len(same_fit) == len({(r.featurizer, r.num_features, r.threshold) for r in lr if r.reg_param == 0.0})
+
+
+def test_logistic_search_log_lines(spark):
+    rows = [search.trial_row(1, "tfidf", 850, 10, "logistic_regression", 10, 9, max_iter=100, reg_param=0.1,
+                             elastic_net_param=0.0, threshold=0.2),
+            search.trial_row(2, "tfidf", 850, 10, "logistic_regression", 10, 7, max_iter=110, reg_param=0.0,
+                             elastic_net_param=0.2, threshold=0.0)]
+    lines = {r.trial_id: r.line for r in search_jobs.search_log(search.trials_frame(spark, rows)).collect()}
+    assert lines[2] == ("Calculation: HashingTFFeatureTransfomer(850,10) accuracy=70.0 threshold=0.0 maxIter=110 "
+                        "regParam=0.0  elasticNetParam=0.2")
+    assert lines[None] == ("Best: HashingTFFeatureTransfomer(850,10) accuracy=90.0 threshold=0.2 maxIter=100 "
+                           "regParam=0.1  elasticNetParam=0.0")
