@@ -154,7 +154,8 @@ def bucket_statistics(rows: DataFrame, widths: Sequence[int], tokens: str = "fil
     ``numNonZeros`` the rows having a term in each bucket.  The result is
     bounded by the widths (a few vectors per width), never by the data.
 
-    Returns ``{"n_rows": N, w: {"df": array, "train_counts": {0: array, 1: array}}}``.
+    Returns ``{"n_rows": N, "n_train_rows": N_train, w: {"df": array, "df_train": array,
+    "train_counts": {0: array, 1: array}}}``.
     """
     df = rows.select("label", "is_test", tokens)
     for w in widths:
@@ -162,15 +163,19 @@ def bucket_statistics(rows: DataFrame, widths: Sequence[int], tokens: str = "fil
     summary = Summarizer.metrics("sum", "numNonZeros")
     aggs = [summary.summary(F.col(f"c{w}")).alias(f"s{w}") for w in widths]
     grouped = df.groupBy("is_test", "label").agg(F.count(F.lit(1)).alias("n"), *aggs).collect()
-    out: dict = {"n_rows": int(sum(r["n"] for r in grouped))}
+    out: dict = {"n_rows": int(sum(r["n"] for r in grouped)),
+                 "n_train_rows": int(sum(r["n"] for r in grouped if not r["is_test"]))}
     for w in widths:
-        dfv = np.zeros(w)
+        dfv, df_train = np.zeros(w), np.zeros(w)
         train = {0: np.zeros(w), 1: np.zeros(w)}
         for r in grouped:
-            dfv += r[f"s{w}"]["numNonZeros"].toArray()
-            if not r["is_test"] and r["label"] in (0, 1):
-                train[int(r["label"])] += r[f"s{w}"]["sum"].toArray()
-        out[w] = {"df": dfv, "train_counts": train}
+            nnz = r[f"s{w}"]["numNonZeros"].toArray()
+            dfv += nnz
+            if not r["is_test"]:
+                df_train += nnz
+                if r["label"] in (0, 1):
+                    train[int(r["label"])] += r[f"s{w}"]["sum"].toArray()
+        out[w] = {"df": dfv, "df_train": df_train, "train_counts": train}
     return out
 
 

@@ -112,16 +112,22 @@ FROM term_hash GROUP BY 1 HAVING count(*) >= 2
 """
 
 
-def tfidf_naive_bayes_grid_sql(lam_tenths: str = "range(10, 51, 2)") -> str:
-    """All TF-IDF x multinomial Naive Bayes trials over the default widths and cut-offs."""
-    return labelled_sql() + TERM_HASH_CTE + _BUCKET_DF + f""",
+def tfidf_naive_bayes_grid_sql(lam_tenths: str = "range(10, 51, 2)", basis: str = "all") -> str:
+    """All TF-IDF x multinomial Naive Bayes trials over the default widths and cut-offs.
+
+    ``basis='train'`` takes document frequencies and the row count for IDF over training rows only.
+    """
+    bucket_df = _BUCKET_DF if basis == "all" else _BUCKET_DF.replace("FROM htok, widths GROUP BY ALL",
+                                                                    "FROM htok, widths WHERE NOT is_test GROUP BY ALL")
+    rows = "n_rows" if basis == "all" else "(SELECT count(*) AS n FROM lab WHERE NOT is_test)"
+    return labelled_sql() + TERM_HASH_CTE + bucket_df + f""",
 ds AS (SELECT d, row_number() OVER (ORDER BY d) - 1 AS id FROM range(5, 16) r(d)),
 ws AS (SELECT w, row_number() OVER (ORDER BY w) - 1 AS iw FROM widths),
 ls AS (SELECT CAST(t AS DOUBLE) / 10 AS lam, row_number() OVER (ORDER BY t) - 1 AS il FROM {lam_tenths} r(t)),
 nl AS (SELECT count(*) AS k FROM ls),
 idf AS (
     SELECT b.w, ds.d, b.idx, CASE WHEN b.df >= ds.d THEN ln((n + 1.0) / (b.df + 1.0)) ELSE 0 END AS idf
-    FROM bucket_df b, ds, n_rows
+    FROM bucket_df b, ds, {rows}
 ),
 train_counts AS (
     SELECT w, ((h % w) + w) % w AS idx, count(*) FILTER (WHERE label = 0) AS c0, count(*) FILTER (WHERE label = 1) AS c1
@@ -173,3 +179,5 @@ FROM settings s CROSS JOIN n LEFT JOIN correct c USING (trial_id)
 TFIDF_NAIVE_BAYES_TRIALS_SQL = tfidf_naive_bayes_grid_sql()
 #: sweep_hashing_tf: the 77 TF-IDF settings at smoothing 1.0.
 TFIDF_SWEEP_TRIALS_SQL = tfidf_naive_bayes_grid_sql("range(10, 11)")
+#: search_tfidf_naive_bayes_train_fit: the TF-IDF search with IDF over training rows only.
+TRAIN_FIT_TFIDF_TRIALS_SQL = tfidf_naive_bayes_grid_sql(basis="train")

@@ -94,9 +94,11 @@ def _vocab_groups(md: ModelData, sizes: Sequence[int], min_dfs: Sequence[int], s
 
 
 def _tfidf_groups(md: ModelData, widths: Sequence[int], min_dfs: Sequence[int],
-                  smoothings: Sequence[float]) -> list[nb.ScoreGroup]:
+                  smoothings: Sequence[float], basis: str = "all") -> list[nb.ScoreGroup]:
+    """One group per (width, cut-off); ``basis='train'`` takes IDF over training rows only."""
     uniq_w = sorted(set(widths))
     stats = ft.bucket_statistics(md.rows, uniq_w)
+    df_key, n_key = ("df", "n_rows") if basis == "all" else ("df_train", "n_train_rows")
     lam = np.asarray(smoothings, dtype=np.float64)
     groups = []
     for w in uniq_w:
@@ -104,7 +106,7 @@ def _tfidf_groups(md: ModelData, widths: Sequence[int], min_dfs: Sequence[int],
         c = np.stack([s["train_counts"][0], s["train_counts"][1]])
         for d in sorted(set(min_dfs)):
             groups.append(nb.ScoreGroup(kind="tfidf", sizes=[w], smoothing=lam, n0=md.n_train_ham,
-                                        n1=md.n_train_spam, idf=ft.idf_vector(s["df"], stats["n_rows"], d),
+                                        n1=md.n_train_spam, idf=ft.idf_vector(s[df_key], stats[n_key], d),
                                         class_sums=c, tag={"w": w, "d": d}))
     return groups
 
@@ -133,7 +135,7 @@ def naive_bayes_trials(md: ModelData, featurizer: str, sizes: Sequence[int], min
     elif featurizer == "tfidf":
         if model_type != "multinomial":
             raise ValueError("TF-IDF features are scored with multinomial Naive Bayes")
-        groups = _tfidf_groups(md, sizes, min_dfs, smoothings)
+        groups = _tfidf_groups(md, sizes, min_dfs, smoothings, basis)
         where = {(g.tag["w"], g.tag["d"]): (g_no, 0) for g_no, g in enumerate(groups)}
     else:
         raise ValueError(f"unknown featurizer {featurizer!r}")

@@ -54,7 +54,8 @@ def sweep_naive_bayes_bernoulli(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_naive_bayes_search(md: ModelData, featurizer: str, basis: str = "all") -> tuple[DataFrame, DataFrame]:
     """Score the default grid, write the trials table, and return (trials, best trial)."""
-    trials = write_table(search.default_naive_bayes_search(md, featurizer, basis), f"trials_{featurizer}_naive_bayes")
+    trials = write_table(search.default_naive_bayes_search(md, featurizer, basis),
+                         f"trials_{featurizer}_naive_bayes_{basis}")
     return trials, search.best_trial(trials)
 
 
@@ -76,6 +77,12 @@ def search_counts_naive_bayes_train_fit(spark: SparkSession, folder: str) -> Dat
     return trials
 
 
+def search_tfidf_naive_bayes_train_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The TF-IDF x Naive Bayes search with IDF taken over training rows only (rows and document counts)."""
+    trials, _best = run_naive_bayes_search(model_data(spark, folder), "tfidf", basis="train")
+    return trials
+
+
 def _count_search_trials(spark: SparkSession, folder: str) -> DataFrame:
     return search.default_naive_bayes_search(model_data(spark, folder), "counts")
 

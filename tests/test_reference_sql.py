@@ -59,6 +59,7 @@ CASES = [
     (fj.tfidf_features, hs.TFIDF_850_10_SQL),
     (sj.sweep_hashing_tf, hs.TFIDF_SWEEP_TRIALS_SQL),
     (sj.search_tfidf_naive_bayes, hs.TFIDF_NAIVE_BAYES_TRIALS_SQL),
+    (sj.search_tfidf_naive_bayes_train_fit, hs.TRAIN_FIT_TFIDF_TRIALS_SQL),
     (rq.expand_search_requests, rs.EXPANDED_REQUESTS_SQL),
 ]
 
