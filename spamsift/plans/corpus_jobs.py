@@ -119,6 +119,21 @@ def sender_label_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.sum((lab == -1).cast("long")).alias("n_unknown"))
 
 
+def sender_spam_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender and batch date: labelled lines, spam lines and the spam share among them.
+
+    Watches bulk senders drift from day to day; null senders form one group.
+    Grouping is combined map-side, so a bulk sender's lines are reduced inside
+    each task before the shuffle.
+    """
+    cur = cp.current_lines(Landing(spark, folder).lines())
+    lab = tx.encode_label("label_name")
+    g = (cur.where(lab.isin(0, 1))
+         .groupBy("sender", batch_date("file_name").alias("batch_date"))
+         .agg(F.count(F.lit(1)).alias("n_labelled"), F.sum((lab == 1).cast("long")).alias("n_spam")))
+    return g.withColumn("spam_share", F.col("n_spam").cast("double") / F.col("n_labelled").cast("double"))
+
+
 def token_profile_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Per label code: rows, tokens, empty tokens, rows without tokens and the longest row."""
     land = Landing(spark, folder)

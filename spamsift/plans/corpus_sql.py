@@ -149,3 +149,11 @@ FROM j
 DELIVERY_LINES_SQL = """
 SELECT DISTINCT file_name, landed_at, line_no, value FROM sms_lines
 """
+
+#: sender_spam_rate_by_day: labelled lines, spam lines and spam share per sender and batch date.
+SENDER_SPAM_RATE_BY_DAY_SQL = "WITH " + CURRENT_LINES_CTE + r"""
+SELECT sender, CAST(strptime(regexp_extract(file_name, '(\d{4}/\d{2}/\d{2})/', 1), '%Y/%m/%d') AS DATE) AS batch_date,
+       count(*) AS n_labelled, count(*) FILTER (WHERE label = 1) AS n_spam,
+       (count(*) FILTER (WHERE label = 1))::DOUBLE / count(*) AS spam_share
+FROM coded WHERE label IN (0, 1) GROUP BY ALL
+"""

@@ -25,6 +25,7 @@ CASES = [
     (cj.remove_stop_words, cs.KEPT_TOKENS_SQL),
     (cj.label_counts_by_day, cs.LABEL_COUNTS_BY_DAY_SQL),
     (cj.sender_label_counts, cs.SENDER_LABEL_COUNTS_SQL),
+    (cj.sender_spam_rate_by_day, cs.SENDER_SPAM_RATE_BY_DAY_SQL),
     (cj.conflicting_labels, cs.CONFLICTING_LABELS_SQL),
     (cj.token_profile_by_label, cs.TOKEN_PROFILE_SQL),
     (cj.validate_landed_files, cs.DELIVERY_REPORT_SQL),
