@@ -11,7 +11,9 @@ Streaming (declared schema, file source).  Each micro-batch is handled in
 * ``term_log``    -- per-term changes to the statistics: the new version's
   terms added, the replaced version's terms withdrawn;
 * ``quarantine_log`` -- versions without a tab;
-* ``landing_log`` -- per (hour, delivery) row counts for the landing monitor.
+* ``landing_log`` -- per (hour, delivery) row counts for the landing monitor;
+* ``corpus_snapshot`` -- the latest version per line as of a batch, written by
+  compaction so that lookups and reads skip the older log batches.
 
 A batch always overwrites its own ``batch_id`` partition, so a batch replayed
 after a failure or restart rewrites the same rows: together with the source
@@ -54,6 +56,10 @@ class CorpusStreamPaths:
     def quarantine_log(self) -> str:
         return f"{self.root}/quarantine_log"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/corpus_snapshot"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -101,6 +107,61 @@ def line_versions(batch: DataFrame, stop_words: DataFrame) -> DataFrame:
                       F.when(F.col("has_tab"), F.col("filtered")).alias("filtered"))
 
 
+def _list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()
+            and st.getPath().getName().startswith(prefix)]
+
+
+def snapshot_batches(spark: SparkSession, paths: CorpusStreamPaths) -> list[int]:
+    """Batches up to which a committed corpus snapshot exists, ascending."""
+    out = []
+    for name in _list_dirs(spark, paths.snapshots, "as_of="):
+        if _exists(spark, f"{paths.snapshots}/{name}/_SUCCESS"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_versions(spark: SparkSession, paths: CorpusStreamPaths, before_batch: int | None = None) -> DataFrame:
+    """All line versions needed to know the current corpus before ``before_batch``.
+
+    That is the newest snapshot taken before it, plus the log batches written
+    after the snapshot; older log batches are already folded into the snapshot.
+    """
+    snaps = [b for b in snapshot_batches(spark, paths) if before_batch is None or b < before_batch]
+    log = read_log(spark, paths.corpus_log, VERSION_SCHEMA, before_batch=before_batch,
+                   partitions="batch_id long, bucket int").drop("batch_id")
+    if not snaps:
+        return log
+    as_of = snaps[-1]
+    snap = spark.read.schema(VERSION_SCHEMA + ", bucket int").parquet(f"{paths.snapshots}/as_of={as_of}")
+    recent = read_log(spark, paths.corpus_log, VERSION_SCHEMA, before_batch=before_batch,
+                      partitions="batch_id long, bucket int").where(F.col("batch_id") > as_of).drop("batch_id")
+    return snap.unionByName(recent)
+
+
+def compact_corpus_log(spark: SparkSession, paths: CorpusStreamPaths) -> int | None:
+    """Fold every committed log batch into a new snapshot of the latest version per line.
+
+    The snapshot is bucketed like the log, written with Spark's commit
+    protocol under ``as_of=<last batch>``, and used by later lookups and
+    reads instead of the older log batches.  Returns the batch it is as of.
+    """
+    batches = [int(n.split("=", 1)[1]) for n in _list_dirs(spark, paths.corpus_log, "batch_id=")]
+    if not batches:
+        return None
+    last = max(batches)
+    if last in snapshot_batches(spark, paths):
+        return last
+    current = current_versions(read_versions(spark, paths, before_batch=last + 1)).withColumn("bucket", file_bucket())
+    current.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.snapshots}/as_of={last}")
+    return last
+
+
 def current_versions(log: DataFrame) -> DataFrame:
     """The latest version of every line in a corpus log."""
     latest = F.max(F.struct("landed_at", "has_tab", "label", "filtered")).alias("v")
@@ -139,9 +200,8 @@ def corpus_batch_writer(stop_words: DataFrame, paths: CorpusStreamPaths, with_te
                 # The batch's buckets are bounded by LOG_BUCKETS; filtering on them prunes the log's folders.
                 touched = [r.bucket for r in versions.select("bucket").distinct().collect()]
                 keys = versions.select("file_name", "line_no")
-                log = read_log(spark, paths.corpus_log, VERSION_SCHEMA, before_batch=batch_id,
-                               partitions="batch_id long, bucket int")
-                prev = current_versions(log.where(F.col("bucket").isin(touched))
+                known = read_versions(spark, paths, before_batch=batch_id)
+                prev = current_versions(known.where(F.col("bucket").isin(touched))
                                         .join(keys, ["file_name", "line_no"], "left_semi"))
                 p = prev.select(*[F.col(c).alias(f"p_{c}") for c in VERSION_COLUMNS])
                 j = versions.join(p, (F.col("file_name") == F.col("p_file_name")) &
@@ -161,18 +221,28 @@ def corpus_batch_writer(stop_words: DataFrame, paths: CorpusStreamPaths, with_te
 
 
 def run_corpus_stream(spark: SparkSession, source_dir: str, stop_words: DataFrame, paths: CorpusStreamPaths,
-                      files_per_batch: int = 1, with_terms: bool = True) -> None:
-    """Consume every landed-line file available now, then stop (resumes from the checkpoint)."""
+                      files_per_batch: int = 1, with_terms: bool = True, compact_after: int | None = None) -> None:
+    """Consume every landed-line file available now, then stop (resumes from the checkpoint).
+
+    With ``compact_after``, the log is folded into a new snapshot once that
+    many batches have been written since the last one.
+    """
     stream = (spark.readStream.schema(LANDED_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     q = (stream.writeStream.foreachBatch(corpus_batch_writer(stop_words, paths, with_terms))
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    if compact_after:
+        batches = [int(n.split("=", 1)[1]) for n in _list_dirs(spark, paths.corpus_log, "batch_id=")]
+        snaps = snapshot_batches(spark, paths)
+        newer = [b for b in batches if not snaps or b > snaps[-1]]
+        if len(newer) >= compact_after:
+            compact_corpus_log(spark, paths)
 
 
 def streamed_corpus(spark: SparkSession, paths: CorpusStreamPaths) -> DataFrame:
     """The maintained corpus: one row per line whose latest version has a tab."""
-    cur = current_versions(read_log(spark, paths.corpus_log, VERSION_SCHEMA, partitions="batch_id long, bucket int"))
+    cur = current_versions(read_versions(spark, paths))
     return cur.where(F.col("has_tab")).select("file_name", "line_no", "label", "filtered")
 
 

@@ -33,3 +33,15 @@ def test_corpus_stream_survives_restart_and_replay(spark, data_root, stop_words,
     handler(lines.where(F.to_date("landed_at") > days[half]), last)
     assert _rows(sl.streamed_corpus(spark, paths)) == want
     assert _rows(sl.streamed_term_statistics(spark, paths)) == stats
+
+
+def test_compaction_keeps_the_corpus(spark, data_root, stop_words, tmp_path):
+    lines = read_landed_lines(spark, os.path.join(data_root, "sf0.001", "sms_lines.parquet"))
+    src, root = str(tmp_path / "src"), str(tmp_path / "state")
+    days = sorted(r[0] for r in lines.select(F.to_date("landed_at").alias("d")).distinct().collect())
+    paths = sl.CorpusStreamPaths(root)
+    for i, day in enumerate(days):
+        lines.where(F.to_date("landed_at") == day).coalesce(1).write.parquet(f"{src}/d{i:03d}")
+        sl.run_corpus_stream(spark, f"{src}/*", stop_words, paths, compact_after=1)
+    assert sl.snapshot_batches(spark, paths)
+    assert _rows(sl.streamed_corpus(spark, paths)) == _rows(cp.prepare_corpus(lines, stop_words))
