@@ -83,3 +83,35 @@ def test_grid_kernel_matches_spark_ml(spark, data_root, stop_words):
         model = NaiveBayes(smoothing=lam).fit(data.where(~F.col("is_test")))
         pred = model.transform(data.where("is_test"))
         assert got[(m, d, lam)] == pred.where(F.col("prediction") == F.col("label")).count()
+
+
+def test_tfidf_kernel_matches_spark_ml(spark, data_root, stop_words):
+    from pyspark.ml.feature import ElementwiseProduct, HashingTF
+    from pyspark.ml.linalg import Vectors
+
+    from spamsift.plans import search
+    from spamsift.plans.model_data import prepare_model_data
+    from spamsift.sources.landed import read_landed_lines
+    lines = read_landed_lines(spark, os.path.join(data_root, "sf0.001", "sms_lines.parquet"))
+    md = prepare_model_data(lines, stop_words)
+    rows = search.naive_bayes_trials(md, "tfidf", [850], [3], [1.0])
+    stats = ft.bucket_statistics(md.rows, [850])
+    idf = ft.idf_vector(stats[850]["df"], stats["n_rows"], 3)
+    data = HashingTF(numFeatures=850, inputCol="filtered", outputCol="tf").transform(md.rows)
+    data = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="features").transform(data)
+    model = NaiveBayes(smoothing=1.0).fit(data.where(~F.col("is_test")))
+    pred = model.transform(data.where("is_test"))
+    assert rows[0][12] == pred.where(F.col("prediction") == F.col("label")).count()
+
+
+def test_searches_release_their_caches(spark, data_root, stop_words):
+    from spamsift.functions import ranges
+    from spamsift.plans import search
+    from spamsift.plans.model_data import prepare_model_data
+    from spamsift.sources.landed import read_landed_lines
+    lines = read_landed_lines(spark, os.path.join(data_root, "sf0.001", "sms_lines.parquet"))
+    md = prepare_model_data(lines, stop_words)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    search.logistic_trials(md, "counts", [700], [5], [10], [0.0, 0.1], [0.0], [0.5])
+    search.naive_bayes_trials(md, "counts", [700], [5], ranges.DEFAULT_SMOOTHINGS)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
