@@ -216,9 +216,9 @@ def write_deliveries_as_text(lines: DataFrame, path: str) -> None:
     lines with a final LF.  A delivery is one sender file, so its text is
     bounded by the file size.
     """
-    body = (lines.select("file_name", "landed_at", "line_no", "value").distinct()
-            .groupBy("file_name", "landed_at")
-            .agg(F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("ls"))
+    # Rows loaded twice are identical, so a set of (line_no, value) per delivery drops them in the same shuffle.
+    body = (lines.groupBy("file_name", "landed_at")
+            .agg(F.array_sort(F.collect_set(F.struct("line_no", "value"))).alias("ls"))
             .select("file_name", F.unix_micros("landed_at").alias("landed_us"),
                     F.concat_ws("\n", F.col("ls.value")).alias("value")))
     # Deliveries are named by epoch microseconds, so folder names do not depend on a time zone.
