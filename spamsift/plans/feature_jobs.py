@@ -16,7 +16,7 @@ from spamsift.operators.split import assign_holdout
 from spamsift.plans.model_data import ModelData, load_model_data
 from spamsift.plans.tables import Landing
 
-#: Published settings of the original program: counts (800, 8) and hashed TF-IDF (850, 10).
+#: Default single settings: counts (800, 8) and hashed TF-IDF (850, 10).
 COUNT_SIZE, COUNT_MIN_DF = 800, 8
 TFIDF_WIDTH, TFIDF_MIN_DOC_FREQ = 850, 10
 #: Width used to inspect hash buckets.

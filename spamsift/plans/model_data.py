@@ -1,7 +1,7 @@
 """The labelled corpus with its holdout, prepared once and shared by every model job.
 
 Featurizers are fitted on all labelled rows by default (test rows shape the
-vocabulary and IDF, as in the original program); ``basis='train'`` variants
+vocabulary and IDF, the classic holdout setup); ``basis='train'`` variants
 use training rows only.  The prepared rows and their term statistics are
 checkpointed to the shared folder so that the many jobs of a search read them
 back instead of recomputing the corpus.

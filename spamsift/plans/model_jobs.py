@@ -1,7 +1,8 @@
 """Model jobs with one setting: fit, predict, evaluate, export and score new messages.
 
-The published best setting of the original program is vocabulary counts
-(size 800, cut-off 8) with multinomial Naive Bayes, smoothing 4.2.
+The default setting is vocabulary counts (size 800, cut-off 8) with
+multinomial Naive Bayes, smoothing 4.2; the default logistic setting is
+counts (950, 5) with regParam 0.1.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def count_group(md: ModelData, size: int, min_df: int, smoothing: float, fit_on:
 
 
 def naive_bayes_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Log priors and log likelihoods of the published setting, fitted on training rows."""
+    """Log priors and log likelihoods of the default setting, fitted on training rows."""
     md = model_data(spark, folder)
     vocab = ft.ranked_terms(md.stats, BEST_SIZE, BEST_MIN_DF)
     return nb.multinomial_table(vocab, md.n_train_ham, md.n_train_spam, BEST_SMOOTHING)
@@ -55,7 +56,7 @@ def _predictions(md: ModelData) -> DataFrame:
 
 
 def naive_bayes_predict(spark: SparkSession, folder: str) -> DataFrame:
-    """Prediction and spam probability of every test row under the published setting."""
+    """Prediction and spam probability of every test row under the default setting."""
     return _predictions(model_data(spark, folder))
 
 
@@ -68,7 +69,7 @@ def accuracy_of(predictions: DataFrame) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Holdout accuracy of the published setting."""
+    """Holdout accuracy of the default setting."""
     return accuracy_of(_predictions(model_data(spark, folder)))
 
 
@@ -90,7 +91,7 @@ SEEDS = list(range(11, 21))
 
 
 def holdout_seed_stability(spark: SparkSession, folder: str, seeds: list[int] = SEEDS) -> DataFrame:
-    """Accuracy of the published setting under the holdouts of several split seeds.
+    """Accuracy of the default setting under the holdouts of several split seeds.
 
     The vocabulary is fitted on all labelled rows, so it is shared by all
     seeds; class sums per seed come from one aggregate with a column pair per
@@ -191,11 +192,11 @@ def write_model(weights: DataFrame, size: int, min_df: int, smoothing: float) ->
 
 # ------------------------------------------------------------------ logistic regression
 
-#: The published logistic setting of the original program: counts (950, 5),
+#: The default logistic setting: counts (950, 5),
 #: 100 iterations, regParam 0.1, elasticNetParam 0.0, threshold 0.5.
 LOGISTIC_SIZE, LOGISTIC_MIN_DF = 950, 5
 LOGISTIC_MAX_ITER, LOGISTIC_REG, LOGISTIC_ENP, LOGISTIC_THRESHOLD = 100, 0.1, 0.0, 0.5
-#: Convergence tolerance of the published fit (Spark's default); at this
+#: Convergence tolerance of the default fit (Spark's default); at this
 #: tolerance the coefficients agree with the exact minimizer to about 1e-6.
 LOGISTIC_FIT_TOL = 1e-6
 
@@ -209,7 +210,7 @@ def _logistic_model(md: ModelData):
 
 
 def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Coefficients (original feature scale) and intercept of the published logistic setting."""
+    """Coefficients (original feature scale) and intercept of the default logistic setting."""
     model, _ = _logistic_model(model_data(spark, folder))
     return lg.coefficients_table(model, spark)
 

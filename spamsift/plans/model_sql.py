@@ -72,7 +72,7 @@ SELECT CAST(d AS INTEGER) AS min_doc_freq,
 FROM stats, range(5, 16) AS r(d) WHERE df >= d QUALIFY idx < 1000
 """
 
-PUBLISHED_MODEL_CTE = """,
+DEFAULT_MODEL_CTE = """,
 vocab AS (
     SELECT term, tf_ham, tf_spam, tf_train_ham, tf_train_spam,
            CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INTEGER) AS idx
@@ -103,13 +103,13 @@ predictions AS (
 )"""
 
 #: count_features: vocabulary counts (800, 8) of every labelled row.
-COUNT_FEATURES_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
+COUNT_FEATURES_SQL = labelled_sql() + DEFAULT_MODEL_CTE + """
 SELECT file_name, line_no, idx, CAST(count(*) AS DOUBLE) AS value
 FROM tok JOIN vocab USING (term) GROUP BY ALL
 """
 
 #: naive_bayes_fit: priors and likelihoods of counts (800, 8), smoothing 4.2, on training rows.
-NAIVE_BAYES_WEIGHTS_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
+NAIVE_BAYES_WEIGHTS_SQL = labelled_sql() + DEFAULT_MODEL_CTE + """
 SELECT 0 AS label, CAST(NULL AS INTEGER) AS idx, ln((n0 + 4.2) / (n0 + n1 + 8.4)) AS log_prob FROM class_counts
 UNION ALL
 SELECT 1, NULL, ln((n1 + 4.2) / (n0 + n1 + 8.4)) FROM class_counts
@@ -118,12 +118,12 @@ UNION ALL SELECT 1, idx, th1 FROM theta
 """
 
 #: naive_bayes_predict: prediction and spam probability of every test row.
-NAIVE_BAYES_PREDICTIONS_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
+NAIVE_BAYES_PREDICTIONS_SQL = labelled_sql() + DEFAULT_MODEL_CTE + """
 SELECT file_name, line_no, label, prediction, p_spam FROM predictions
 """
 
-#: accuracy: holdout accuracy (percent) of the published setting.
-HOLDOUT_ACCURACY_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
+#: accuracy: holdout accuracy (percent) of the default setting.
+HOLDOUT_ACCURACY_SQL = labelled_sql() + DEFAULT_MODEL_CTE + """
 SELECT count(*) AS n_test, count(*) FILTER (WHERE prediction = label) AS n_correct,
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE prediction = label))::DOUBLE / count(*) * 100 END
        AS accuracy
@@ -131,7 +131,7 @@ FROM predictions
 """
 
 #: holdout_confusion_counts: the four confusion cells.
-CONFUSION_COUNTS_SQL = labelled_sql() + PUBLISHED_MODEL_CTE + """
+CONFUSION_COUNTS_SQL = labelled_sql() + DEFAULT_MODEL_CTE + """
 SELECT a.label, b.prediction, count(p.label) AS n
 FROM (VALUES (0), (1)) a(label) CROSS JOIN (VALUES (0), (1)) b(prediction)
 LEFT JOIN predictions p ON p.label = a.label AND p.prediction = b.prediction
@@ -229,17 +229,17 @@ TOP10_COUNT_TRIALS_SQL = ("SELECT CAST(row_number() OVER (ORDER BY accuracy DESC
 
 
 def _seed_accuracy_sql(seed: int) -> str:
-    return ("SELECT * FROM (" + labelled_sql(seed) + PUBLISHED_MODEL_CTE + f"""
+    return ("SELECT * FROM (" + labelled_sql(seed) + DEFAULT_MODEL_CTE + f"""
 SELECT {seed} AS seed, count(*) AS n_test, count(*) FILTER (WHERE prediction = label) AS n_correct,
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE prediction = label))::DOUBLE / count(*) * 100 END
        AS accuracy
 FROM predictions)""")
 
 
-#: holdout_seed_stability: accuracy of the published setting under seeds 11..20.
+#: holdout_seed_stability: accuracy of the default setting under seeds 11..20.
 SEED_ACCURACY_SQL = "\nUNION ALL\n".join(_seed_accuracy_sql(s) for s in range(11, 21))
 
-INBOUND_SCORES_CTE = PUBLISHED_MODEL_CTE + r""",
+INBOUND_SCORES_CTE = DEFAULT_MODEL_CTE + r""",
 msgs AS (
     SELECT DISTINCT msg_id, sender, received_at, ingested_at, channel, body FROM inbound_messages
 ),

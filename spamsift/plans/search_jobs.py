@@ -132,7 +132,7 @@ def _render_double(col) -> F.Column:
 
 
 def _log_line(prefix: str, sep: str) -> F.Column:
-    """One search-log line in the original program's format for the row's classifier."""
+    """One search-log line, in the format of the row's classifier."""
     ft = F.concat(F.when(F.col("featurizer") == "counts", F.lit("CountVectorizerFeatureTransfomer("))
                   .otherwise(F.lit("HashingTFFeatureTransfomer(")),
                   F.col("num_features").cast("string"), F.lit(","), F.col("min_doc_freq").cast("string"), F.lit(")"))
