@@ -169,7 +169,7 @@ class ScoreGroup:
             return rows, bands, vals
         # tfidf: every occurrence falls in a bucket; zero-idf buckets add nothing.
         w = self.sizes[0]
-        b = hashing.bucket_of_hash(flat_hashes_fn(), w)
+        b = flat_hashes_fn(w)
         x = self.idf[b]
         keep = x != 0
         rows, b, x = row_of[keep], b[keep], x[keep]
@@ -199,12 +199,15 @@ def _flatten(tokens: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lazy_hashes(flat: np.ndarray):
-    cache = {}
+    """Buckets of a batch's terms per width, hashing each term once and each width once."""
+    cache: dict = {}
 
-    def get():
+    def get(width: int) -> np.ndarray:
         if "h" not in cache:
             cache["h"] = hashing.murmur3_32(list(flat))
-        return cache["h"]
+        if width not in cache:
+            cache[width] = hashing.bucket_of_hash(cache["h"], width)
+        return cache[width]
     return get
 
 
