@@ -119,8 +119,10 @@ def count_features_long(rows: DataFrame, vocab: DataFrame, key: Sequence[str] =
                         tokens: str = "filtered") -> DataFrame:
     """Long-form count features: one row per (row key, vocabulary idx) with value > 0.
 
-    The vocabulary (bounded by its size) is broadcast; grouping by the row key
-    reuses the corpus's partitioning by that key when it is still present.
+    The vocabulary (bounded by its size) is broadcast.  Grouping by the row
+    key reuses the corpus's partitioning by that key when the rows come straight
+    from the corpus plan; rows read back from a checkpoint are regrouped with
+    one shuffle of partial counts.
     """
     key = list(key)
     v = F.broadcast(vocab.select("term", "idx"))

@@ -54,8 +54,10 @@ def prepare_model_data(lines: DataFrame, stop_words: DataFrame, seed: int = DEFA
                        checkpoint: bool = True) -> ModelData:
     """Labelled rows with their holdout, checkpointed, and their class counts.
 
-    The checkpoint keeps the rows' partitioning by line key, so per-line
-    aggregations downstream need no further shuffle.
+    The checkpoint cuts the lineage so the many jobs of a search read the
+    corpus instead of recomputing it.  A checkpointed frame no longer carries
+    the line-key partitioning, so regrouping its rows by line shuffles their
+    (map-side reduced) partial results.
     """
     corpus = cp.labelled(cp.prepare_corpus(lines, stop_words))
     rows = assign_holdout(corpus, seed=seed)

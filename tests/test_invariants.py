@@ -35,3 +35,27 @@ def test_corpus_plan_has_no_python(spark, data_root, stop_words):
     assert "Python" not in plan and "ArrowEval" not in plan
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("sender" not in line for line in scans)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grid_scoring_shuffles_only_setting_counts(spark, data_root, stop_words):
+    from spamsift.operators import naive_bayes as nb
+    md = prepare_model_data(_lines(spark, data_root), stop_words)
+    groups = search._vocab_groups(md, [700, 800], [5], [1.0, 2.0], "multinomial", "all")
+    plan = _plan(nb.grid_counts(md.test, groups))
+    assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") < plan.index("MapInPandas")
+    assert "hashpartitioning(group_no" in plan
+
+
+def test_count_features_reuse_line_partitioning_of_the_corpus_plan(spark, data_root, stop_words):
+    from spamsift.operators import features as ft
+    rows = cp.labelled(cp.prepare_corpus(_lines(spark, data_root), stop_words))
+    vocab = F.broadcast(spark.createDataFrame([("win", 0), ("", 1)], "term string, idx int"))
+    plan = _plan(ft.count_features_long(rows, vocab))
+    main = plan.split("BroadcastExchange")[0]
+    assert main.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(file_name" in main and "idx" not in main.split("Exchange hashpartitioning")[1][:60]
