@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spamsift.llm.components import connected_components
@@ -73,34 +74,35 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
             if len(full):
                 sums[0][full] = np.add.reduceat(mix(shingles), at[:-1])
                 sums[1][full] = np.add.reduceat(mix(shingles ^ np.uint64(0x5DEECE66D)), at[:-1])
-            signatures = np.zeros(len(rows), object)
-            signatures[:] = b""
-            signatures[full] = [x.tobytes() for x in minima.astype(np.uint8).T]
+            packed = np.zeros((len(full), -(-BANDS * ROWS // 7), 8), np.uint8)
+            packed[:, :, :7] = np.pad(minima.astype(np.uint8).T, ((0, 0), (0, packed.shape[1] * 7 - BANDS * ROWS))).reshape(len(full), -1, 7)
             yield pa.RecordBatch.from_arrays([
                 rows.column("doc_id"), pa.array(counts, pa.int64()),
                 *(pa.array(x.view(np.int64)) for x in sums),
                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(counts > 0) * BANDS]), pa.int32()),
                                          pa.array(keys.T.reshape(-1).view(np.int64))),
-                pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
+                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(counts > 0) * packed.shape[1]]), pa.int32()),
+                                         pa.array(packed.reshape(-1).view(np.int64)))], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        of, f"doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, signature binary")
+        of, f"doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>")
 
 
-def _alike(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough.
+def _may_be_alike(x: Column, y: Column, percent: int) -> Column:
+    """Whether two signatures agree in as many minima as texts at the threshold do, less four standard errors.
 
-    A signature first refuses pairs that lie more than four standard errors below the
-    threshold; what passes is confirmed on the two texts.
+    A signature holds the low byte of every minimum, seven to a number.
     """
     n, share = BANDS * ROWS, percent / 100
-    least = int(n * (share - 4 * (share * (1 - share) / n) ** 0.5))
+    low = F.lit(0x007F7F7F7F7F7F7F)
+    differs = lambda d: F.bit_count((d.bitwiseAND(low) + low).bitwiseOR(d).bitwiseAND(F.lit(0x0080808080808080)))
+    differing = reduce(lambda a, b: a + b, (differs(x[i].bitwiseXOR(y[i])) for i in range(-(-n // 7))))
+    return differing <= int(n * (1 - share + 4 * (share * (1 - share) / n) ** 0.5))
+
 
-    def estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            a, b = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, n) for c in ("s_a", "s_b"))
-            yield rows.select(["a", "b"]).filter(pa.array((a == b).sum(1) >= least))
+def _alike(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full shingle sets are similar enough: first by signature, then on both texts."""
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (x for batch in batches for x in text_slices(batch, "t_b")):
@@ -112,21 +114,56 @@ def _alike(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: int
 
     side = lambda of, column, end: of.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column[0]}_{end}"))
     kept = pairs.schema["a"].dataType.simpleString()
-    kept = f"a {kept}, b {kept}"
     likely = (pairs.join(side(signatures, "signature", "a"), "a").join(side(signatures, "signature", "b"), "b")
-              .mapInArrow(estimated, kept))
+              .where(_may_be_alike(F.col("s_a"), F.col("s_b"), percent)).select("a", "b"))
     return (likely.join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b")
-            .mapInArrow(confirmed, kept))
+            .mapInArrow(confirmed, f"a {kept}, b {kept}"))
+
+
+def _links(members: DataFrame, signatures: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join all similar documents which share a bucket into components.
+
+    ``members`` has each bucket's documents.  Every round compares the members of a bucket with one of them, the hub, which is the
+    document with most links so far; a text that others were copied from soon is that.  Buckets whose members have
+    all met in one component are done.  When hubs add nothing, the pairs left apart are compared with each other.
+    """
+    like = percent / 100
+    ends = lambda links: links.select("a").union(links.select(F.col("b").alias("a"))).groupBy("a").agg(F.count("*").alias("links"))
+    groups = links = tested = None
+    while True:
+        placed = members.withColumns({"component": F.col("doc_id"), "links": F.lit(0).cast("long")})
+        if links is not None:
+            placed = (members.join(groups, F.col("doc_id") == F.col("node"), "left").join(ends(links), F.col("doc_id") == F.col("a"), "left")
+                      .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"),
+                              F.coalesce("links", F.lit(0)).alias("links")))
+        hubs = (placed.groupBy("bucket").agg(F.max(F.struct("links", F.xxhash64("doc_id"), "doc_id", "n_shingles", "component")).alias("hub"),
+                                             F.min("component").alias("x"), F.max("component").alias("y"))
+                .where("x <> y").select("bucket", "hub"))
+        unsettled = cut_lineage(placed.join(hubs, "bucket").drop("links"))
+        near = lambda x, y: (x >= y * like) & (y >= x * like)
+        pairs = (unsettled.where((F.col("component") != F.col("hub.component")) & near(F.col("n_shingles"), F.col("hub.n_shingles")))
+                 .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct())
+        pairs = cut_lineage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+        more = cut_lineage(_alike(pairs, signatures, texts, width, percent))
+        tested = pairs if tested is None else tested.union(pairs)
+        found = not more.isEmpty()
+        links = more if links is None else links.union(more)
+        groups = connected_components(links) if found or groups is None else groups
+        if not found:
+            break
+    x, y = unsettled.drop("hub").alias("x"), unsettled.drop("hub").alias("y")
+    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+                    & (F.col("x.doc_id") < F.col("y.doc_id")) & near(F.col("x.n_shingles"), F.col("y.n_shingles")))
+             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
+    return links.union(_alike(apart, signatures, texts, width, percent))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles overlap by ``percent`` of their union.
 
     Words are runs of characters other than white space, with A-Z lower-cased.  Documents with
-    equal sets fold into the smallest ``doc_id`` first.  Then every band's bucket links its members
-    to two of them; once these links are joined into components, only pairs that share a bucket
-    but no component are left, and all of these are compared too.  So no group is expanded
-    into all its pairs, and no candidate pair goes untested.
+    equal sets fold into the smallest ``doc_id`` first.  The others meet in buckets of equal bands.  No group is expanded
+    into all its pairs, and every pair that shares a bucket is either compared or already in one component.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns a row per input row:
     ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` reachable) and ``kept``.
@@ -142,34 +179,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                             .otherwise(F.col("doc_id")).alias("first_id")), "folded")
     single = folded.where("doc_id = first_id and n_shingles > 0").select("doc_id").distinct()
     banded = prints.join(single, "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    leaders = (banded.groupBy("bucket")
-               .agg(F.count("*").alias("n"), F.min("doc_id").alias("lead"),
-                    F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("other"))
-               .where("n > 1").drop("n"))
-    members = stored(banded.join(leaders, "bucket"), "buckets")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = stored(banded.join(shared, "bucket", "left_semi"), "buckets")
     crowd = members.select("doc_id").distinct()
     texts = stored(docs.join(crowd, "doc_id", "left_semi"), "bucket_texts")
     signatures = prints.select("doc_id", "signature").join(crowd, "doc_id", "left_semi")
-
-    def pairs(a: str, b: str) -> DataFrame:
-        return members.where(f"{a} <> {b}").select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-
-    starred = cut_lineage(pairs("lead", "doc_id").union(pairs("other", "doc_id")).distinct())
-    links = cut_lineage(_alike(starred, signatures, texts, width, percent))
-    groups = connected_components(links)
-    placed = (members.select("bucket", "doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")
-              .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_members = cut_lineage(placed.join(split.select("bucket"), "bucket", "left_semi"))
-    x, y = open_members.alias("x"), open_members.alias("y")
-    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                    & (F.col("x.doc_id") < F.col("y.doc_id"))
-                    & (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent)
-                    & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent))
-             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-             .join(starred, ["a", "b"], "left_anti"))
-    more = _alike(apart, signatures, texts, width, percent)
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    groups = connected_components(_links(members, signatures, texts, width, percent))
     return (folded.join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
