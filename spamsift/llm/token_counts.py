@@ -115,19 +115,23 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
         def split(stretch: str) -> tuple[int, list[str]]:
             pieces = cutter.of(stretch)
-            result = sum(tokens_of.get(p, 0) for p in pieces), [p for p in pieces if p not in tokens_of]
-            if not result[1]:
-                seen[stretch] = result
-            return result
+            return sum(tokens_of.get(p, 0) for p in pieces), [p for p in pieces if p not in tokens_of]
 
         for batch in batches:
             sums, rare = [], []
             for text in batch.column("text").to_pylist():
                 total, first, rest = cutter.stretches(text or "")
                 left: Counter[str] = Counter()
-                for stretch, n in [*((x, 1) for x in first), *((" " + x, n) for x, n in Counter(rest).items())]:
-                    tokens, unknown = seen.get(stretch) or split(stretch)
-                    total += n * tokens
+                found = [(*split(stretch), 1) for stretch in first]
+                for stretch, n in Counter(rest).items():
+                    known_of = seen.get(stretch)
+                    if known_of is None:
+                        known_of = seen[stretch] = split(" " + stretch)
+                    total += n * known_of[0]
+                    if known_of[1]:
+                        found.append((0, known_of[1], n))
+                for tokens, unknown, n in found:
+                    total += tokens
                     for piece in unknown:
                         left[piece] += n
                 sums.append(total)

@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 _KEPT = 1_000_000
 #: White space for Python but not for the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+#: How the tokenizer splits a lower-case ASCII word.
+_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class WordIds(dict):
@@ -23,10 +25,15 @@ class WordIds(dict):
         self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            word_lower = word.lower()
+            split = [word_lower] if word.isalpha() else _ASCII_PIECES.findall(word_lower)
+        else:
+            split = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word))]
         found = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word)):
+        for piece in split:
             if piece not in self.pieces:
-                self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+                self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(piece)])
             found.append(self.pieces[piece])
         self[word] = b"".join(found)
         return self[word]
@@ -38,7 +45,7 @@ class WordIds(dict):
         if len(self) > _KEPT:
             self.clear()
             self.pieces.clear()
-        return b"".join(map(self.__getitem__, (text.lower() if text.isascii() else text).split()))
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(1)
