@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 #: Bytes of text handled at once; bounds the memory of every step below.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: ``[\x20\x09-\x0D]``, the characters between words; all others belong to a word.
 WHITE_SPACE = np.zeros(256, bool)
@@ -117,18 +117,22 @@ class Words:
 
 def words(text: Text, between: np.ndarray = WHITE_SPACE, lower: bool = False) -> Words:
     """Split every text at the bytes marked in ``between`` and hash each word."""
-    inside = np.zeros(len(text.data) + 1, bool)
-    inside[:-1] = ~between[text.data]
-    edges = text.offsets[:-1][text.offsets[:-1] < text.offsets[1:]]
-    before = np.zeros(len(inside), bool)
-    before[1:] = inside[:-1]
-    before[edges] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.zeros(len(inside), bool)
-    after[:-1] = inside[1:]
-    after[edges[edges > 0] - 1] = False
-    ends = np.flatnonzero(inside & ~after) + 1
-    return Words(starts, ends, np.searchsorted(starts, text.offsets), stretch_hashes(text.letters(lower), starts, ends))
+    starts, ends, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for row, part in text.parts():
+        inside = ~between[part.data]
+        edges = part.offsets[:-1][part.offsets[:-1] < part.offsets[1:]]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        begins[edges] = inside[edges]
+        closes = inside.copy()
+        closes[:-1] &= ~inside[1:]
+        closes[edges[1:] - 1] = inside[edges[1:] - 1]
+        begin, end = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+        hashes.append(stretch_hashes(part.letters(lower), begin, end))
+        starts.append(begin + text.offsets[row])
+        ends.append(end + text.offsets[row])
+    found = np.concatenate(starts)
+    return Words(found, np.concatenate(ends), np.searchsorted(found, text.offsets), np.concatenate(hashes))
 
 
 def text_slices(batch: pa.Table | pa.RecordBatch, column: str = "text") -> Iterator[pa.Table | pa.RecordBatch]:
