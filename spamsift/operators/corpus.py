@@ -14,43 +14,18 @@ from pyspark.sql import functions as F
 from spamsift.functions import text as tx
 from spamsift.sources.landed import latest_delivery
 
-#: The stop-word list is a configuration table shipped inside the plan.  It is
-#: fixed-size, but it is still counted before collection; a larger list goes
-#: through a join instead.
-MAX_INLINE_STOP_WORDS = 100_000
-
 CORPUS_KEY = ["file_name", "line_no"]
 
 
-def stop_word_list(stop_words: DataFrame) -> list[str] | None:
-    """The stop words as a Python list, or None when the table is too large to inline."""
-    head = stop_words.select("word").where(F.col("word").isNotNull()).limit(MAX_INLINE_STOP_WORDS + 1).collect()
-    if len(head) > MAX_INLINE_STOP_WORDS:
-        return None
-    return sorted({r.word for r in head})
-
-
 def remove_stop_words(df: DataFrame, stop_words: DataFrame, input_col: str = "raw",
-                      output_col: str = "filtered", key: list[str] | None = None) -> DataFrame:
+                      output_col: str = "filtered") -> DataFrame:
     """Drop tokens exactly equal to a stop word, keeping order, repeats and empty tokens.
 
-    A bounded list runs in ``StopWordsRemover`` (a JVM hash-set lookup per
-    token).  An oversized list falls back to an anti-join on exploded tokens,
-    reassembled per row by position.
+    The list is fixed configuration that does not grow with the lines; it runs in
+    ``StopWordsRemover``, a JVM hash-set lookup per token.
     """
-    words = stop_word_list(stop_words)
-    if words is not None:
-        remover = StopWordsRemover(inputCol=input_col, outputCol=output_col,
-                                   stopWords=words, caseSensitive=True)
-        return remover.transform(df)
-    key = key or CORPUS_KEY
-    exploded = df.select(*key, F.posexplode(input_col).alias("pos", "token"))
-    kept = exploded.join(stop_words.select(F.col("word").alias("token")).distinct(), "token", "left_anti")
-    regrouped = (kept.groupBy(*key)
-                 .agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("_kept"))
-                 .select(*key, F.col("_kept.token").alias(output_col)))
-    return (df.join(regrouped, key, "left")
-            .withColumn(output_col, F.coalesce(F.col(output_col), F.array().cast("array<string>"))))
+    words = sorted({r.word for r in stop_words.select("word").where(F.col("word").isNotNull()).collect()})
+    return StopWordsRemover(inputCol=input_col, outputCol=output_col, stopWords=words, caseSensitive=True).transform(df)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -33,11 +33,6 @@ from pyspark.sql import functions as F
 
 from spamsift.functions import hashing
 
-#: Largest number of vocabulary terms (summed over the requested cut-offs)
-#: shipped to tasks inside a model.  Vocabularies are bounded by their size
-#: parameter, never by the data.
-MAX_SHIPPED_TERMS = 2_000_000
-
 
 def _class_sum(value, cond):
     return F.sum(F.when(cond, value).otherwise(F.lit(0))).cast("bigint")
@@ -94,8 +89,6 @@ def vocabularies(stats: DataFrame, size: int, min_dfs: Sequence[int], basis: str
 
     A vocabulary of a smaller size with the same cut-off is the prefix ``idx < size``.
     """
-    if size * len(min_dfs) > MAX_SHIPPED_TERMS:
-        raise ValueError(f"{size} terms x {len(min_dfs)} cut-offs exceeds the shipped-model bound")
     parts = [ranked_terms(stats, size, d, basis).withColumn("min_doc_freq", F.lit(d).cast("int"))
              for d in min_dfs]
     out = parts[0]

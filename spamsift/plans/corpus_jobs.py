@@ -22,13 +22,11 @@ CORPUS_COLUMNS = ["file_name", "line_no", "label", "filtered"]
 def prepare_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean corpus and return it.
 
-    Deliveries that fail the manifest check are written first, then the
-    quarantine table, then the corpus table.  The last two come from the same
-    latest deliveries, which are persisted for the two writes (lost blocks are
-    recomputed from the scan).
+    The quarantine table is written first, then the corpus table.  Both come from
+    the same latest deliveries, which are persisted for the two writes (lost blocks
+    are recomputed from the scan).
     """
     land = Landing(spark, folder)
-    write_table(delivery_report(land.lines(), land.manifest()).where(F.col("status") != "ok"), "failed_deliveries")
     latest = latest_delivery(land.lines(), ("value",)).persist()
     try:
         quarantine = latest.where(~tx.has_tab("value")).select(

@@ -149,7 +149,7 @@ def holdout_duplicate_leakage(spark: SparkSession, folder: str) -> DataFrame:
 def inbound_tokens(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Message bodies cleaned like corpus messages (null body: no tokens) in column ``filtered``."""
     m = messages.withColumn("raw", tx.message_tokens("body"))
-    return cp.remove_stop_words(m, stop_words, "raw", "filtered", key=["msg_id"]).drop("raw")
+    return cp.remove_stop_words(m, stop_words, "raw", "filtered").drop("raw")
 
 
 def scored_inbound(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,16 +7,19 @@ default.  Integer fields accept an optional sign and digits only; decimal
 fields accept a decimal number with surrounding spaces.  Ranges of the other
 classifier are ignored.  A bad field or a zero step rejects the request.
 
-Validation and expansion are Spark SQL expressions: values are
-``start + i * step`` in exact decimal arithmetic for ``i`` in
-``0 .. floor((end - start) / step)``, so the end is included when a step lands
-on it and a step pointing away from the end gives no values.
+Ranges are expanded in exact decimal arithmetic of any precision, so the end is
+included when a step lands on it; a step pointing away from the end gives no
+values.  Integers outside 32 bits count as malformed.
 """
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal, localcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spamsift.functions import ranges
 from spamsift.plans import search
@@ -26,9 +29,8 @@ from spamsift.plans.tables import Landing, write_table
 FEATURIZERS = {0: "tfidf", 1: "counts"}
 CLASSIFIERS = {0: "naive_bayes", 1: "logistic_regression"}
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DEC_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
-DEC = "decimal(38,12)"
+_INTEGER = re.compile(r"[+-]?[0-9]+")
+_DECIMAL = re.compile(r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*", re.ASCII)
 
 #: (field, kind, default range) in expansion order after the featurizer axes.
 FEATURIZER_FIELDS = [("num_features", "int", ranges.DEFAULT_NUM_FEATURES),
@@ -43,28 +45,27 @@ ALL_FIELDS = FEATURIZER_FIELDS + NAIVE_BAYES_FIELDS + LOGISTIC_FIELDS
 
 def _choice(col: str) -> Column:
     """0 or 1 from an integer literal; null when the text is not one."""
-    c = F.col(col)
-    v = F.when(c.rlike(INT_PATTERN), F.expr(f"try_cast({col} as bigint)"))
+    v = F.when(F.col(col).rlike(r"^[+-]?[0-9]+\z"), F.expr(f"try_cast({col} as bigint)"))
     return F.when(v.isin(0, 1), v.cast("int"))
 
 
-def _part(field: str, part: str, kind: str, default: str) -> Column:
-    """One bound of a range as a decimal; null when malformed."""
-    raw = F.col(f"{field}.{part}")
-    given = F.col(field).isNotNull()
-    text = F.when(given, raw).otherwise(F.lit(default))
-    pattern = INT_PATTERN if kind == "int" else DEC_PATTERN
-    return F.when(text.rlike(pattern), F.trim(text).try_cast(DEC))
+@F.udf(T.ArrayType(T.StringType()))
+def _range_values(start: str | None, end: str | None, step: str | None, kind: str) -> list[str] | None:
+    """All values of one range in plain notation; null when a bound is malformed or the step is zero."""
+    bounds = (start, end, step)
+    if not all(b is not None and (_INTEGER if kind == "int" else _DECIMAL).fullmatch(b) for b in bounds):
+        return None
+    if kind == "int" and not all(-2**31 <= int(b) < 2**31 for b in bounds):
+        return None
+    with localcontext(prec=sum(map(len, bounds)) + 10):
+        numbers = [Decimal(b.strip()) for b in bounds]
+        return [format(v, "f") for v in ranges.decimal_range(*numbers)] if numbers[2] else None
 
 
-def _range_values(field: str, kind: str, default) -> tuple[Column, Column]:
-    """(values array, is_valid) of one range field."""
-    start, end, step = (_part(field, p, kind, d) for p, d in zip(("start", "end", "step"), default))
-    ok = start.isNotNull() & end.isNotNull() & step.isNotNull() & (step != 0)
-    n = F.floor((end - start) / step).cast("bigint") + 1
-    idx = F.when(ok & (n > 0), F.sequence(F.lit(0).cast("bigint"), n - 1)).otherwise(F.array().cast("array<bigint>"))
-    vals = F.transform(idx, lambda i: (start + i.cast(DEC) * step).cast(DEC))
-    return vals, ok
+def _field_values(field: str, kind: str, default: tuple[str, str, str]) -> Column:
+    given = F.col(field).isNotNull()
+    return _range_values(*(F.when(given, F.col(f"{field}.{part}")).otherwise(F.lit(value))
+                           for part, value in zip(("start", "end", "step"), default)), F.lit(kind))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -72,15 +73,14 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     cols = [F.col("request_id"), _choice("featurizer").alias("f_code"), _choice("classifier").alias("c_code")]
     checks = [(F.col("f_code").isNull(), "featurizer"), (F.col("c_code").isNull(), "classifier")]
     for field, kind, default in ALL_FIELDS:
-        vals, ok = _range_values(field, kind, default)
-        cols += [vals.alias(f"v_{field}"), ok.alias(f"ok_{field}")]
+        cols.append(_field_values(field, kind, default).alias(f"v_{field}"))
     v = requests.select(*cols)
     for field, _k, _d in FEATURIZER_FIELDS:
-        checks.append((~F.col(f"ok_{field}"), field))
+        checks.append((F.col(f"v_{field}").isNull(), field))
     for field, _k, _d in NAIVE_BAYES_FIELDS:
-        checks.append(((F.col("c_code") == 0) & ~F.col(f"ok_{field}"), field))
+        checks.append(((F.col("c_code") == 0) & F.col(f"v_{field}").isNull(), field))
     for field, _k, _d in LOGISTIC_FIELDS:
-        checks.append(((F.col("c_code") == 1) & ~F.col(f"ok_{field}"), field))
+        checks.append(((F.col("c_code") == 1) & F.col(f"v_{field}").isNull(), field))
     failing = F.lit(None).cast("string")
     for cond, name in reversed(checks):
         failing = F.when(cond, F.lit(name)).otherwise(failing)
@@ -136,7 +136,7 @@ def request_axes(requests: DataFrame) -> list[dict]:
     v = validate_requests(requests).where(F.col("failing_field").isNull())
     out = []
     for r in v.collect():
-        axes = {f: [float(x) if k == "dec" else int(x) for x in r[f"v_{f}"]] for f, k, _d in ALL_FIELDS}
+        axes = {f: [float(x) if k == "dec" else int(x) for x in r[f"v_{f}"] or []] for f, k, _d in ALL_FIELDS}
         out.append({"request_id": r["request_id"], "featurizer": FEATURIZERS[r["f_code"]],
                     "classifier": CLASSIFIERS[r["c_code"]], **axes})
     return out

@@ -14,7 +14,9 @@ Work sharing, instead of one fit per trial:
   all vocabulary sizes of a cut-off are scored together in one pass over the
   test rows (``naive_bayes.grid_counts``);
 * TF-IDF settings of one width differ only by an IDF mask, so bucket document
-  frequencies and class counts are computed once per width.
+  frequencies and class counts are computed once per width;
+* settings whose vocabulary or IDF vector is the same share one scoring or one
+  set of fits.
 """
 
 from __future__ import annotations
@@ -84,31 +86,33 @@ def _vocab_groups(md: ModelData, sizes: Sequence[int], min_dfs: Sequence[int], s
     vocab = ft.vocabularies(md.stats, max(sizes), uniq_d, basis)
     got = ft.collect_vocabularies(vocab, list(sums))
     lam = np.asarray(smoothings, dtype=np.float64)
-    groups = []
+    groups = {}
     for d in uniq_d:
         v = got.get(d, {"term": np.zeros(0, dtype=object), sums[0]: np.zeros(0), sums[1]: np.zeros(0)})
-        groups.append(nb.ScoreGroup(kind=kind, sizes=sorted(set(sizes)), smoothing=lam,
-                                    n0=md.n_train_ham, n1=md.n_train_spam, terms=v["term"],
-                                    class_sums=np.stack([v[sums[0]], v[sums[1]]]), tag={"d": d}))
-    return groups
+        group = nb.ScoreGroup(kind=kind, sizes=sorted(set(sizes)), smoothing=lam,
+                              n0=md.n_train_ham, n1=md.n_train_spam, terms=v["term"],
+                              class_sums=np.stack([v[sums[0]], v[sums[1]]]), tag={"cut_offs": []})
+        groups.setdefault(tuple(v["term"]), group).tag["cut_offs"].append(d)
+    return list(groups.values())
 
 
 def _tfidf_groups(md: ModelData, widths: Sequence[int], min_dfs: Sequence[int],
                   smoothings: Sequence[float], basis: str = "all") -> list[nb.ScoreGroup]:
-    """One group per (width, cut-off); ``basis='train'`` takes IDF over training rows only."""
+    """One group per width and distinct IDF vector; ``basis='train'`` takes IDF over training rows only."""
     uniq_w = sorted(set(widths))
     stats = ft.bucket_statistics(md.rows, uniq_w)
     df_key, n_key = ("df", "n_rows") if basis == "all" else ("df_train", "n_train_rows")
     lam = np.asarray(smoothings, dtype=np.float64)
-    groups = []
+    groups = {}
     for w in uniq_w:
         s = stats[w]
         c = np.stack([s["train_counts"][0], s["train_counts"][1]])
         for d in sorted(set(min_dfs)):
-            groups.append(nb.ScoreGroup(kind="tfidf", sizes=[w], smoothing=lam, n0=md.n_train_ham,
-                                        n1=md.n_train_spam, idf=ft.idf_vector(s[df_key], stats[n_key], d),
-                                        class_sums=c, tag={"w": w, "d": d}))
-    return groups
+            idf = ft.idf_vector(s[df_key], stats[n_key], d)
+            group = nb.ScoreGroup(kind="tfidf", sizes=[w], smoothing=lam, n0=md.n_train_ham,
+                                  n1=md.n_train_spam, idf=idf, class_sums=c, tag={"w": w, "cut_offs": []})
+            groups.setdefault((w, idf.tobytes()), group).tag["cut_offs"].append(d)
+    return list(groups.values())
 
 
 def _score_groups(md: ModelData, groups: list[nb.ScoreGroup]) -> dict:
@@ -131,12 +135,12 @@ def naive_bayes_trials(md: ModelData, featurizer: str, sizes: Sequence[int], min
         where = {}
         for g_no, g in enumerate(groups):
             for b, m in enumerate(g.sizes):
-                where[(m, g.tag["d"])] = (g_no, b)
+                where.update({(m, d): (g_no, b) for d in g.tag["cut_offs"]})
     elif featurizer == "tfidf":
         if model_type != "multinomial":
             raise ValueError("TF-IDF features are scored with multinomial Naive Bayes")
         groups = _tfidf_groups(md, sizes, min_dfs, smoothings, basis)
-        where = {(g.tag["w"], g.tag["d"]): (g_no, 0) for g_no, g in enumerate(groups)}
+        where = {(g.tag["w"], d): (g_no, 0) for g_no, g in enumerate(groups) for d in g.tag["cut_offs"]}
     else:
         raise ValueError(f"unknown featurizer {featurizer!r}")
     counts = _score_groups(md, groups)
@@ -188,19 +192,19 @@ def leaderboard(trials: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _featurizer_settings(md: ModelData, featurizer: str, sizes: Sequence[int], min_dfs: Sequence[int]):
-    """Yield ``(size, min_df, vectorize)`` where ``vectorize(rows)`` adds a ``features`` column."""
+    """Yield ``(size, min_df, key, vectorize)``: ``vectorize(rows)`` adds a ``features`` column, the same for equal keys."""
     if featurizer == "counts":
         vocab = ft.collect_vocabularies(ft.vocabularies(md.stats, max(sizes), sorted(set(min_dfs))), [])
         for m in sizes:
             for d in min_dfs:
                 terms = list(vocab.get(d, {"term": np.zeros(0, dtype=object)})["term"][:m])
-                yield m, d, (lambda rows, terms=terms: lg.count_vectors(rows, terms))
+                yield m, d, tuple(terms), (lambda rows, terms=terms: lg.count_vectors(rows, terms))
     elif featurizer == "tfidf":
         stats = ft.bucket_statistics(md.rows, sorted(set(sizes)))
         for w in sizes:
             for d in min_dfs:
                 idf = ft.idf_vector(stats[w]["df"], stats["n_rows"], d)
-                yield w, d, (lambda rows, w=w, idf=idf: lg.tfidf_vectors(rows, w, idf))
+                yield w, d, (w, idf.tobytes()), (lambda rows, w=w, idf=idf: lg.tfidf_vectors(rows, w, idf))
     else:
         raise ValueError(f"unknown featurizer {featurizer!r}")
 
@@ -228,7 +232,8 @@ def logistic_trials(md: ModelData, featurizer: str, sizes: Sequence[int], min_df
                     tol: float = 1e-6) -> list[tuple]:
     """Trial rows for ``featurizer`` x logistic regression, in loop order.
 
-    Only distinct fits run (see ``operators.logistic``).  Each fit is a chain
+    Only distinct fits run (see ``operators.logistic``), once per distinct
+    feature set.  Each fit is a chain
     of small distributed jobs whose time is mostly scheduling latency, so up to
     ``parallelism`` fits run concurrently from driver threads.  A bounded
     window of featurizer settings is open at a time; only their vectors are
@@ -259,13 +264,14 @@ def logistic_trials(md: ModelData, featurizer: str, sizes: Sequence[int], min_df
             train.unpersist()
             test.unpersist()
 
+    distinct = {key: vectorize for _, _, key, vectorize in settings}
+    results: dict = {}
     if md.n_test > 0:
         with ThreadPoolExecutor(max_workers=workers) as fit_pool, ThreadPoolExecutor(max_workers=window) as open_pool:
-            results = list(open_pool.map(lambda s: run_setting(fit_pool, s[2]), settings))
-    else:
-        results = [{} for _ in settings]
+            results = dict(zip(distinct, open_pool.map(lambda v: run_setting(fit_pool, v), distinct.values())))
     rows, tid = [], first_trial_id
-    for (m, d, _), res in zip(settings, results):
+    for m, d, key, _ in settings:
+        res = results.get(key, {})
         for mi in grids[0]:
             for r in grids[1]:
                 for a in grids[2]:

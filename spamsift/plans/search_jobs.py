@@ -53,10 +53,10 @@ def sweep_naive_bayes_bernoulli(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_naive_bayes_search(md: ModelData, featurizer: str, basis: str = "all") -> tuple[DataFrame, DataFrame]:
-    """Score the default grid, write the trials table, and return (trials, best trial)."""
+    """Score the default grid; write and return the trials and the best trial."""
     trials = write_table(search.default_naive_bayes_search(md, featurizer, basis),
                          f"trials_{featurizer}_naive_bayes_{basis}")
-    return trials, search.best_trial(trials)
+    return trials, write_table(search.best_trial(trials), f"best_trial_{featurizer}_naive_bayes_{basis}")
 
 
 def search_counts_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +184,8 @@ def resumable_count_search(md: ModelData, trials_path: str, stop_after_chunks: i
     Each chunk is written to its own folder with Spark's commit protocol, so a
     folder either holds a complete chunk (with ``_SUCCESS``) or is ignored and
     rewritten on restart.  The search can therefore be stopped at any point and
-    started again without losing or repeating a trial.
+    started again without losing or repeating a trial.  The best trial is written
+    to ``<trials_path>-best`` once the grid is complete.
     """
     spark = md.rows.sparkSession
     sizes, min_dfs, lams = ranges.DEFAULT_SIZES, ranges.DEFAULT_MIN_DFS, ranges.DEFAULT_SMOOTHINGS
@@ -206,7 +207,10 @@ def resumable_count_search(md: ModelData, trials_path: str, stop_after_chunks: i
             fixed.append((s_no * per_size + d_no * per_d + l_no + 1, *r[1:]))
         search.trials_frame(spark, fixed).write.mode("overwrite").parquet(chunk)
         done += 1
-    return spark.read.schema(search.TRIAL_SCHEMA).parquet(trials_path).select(*search.TRIAL_COLUMNS)
+    trials = spark.read.schema(search.TRIAL_SCHEMA).parquet(trials_path).select(*search.TRIAL_COLUMNS)
+    if not _committed(spark, f"{trials_path}-best"):
+        write_table(search.best_trial(trials), "best", f"{trials_path}-best", mode="overwrite")
+    return trials
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
@@ -243,8 +247,9 @@ def sweep_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_logistic_search(md: ModelData, featurizer: str) -> tuple[DataFrame, DataFrame]:
+    """Score the default grid; write and return the trials and the best trial."""
     trials = write_table(search.default_logistic_search(md, featurizer), f"trials_{featurizer}_logistic_regression")
-    return trials, search.best_trial(trials)
+    return trials, write_table(search.best_trial(trials), f"best_trial_{featurizer}_logistic_regression")
 
 
 def search_counts_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Session helpers: a local session for tools and tests, and shared output folders.
 
 Jobs that persist intermediate tables or cut lineage write under the folder the
-cluster names in ``spark.checkpoint.dir``.  The library never invents that
-folder; callers (or tests) set it when it is missing.
+cluster names in ``spark.checkpoint.dir``.  Where that is unset, a session whose
+tasks all run in one process gets a fresh local folder; any other session fails.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -49,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         folder = sc.getCheckpointDir()
     if not folder:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         # A local session has one machine, so a fresh local folder is shared by all its tasks.
         folder = tempfile.mkdtemp(prefix="spamsift-")

@@ -42,8 +42,7 @@ def deduplicated_inbound(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_columns(msgs: DataFrame, group: nb.ScoreGroup, stop_words: DataFrame) -> DataFrame:
     """Score message bodies like corpus messages; a null body scores on the priors."""
-    toks = cp.remove_stop_words(msgs.withColumn("_raw", tx.message_tokens("body")), stop_words, "_raw", "_filtered",
-                                key=["msg_id"])
+    toks = cp.remove_stop_words(msgs.withColumn("_raw", tx.message_tokens("body")), stop_words, "_raw", "_filtered")
     s = toks.withColumn("_s", nb.row_scorer(group)("_filtered"))
     return s.select(*msgs.columns, *nb.predict_columns(F.col("_s")))
 

@@ -4,6 +4,7 @@ import os
 
 from spamsift.plans import search, search_jobs
 from spamsift.plans.model_data import prepare_model_data
+from spamsift.plans.model_jobs import model_data
 from spamsift.sources.landed import read_landed_lines
 
 
@@ -81,3 +82,30 @@ def test_logistic_search_log_lines(spark):
                         "regParam=0.0  elasticNetParam=0.2")
     assert lines[None] == ("Best: HashingTFFeatureTransfomer(850,10) accuracy=90.0 threshold=0.2 maxIter=100 "
                            "regParam=0.1  elasticNetParam=0.0")
+
+
+def test_equal_feature_sets_share_their_fits(spark, data_root):
+    md = model_data(spark, os.path.join(data_root, "sf0.001"))
+    grid = dict(max_iters=[20], reg_params=[0.1], elastic_net_params=[0.0], thresholds=[0.3, 0.5])
+    for featurizer in ("counts", "tfidf"):
+        # Cut-offs 2 and 3 may differ; a size beyond all terms gives equal vocabularies.
+        together = search.logistic_trials(md, featurizer, [20, 30], [2, 3, 40], **grid)
+        alone = [row for m in (20, 30) for d in (2, 3, 40) for row in search.logistic_trials(md, featurizer, [m], [d], **grid)]
+        assert [row[1:] for row in together] == [row[1:] for row in alone]
+        together = search.naive_bayes_trials(md, featurizer, [20, 30], [2, 3, 40], [1.0, 2.0])
+        alone = [row for m in (20, 30) for d in (2, 3, 40) for row in search.naive_bayes_trials(md, featurizer, [m], [d], [1.0, 2.0])]
+        assert [row[1:] for row in together] == [row[1:] for row in alone]
+
+
+def test_searches_write_their_best_trial(spark, data_root, tmp_path):
+    md = model_data(spark, os.path.join(data_root, "sf0.001"))
+    trials, best = search_jobs.run_naive_bayes_search(md, "counts")
+    assert best.collect() == search.best_trial(trials).collect() and best.inputFiles()
+    path = str(tmp_path / "trials")
+    try:
+        search_jobs.resumable_count_search(md, path, stop_after_chunks=2)
+    except search_jobs.SearchStopped:
+        pass
+    assert not os.path.exists(f"{path}-best")
+    trials = search_jobs.resumable_count_search(md, path)
+    assert spark.read.parquet(f"{path}-best").collect() == search.best_trial(trials).collect()

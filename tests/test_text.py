@@ -53,15 +53,6 @@ def test_tokens_and_stop_words(spark, stop_words):
     assert [r.filtered for r in out] == [f for _, _, f in TOKENS]
 
 
-def test_stop_words_join_fallback_matches_inline_list(spark, stop_words, monkeypatch):
-    df = spark.createDataFrame([(i, 1, t) for i, (t, _, _) in enumerate(TOKENS)],
-                               "file_name int, line_no int, text string")
-    tok = df.select("file_name", "line_no", tx.clean_tokens(tx.normalize_text("text")).alias("raw"))
-    monkeypatch.setattr(cp, "MAX_INLINE_STOP_WORDS", 5)
-    out = cp.remove_stop_words(tok, stop_words, "raw", "filtered").orderBy("file_name").collect()
-    assert [r.filtered for r in out] == [f for _, _, f in TOKENS]
-
-
 def test_latest_delivery_wins_and_no_tab_removes_line(spark, stop_words):
     # Made-up landed rows: a line re-sent with a corrected label, and a line whose re-send lost its tab.
     rows = [
