@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spamsift.llm.components import connected_components
@@ -120,12 +120,45 @@ def _alike(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: int
             .mapInArrow(confirmed, f"a {kept}, b {kept}"))
 
 
+def _sharing_rare_shingles(docs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs from different components that share a shingle among the rarest of each.
+
+    If two sets overlap enough, the smaller can't differ in all of its rarest ``n - 2p / (1 + p) * n + 1`` shingles, nor
+    the larger in its rarest ``n - p * n + 1``, with one order of rarity for all.  So no similar pair is missed, and many
+    texts that resemble each other less make few pairs.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (x for batch in batches for x in text_slices(batch)):
+            found, first = _shingle_sets(Text.of(rows.column("text")), width)
+            yield pa.RecordBatch.from_arrays([
+                rows.column("doc_id"), rows.column("component"),
+                pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found.view(np.int64)))], ["doc_id", "component", "shingles"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sets = cut_lineage(docs.join(texts, "doc_id").select("doc_id", "component", "text")
+                       .mapInArrow(shingles, f"doc_id {kind}, component {kind}, shingles array<long>")
+                       .select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    often = sets.groupBy("shingle").agg(F.count("*").alias("texts"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle"))
+    rare = cut_lineage(sets.join(often, "shingle").withColumn("rank", rank)
+                       .where((F.col("texts") > 1) & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)))
+    x, y = rare.where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1).alias("x"), rare.alias("y")
+    smaller = F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id")
+    # At the first shingle that two sets share, what follows it in either must hold the rest of a large enough overlap.
+    left = 1 + F.least(F.col("x.n") - F.col("x.rank"), F.col("y.n") - F.col("y.rank"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & smaller
+                   & (left * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def _links(members: DataFrame, signatures: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that join all similar documents which share a bucket into components.
 
     ``members`` has each bucket's documents.  Every round compares the members of a bucket with one of them, the hub, which is the
     document with most links so far; a text that others were copied from soon is that.  Buckets whose members have
-    all met in one component are done.  When hubs add nothing, the pairs left apart are compared with each other.
+    all met in one component are done.  When hubs add nothing, the documents left in several
+    components are compared wherever they share a rare shingle, which all similar ones do.
     """
     like = percent / 100
     ends = lambda links: links.select("a").union(links.select(F.col("b").alias("a"))).groupBy("a").agg(F.count("*").alias("links"))
@@ -151,10 +184,8 @@ def _links(members: DataFrame, signatures: DataFrame, texts: DataFrame, width: i
         groups = connected_components(links) if found or groups is None else groups
         if not found:
             break
-    x, y = unsettled.drop("hub").alias("x"), unsettled.drop("hub").alias("y")
-    apart = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                    & (F.col("x.doc_id") < F.col("y.doc_id")) & near(F.col("x.n_shingles"), F.col("y.n_shingles")))
-             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
+    rest = unsettled.select("doc_id", "component").distinct()
+    apart = _sharing_rare_shingles(rest, texts, width, percent).join(tested, ["a", "b"], "left_anti")
     return links.union(_alike(apart, signatures, texts, width, percent))
 
 
