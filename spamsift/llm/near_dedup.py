@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spamsift.llm.components import connected_components
 from spamsift.llm.rolling import Text, mix, text_slices, window_hashes, words, stretch_hashes
-from spamsift.llm.storage import stored
+from spamsift.llm.storage import short_lived_shuffles, stored
 from spamsift.session import cut_lineage
 
 #: 40 bands of 6 minima: a pair at similarity 0.8 shares no band with a chance of 5e-6.
@@ -157,12 +157,13 @@ def _links(members: DataFrame, signatures: DataFrame, texts: DataFrame, width: i
 
     ``members`` has each bucket's documents.  Every round compares the members of a bucket with one of them, the hub, which is the
     document with most links so far; a text that others were copied from soon is that.  Buckets whose members have
-    all met in one component are done.  When hubs add nothing, the documents left in several
-    components are compared wherever they share a rare shingle, which all similar ones do.
+    all met in one component are done.  When fewer than a tenth of a round's pairs turn out similar, hubs no longer
+    pay: the documents left in several components are compared wherever they share a rare shingle, which all similar ones do.
     """
     like = percent / 100
     ends = lambda links: links.select("a").union(links.select(F.col("b").alias("a"))).groupBy("a").agg(F.count("*").alias("links"))
     groups = links = tested = None
+    hubs_pay = True
     while True:
         placed = members.withColumns({"component": F.col("doc_id"), "links": F.lit(0).cast("long")})
         if links is not None:
@@ -173,17 +174,18 @@ def _links(members: DataFrame, signatures: DataFrame, texts: DataFrame, width: i
                                              F.min("component").alias("x"), F.max("component").alias("y"))
                 .where("x <> y").select("bucket", "hub"))
         unsettled = cut_lineage(placed.join(hubs, "bucket").drop("links"))
+        if not hubs_pay:
+            break
         near = lambda x, y: (x >= y * like) & (y >= x * like)
         pairs = (unsettled.where((F.col("component") != F.col("hub.component")) & near(F.col("n_shingles"), F.col("hub.n_shingles")))
                  .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct())
         pairs = cut_lineage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
         more = cut_lineage(_alike(pairs, signatures, texts, width, percent))
         tested = pairs if tested is None else tested.union(pairs)
-        found = not more.isEmpty()
+        found = more.count()
+        hubs_pay = found > 0 and 10 * found >= pairs.count()
         links = more if links is None else links.union(more)
         groups = connected_components(links) if found or groups is None else groups
-        if not found:
-            break
     rest = unsettled.select("doc_id", "component").distinct()
     apart = _sharing_rare_shingles(rest, texts, width, percent).join(tested, ["a", "b"], "left_anti")
     return links.union(_alike(apart, signatures, texts, width, percent))
@@ -214,8 +216,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = stored(banded.join(shared, "bucket", "left_semi"), "buckets")
     crowd = members.select("doc_id").distinct()
     texts = stored(docs.join(crowd, "doc_id", "left_semi"), "bucket_texts")
-    signatures = prints.select("doc_id", "signature").join(crowd, "doc_id", "left_semi")
-    groups = connected_components(_links(members, signatures, texts, width, percent))
+    signatures = stored(prints.select("doc_id", "signature").join(crowd, "doc_id", "left_semi"), "bucket_signatures")
+    with short_lived_shuffles(docs.sparkSession):
+        groups = connected_components(_links(members, signatures, texts, width, percent))
     return (folded.join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
