@@ -4,10 +4,9 @@
   fixed-size sketch per task merged across tasks);
 * tokens-per-line quantiles -- ``percentile_approx`` (a mergeable quantile
   summary; the returned values are observed lengths);
-* most frequent terms and heaviest senders -- grouped counts combined
-  map-side, so each task holds one counter per distinct key it saw and the
-  shuffle carries partial counts, followed by a bounded top-k.  These are
-  exact, which is within any error allowance.
+* most frequent terms and heaviest senders -- ``approx_top_k`` (a mergeable
+  frequent-items sketch of at most ``TRACKED`` counters; counts are exact until
+  more distinct values than that appear).
 """
 
 from __future__ import annotations
@@ -18,6 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Values that a frequent-items sketch counts at once.
+TRACKED = 100_000
+
+
 def distinct_terms_by_label(rows: DataFrame, rsd: float = 0.01, tokens: str = "filtered") -> DataFrame:
     """``label, approx_distinct``: estimated distinct terms per class (relative error about ``rsd``)."""
     e = rows.select("label", F.explode(tokens).alias("term"))
@@ -35,13 +38,14 @@ def token_count_quantiles(rows: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0.99
 
 
 def top_terms(rows: DataFrame, k: int = 1000, tokens: str = "filtered") -> DataFrame:
-    """``term, approx_tf``: the ``k`` most frequent terms (ties by term)."""
-    counts = rows.select(F.explode(tokens).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("approx_tf"))
-    return counts.orderBy(F.col("approx_tf").desc(), F.col("term").asc()).limit(k)
+    """``term, approx_tf``: the ``k`` most frequent terms; which of several equally frequent ones come last is open."""
+    top = rows.select(F.explode(tokens).alias("term")).agg(F.expr(f"approx_top_k(term, {k}, {TRACKED})").alias("top"))
+    return top.select(F.inline("top").alias("term", "approx_tf"))
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float = 0.01) -> DataFrame:
     """Values of ``col`` holding at least ``share`` of all rows (nulls count in the total only)."""
-    n = df.count()
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("approx_lines"))
-    return counts.where(F.col("approx_lines") >= F.lit(share * n))
+    most = int(2 / share) + 1
+    top = df.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(`{col}`, {most}, {TRACKED})").alias("top"))
+    return (top.select("n", F.inline("top").alias(col, "approx_lines"))
+            .where(F.col(col).isNotNull() & (F.col("approx_lines") >= share * F.col("n"))).drop("n"))

@@ -134,13 +134,15 @@ def holdout_duplicate_leakage(spark: SparkSession, folder: str) -> DataFrame:
     train = md.train.groupBy("filtered").agg(
         F.max((F.col("label") == 0).cast("int")).alias("train_ham"),
         F.max((F.col("label") == 1).cast("int")).alias("train_spam"))
-    j = md.test.select("filtered", "label").join(train, "filtered", "left")
+    # Texts sent in bulk repeat on many lines; counted first, they reach the join as one row.
+    j = md.test.groupBy("filtered", "label").agg(F.count(F.lit(1)).alias("n")).join(train, "filtered", "left")
     seen = F.col("train_ham").isNotNull()
     same = ((F.col("label") == 0) & (F.col("train_ham") == 1)) | ((F.col("label") == 1) & (F.col("train_spam") == 1))
     other = ((F.col("label") == 0) & (F.col("train_spam") == 1)) | ((F.col("label") == 1) & (F.col("train_ham") == 1))
-    return j.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(seen).alias("n_seen"),
-                 F.count_if(seen & same).alias("n_seen_same_label"),
-                 F.count_if(seen & other).alias("n_seen_other_label"))
+    lines = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    return j.agg(lines(F.lit(True)).alias("n_test"), lines(seen).alias("n_seen"),
+                 lines(seen & same).alias("n_seen_same_label"),
+                 lines(seen & other).alias("n_seen_other_label"))
 
 
 # ------------------------------------------------------------------ new messages
@@ -152,14 +154,17 @@ def inbound_tokens(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
     return cp.remove_stop_words(m, stop_words, "raw", "filtered").drop("raw")
 
 
-def scored_inbound(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct inbound messages with ``prediction`` and ``p_spam`` (and all message columns)."""
+def scored_inbound(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Distinct inbound messages: ``msg_id``, ``columns``, ``prediction`` and ``p_spam``.
+
+    Redelivered copies are dropped after scoring, so message bodies are never shuffled.
+    """
     land = Landing(spark, folder)
     md = model_data(spark, folder)
     group = count_group(md, BEST_SIZE, BEST_MIN_DF, BEST_SMOOTHING, fit_on="all")
-    msgs = inbound_tokens(distinct_inbound(land.inbound()), land.stop_words())
+    msgs = inbound_tokens(land.inbound().select("msg_id", *columns, "body"), land.stop_words())
     scored = msgs.withColumn("s", nb.row_scorer(group)("filtered"))
-    return scored.select(*[c for c in msgs.columns if c != "filtered"], *nb.predict_columns(F.col("s")))
+    return distinct_inbound(scored.select("msg_id", *columns, *nb.predict_columns(F.col("s"))))
 
 
 def score_inbound_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,11 +174,20 @@ def score_inbound_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def inbound_spam_share_by_sender(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct inbound messages and predicted spam per sender (null senders form one group)."""
-    s = scored_inbound(spark, folder)
+    s = scored_inbound(spark, folder, "sender")
     return s.groupBy("sender").agg(F.count(F.lit(1)).alias("n_messages"),
                                    F.sum(F.col("prediction").cast("long")).alias("n_spam"))
 
 
+def inbound_spam_share_by_channel_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct inbound messages and predicted spam per channel and UTC receive date, late arrivals included."""
+    s = scored_inbound(spark, folder, "channel", "received_at")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    counts = s.groupBy("channel", day.alias("receive_date")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum(F.col("prediction").cast("long")).alias("n_spam"))
+    return counts.withColumn("spam_share", F.col("n_spam") / F.col("n_messages"))
+
+
 def export_weights(md: ModelData, size: int, min_df: int, smoothing: float) -> DataFrame:
     """Naive Bayes weights fitted on all labelled rows: ``label, idx, term, log_prob``."""
     vocab = ft.ranked_terms(md.stats, size, min_df)

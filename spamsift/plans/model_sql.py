@@ -274,6 +274,12 @@ INBOUND_SPAM_BY_SENDER_SQL = labelled_sql() + INBOUND_SCORES_CTE + """
 SELECT sender, count(*) AS n_messages, count(*) FILTER (WHERE sc1 > sc0) AS n_spam FROM msg_scores GROUP BY sender
 """
 
+#: inbound_spam_share_by_channel_day: distinct messages and predicted spam per channel and receive date.
+INBOUND_SPAM_BY_CHANNEL_DAY_SQL = labelled_sql() + INBOUND_SCORES_CTE + """
+SELECT channel, CAST(received_at AS DATE) AS receive_date, count(*) AS n_messages,
+       count(*) FILTER (WHERE sc1 > sc0) AS n_spam, count(*) FILTER (WHERE sc1 > sc0) / count(*) AS spam_share
+FROM msg_scores JOIN msgs USING (msg_id) GROUP BY ALL
+"""
 
 #: search_counts_naive_bayes_train_fit: the count search with vocabularies ranked on training rows.
 TRAIN_FIT_COUNT_TRIALS_SQL = count_naive_bayes_grid_sql(basis="train")

@@ -29,4 +29,4 @@ def approx_token_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_sender_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """Senders with at least 1% of current lines (null senders count in the total only)."""
-    return sk.heavy_hitters(latest_delivery(Landing(spark, folder).lines()), "sender", 0.01)
+    return sk.heavy_hitters(latest_delivery(Landing(spark, folder).lines(), ("sender",)), "sender", 0.01)

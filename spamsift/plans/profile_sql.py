@@ -1,12 +1,5 @@
 """Reference SQL (DuckDB dialect) for the profile jobs whose answers are exact, used to test them."""
 
-from spamsift.plans.model_sql import labelled_sql
-
-#: approx_vocabulary_topk: the 1000 most frequent terms (ties by term).
-TOP_TERMS_SQL = labelled_sql() + """
-SELECT term, tf AS approx_tf FROM stats ORDER BY tf DESC, term LIMIT 1000
-"""
-
 #: approx_sender_heavy_hitters: senders with at least 1% of current lines.
 HEAVY_SENDERS_SQL = """
 WITH latest AS (

@@ -25,12 +25,14 @@ statistics are the sums of the term changes.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.functions import text as tx
 from spamsift.operators import corpus as cp
+from spamsift.plans.tables import write_table
 from spamsift.sources.landed import LANDED_LINES_SCHEMA, latest_delivery
 
 VERSION_COLUMNS = ["file_name", "line_no", "landed_at", "has_tab", "label", "filtered"]
@@ -246,6 +248,21 @@ def streamed_corpus(spark: SparkSession, paths: CorpusStreamPaths) -> DataFrame:
     return cur.where(F.col("has_tab")).select("file_name", "line_no", "label", "filtered")
 
 
+def publish_corpus_snapshot(spark: SparkSession, paths: CorpusStreamPaths, landed_until: datetime | None = None) -> DataFrame:
+    """Write the corpus as one table that is read without the stream's logs, and return it.
+
+    The table has the latest version of every line with its ``landed_at``; a line whose latest version lacks a tab is absent.
+    ``landed_until`` is the last landing time of an earlier batch and gives the corpus as it stood after that batch.
+    """
+    if landed_until is None:
+        versions = read_versions(spark, paths)
+    else:
+        log = read_log(spark, paths.corpus_log, VERSION_SCHEMA, partitions="batch_id long, bucket int")
+        versions = log.where(F.col("landed_at") <= F.lit(landed_until))
+    rows = current_versions(versions).where("has_tab").select("file_name", "line_no", "label", "filtered", "landed_at")
+    return write_table(rows, "corpus_snapshot")
+
+
 def streamed_term_statistics(spark: SparkSession, paths: CorpusStreamPaths) -> DataFrame:
     """Current term statistics: sums of all term changes; terms that fell to zero are absent."""
     log = read_log(spark, paths.term_log, TERM_DELTA_SCHEMA)

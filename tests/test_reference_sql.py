@@ -43,6 +43,7 @@ CASES = [
     (mj.holdout_seed_stability, ms.SEED_ACCURACY_SQL),
     (mj.score_inbound_messages, ms.INBOUND_SCORES_SQL),
     (mj.inbound_spam_share_by_sender, ms.INBOUND_SPAM_BY_SENDER_SQL),
+    (mj.inbound_spam_share_by_channel_day, ms.INBOUND_SPAM_BY_CHANNEL_DAY_SQL),
     (sj.sweep_naive_bayes, ms.SMOOTHING_SWEEP_TRIALS_SQL),
     (sj.sweep_count_vectorizer, ms.COUNT_SWEEP_TRIALS_SQL),
     (sj.search_counts_naive_bayes, ms.COUNT_NAIVE_BAYES_TRIALS_SQL),

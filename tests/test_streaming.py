@@ -45,3 +45,7 @@ def test_compaction_keeps_the_corpus(spark, data_root, stop_words, tmp_path):
         sl.run_corpus_stream(spark, f"{src}/*", stop_words, paths, compact_after=1)
     assert sl.snapshot_batches(spark, paths)
     assert _rows(sl.streamed_corpus(spark, paths)) == _rows(cp.prepare_corpus(lines, stop_words))
+    assert _rows(sl.publish_corpus_snapshot(spark, paths).drop("landed_at")) == _rows(cp.prepare_corpus(lines, stop_words))
+    early = lines.where(F.to_date("landed_at") <= days[0])
+    until = early.agg(F.max("landed_at")).first()[0]
+    assert _rows(sl.publish_corpus_snapshot(spark, paths, until).drop("landed_at")) == _rows(cp.prepare_corpus(early, stop_words))
