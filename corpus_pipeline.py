@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of tables.  ``run`` writes
 every stage's result as Parquet in the shared folder and reads it again, so a later failure repeats no finished stage.
+
+Rows may share a ``doc_id`` or have none, so the first stage gives every row a key of its own, in the column
+``row_key``, and later stages tell rows apart by it.
 """
 
 from __future__ import annotations
@@ -19,16 +22,24 @@ from spamsift.llm.substring import cut_repeated_passages
 from spamsift.session import ship_package
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Texts with the row's key as their ``doc_id``."""
+    return docs.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select("document.*")
+    """Keep documents that pass the quality rules, and give every row its key."""
+    # The rules store each document before they judge it, so a key is drawn once.
+    return judge_quality(docs.withColumn("row_key", F.monotonically_increasing_id())).where("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    """Keep one row of each group that shares 80 % of its five-word shingles: the smallest ``doc_id``, if any has one."""
     ship_package(spark)
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    groups = near_duplicates(_by_row(docs)).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = docs.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    return docs.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +54,9 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents with 5 % or more of their words in benchmark items."""
     ship_package(spark)
-    found = find_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(contamination_report(found).where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = find_benchmark_text(_by_row(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    contaminated = contamination_report(found).where("contaminated").select(F.col("doc_id").alias("row_key"))
+    return docs.join(contaminated, "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
