@@ -20,8 +20,11 @@ COMMON_WORDS = {
 _ALL_WORDS = sorted({word for words in COMMON_WORDS.values() for word in words})
 #: Jensen-Shannon distances (0 to 1) beyond which a text doesn't read like its language.
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.21
-#: Texts with fewer words are too short for a histogram.
-MIN_CLASS_WORDS, MIN_COMMON_WORDS = 40, 150
+#: Texts with fewer words are too short for a histogram of characters.
+MIN_CLASS_WORDS = 40
+#: Below so many words, chance moves the histogram of common words: the square of the allowed distance grows by
+#: ``WORD_NOISE`` times what 1 / words has grown.
+STEADY_WORDS, WORD_NOISE = 150, 1.7
 
 _WHITE = " \t\n\x0b\x0c\r"
 _WINDOW = 8
@@ -91,8 +94,8 @@ def judge_quality(docs: DataFrame, columns: list[str] | None = None) -> DataFram
 
     A text fails the base rules with fewer than 20 words, or if more than 30 % of its words stand in windows
     of eight words that occur twice.  It is also refused if its histogram of character classes or of common words
-    lies too far from its language's, by Jensen-Shannon distance.  Short texts are exempt from that, as their
-    histograms are noise.  A language's histograms are sums over all its documents; languages without listed
+    lies too far from its language's, by Jensen-Shannon distance.  Texts under 40 words are exempt from the first, and
+    the fewer words a text has, the farther its common words may lie, as chance moves them more.  A language's histograms are sums over all its documents; languages without listed
     words share one.
 
     Reads ``text`` and ``lang``.  Returns a row per input row: ``document`` (the input's ``columns``, by default all,
@@ -107,12 +110,13 @@ def judge_quality(docs: DataFrame, columns: list[str] | None = None) -> DataFram
     rows = rows.join(F.broadcast(languages), "lang")
     rows = jensen_shannon("classes", "classes_of_lang", rows, "class_distance")
     rows = jensen_shannon("common", "common_of_lang", rows, "word_distance")
-    far = lambda name, limit, words: (F.col("n_words") >= words) & F.coalesce(F.col(name) > limit, F.lit(False))
+    far = lambda name, limit: F.coalesce(F.col(name) > limit, F.lit(False))
+    noise = F.greatest(1 / F.greatest("n_words", F.lit(1)) - 1 / STEADY_WORDS, F.lit(0.0)) * WORD_NOISE
     rows = rows.withColumn("base_failed", (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30))
     return rows.select(
         "document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed",
-        (~F.col("base_failed") & ~far("class_distance", MAX_CLASS_DISTANCE, MIN_CLASS_WORDS)
-         & ~far("word_distance", MAX_WORD_DISTANCE, MIN_COMMON_WORDS)).alias("kept"))
+        (~F.col("base_failed") & ~((F.col("n_words") >= MIN_CLASS_WORDS) & far("class_distance", MAX_CLASS_DISTANCE))
+         & ~far("word_distance", F.sqrt(MAX_WORD_DISTANCE ** 2 + noise))).alias("kept"))
 
 
 def quality_report(judged: DataFrame) -> DataFrame:

@@ -165,6 +165,17 @@ def test_quality_counts_match_plain_ones(odd_docs, texts):
     assert {i: r[:6] for i, r in by_id(quality.quality_report(judged)).items()} == want
 
 
+def test_short_menus_are_refused_and_short_prose_is_kept(spark):
+    # Made-up texts: in prose every fourth word is a common one, a menu has none.
+    name = lambda i: "".join(chr(97 + i // 26 ** k % 26) for k in range(4))
+    prose = lambda n, at: " ".join(quality.COMMON_WORDS["en"][i // 4 % 10] if i % 4 == 0 else name(at + i) for i in range(n))
+    menu = lambda n, at: " | ".join(name(at + i) for i in range(n // 2))
+    rows = [(i, prose(n, 1000 * i), "en") for i, n in enumerate([400] * 10 + [25, 60, 100, 140])]
+    rows += [(100 + n, menu(n, 1000 * n), "en") for n in (60, 100, 140, 200)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), ["doc_id"])
+    assert {r.document.doc_id for r in judged.where("kept").collect()} == set(range(14))
+
+
 def test_licenses(odd_docs, texts):
     found = by_id(licenses.license_report(licenses.find_licenses(odd_docs)))
     assert {i: r[0] for i, r in found.items()} == {i: len(plain(t)) for i, t in texts.items()}
