@@ -184,6 +184,24 @@ def test_licenses(odd_docs, texts):
     assert all(not r[5] for i, r in found.items() if i not in (13, 14))
 
 
+def test_notices_that_differ_in_a_deciding_word(spark):
+    # Notices made up for the test; they license nothing.
+    creative = "Our photos are licensed under a Creative Commons Attribution{} 4.0 International License."
+    program = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+               "License as published by the Free Software Foundation, version 3. Commercial use is welcome.")
+    short = "This work is licensed under the GNU {}General Public License, version {}."
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}."
+    want = {mozilla.format("1.1"): "", mozilla.format("2.0"): "mpl-2", creative.format(""): "cc-by", creative.format("-NonCommercial"): "cc-by-nc", creative.format("-NoDerivatives"): "cc-by-nd",
+            creative.format("-ShareAlike"): "cc-by-sa", creative.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+            creative.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd",
+            program.format("program", ""): "gpl", program.format("library", "Lesser "): "lgpl", program.format("program", "Lesser "): "lgpl",
+            program.format("program", "Affero "): "agpl", short.format("", 1): "", short.format("", 2): "gpl-2",
+            short.format("Lesser ", 3): "lgpl-3", short.format("Affero ", 3): "agpl-3"}
+    docs = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    found = by_id(licenses.license_report(licenses.find_licenses(docs)))
+    assert {text: found[i][5] for i, text in enumerate(want)} == want
+
+
 def test_empty_tables_give_empty_results(spark, no_docs, tokenizers):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     word, byte = (os.path.join(tokenizers, f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))
