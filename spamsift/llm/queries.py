@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spamsift.llm import (decontamination, licenses, near_dedup, packing, quality, sharding, substring, suffix_dedup,
-                          token_counts, warc)
+from spamsift.llm import (collocations, decontamination, divergence, licenses, near_dedup, neighbours, packing, quality, sharding,
+                          substring, suffix_dedup, token_counts, warc)
 from spamsift.session import ship_package
 
 
@@ -70,3 +70,19 @@ def earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.license_report(licenses.find_licenses(_table(spark, folder, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all vectors, for every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words attract each other most."""
+    return collocations.collocations(_table(spark, folder, "documents"))

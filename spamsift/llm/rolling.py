@@ -135,10 +135,10 @@ def words(text: Text, between: np.ndarray = WHITE_SPACE, lower: bool = False) ->
     return Words(found, np.concatenate(ends), np.searchsorted(found, text.offsets), np.concatenate(hashes))
 
 
-def text_slices(batch: pa.Table | pa.RecordBatch, column: str = "text") -> Iterator[pa.Table | pa.RecordBatch]:
-    """Cut a batch into runs of rows of about ``SLICE_BYTES`` of text, one row at least."""
+def text_slices(batch: pa.Table | pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.Table | pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``size`` bytes of text, one row at least."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
-    filled = np.cumsum(sizes) // SLICE_BYTES
+    filled = np.cumsum(sizes) // size
     edges = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(sizes)]
     for a, b in zip(edges, edges[1:]):
         if b > a:
