@@ -20,7 +20,7 @@ SAMPLE, SLACK = 0.1, 0.3
 #: phrases than that, marks of different phrases coincide and more is counted than needed; results stay exact.
 _BITS_EACH, _LEAST_POWER, _MOST_POWER = 16, 16, 27
 #: Bytes of text whose phrases a task counts at once; bounds its memory.
-_COUNTED_BYTES = 4 << 20
+_COUNTED_BYTES = 3 << 20
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, 0x09]] = True
@@ -34,23 +34,23 @@ class _Phrases:
 
     def __init__(self, rows: pa.RecordBatch, longest: int) -> None:
         self.text = Text.of(rows.column("text"))
-        ends = np.flatnonzero(_STOPS[self.text.data]) + 1
-        pieces = Text(self.text.data, np.unique(np.concatenate([self.text.offsets, ends])))
-        self.words = words(pieces, _SPACES | _STOPS, lower=True)
+        begins = np.append(False, _STOPS[self.text.data])
+        begins[self.text.offsets] = True
+        self.words = words(Text(self.text.data, np.flatnonzero(begins)), _SPACES | _STOPS, lower=True)
         first = self.words.first
         self.left = np.repeat(first[1:], np.diff(first)) - np.arange(len(self.words.starts))
         named = rows.column("lang").dictionary_encode()
         self.languages = named.dictionary.to_pylist()
-        self.language = named.indices.to_numpy()[np.searchsorted(self.text.offsets, self.words.starts, "right") - 1]
+        self.language = np.repeat(named.indices.to_numpy(), np.diff(np.searchsorted(self.words.starts, self.text.offsets)))
         seeds = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in self.languages]
-        self.seed = np.array(seeds, np.uint64)[self.language] if seeds else np.zeros(0, np.uint64)
+        self.seed = np.array(seeds, np.uint64)[self.language]
         self.longest = longest
 
     def of_length(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes by first word, and where a phrase of ``n`` words stands.  The lowest three bits hold ``n``."""
+        """Hashes by first word, and where a phrase of ``n`` words stands.  The highest three bits hold ``n``."""
         hashes = window_hashes(self.words.hashes, n, mixed=False)
         hashes = mix(hashes ^ self.seed[:len(hashes)])
-        return hashes & ~np.uint64(7) | np.uint64(n), self.left[:len(hashes)] >= n
+        return hashes >> np.uint64(3) | np.uint64(n << 61), self.left[:len(hashes)] >= n
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -90,19 +90,21 @@ def _every(phrases: _Phrases) -> Iterator[np.ndarray]:
         yield hashes[stands]
 
 
-def _extensions(bits: np.ndarray, before: np.ndarray | None) -> Callable[[_Phrases], Iterator[np.ndarray]]:
-    """Phrases whose first and last words but one are both marked in ``bits``, but weren't in ``before``; at first, all words."""
+def _extensions(bits: np.ndarray, new: np.ndarray, lengths: list[int] | None) -> Callable[[_Phrases], Iterator[np.ndarray]]:
+    """Phrases that, without their first word and without their last, are marked in ``bits``, and one of these in ``new``.
+
+    ``lengths`` are those of the phrases in ``new``.  Without them, all marks are new, and all words are counted too.
+    """
 
     def worth(phrases: _Phrases) -> Iterator[np.ndarray]:
-        shorter, _ = phrases.of_length(1)
-        if before is None:
-            yield shorter
-        for n in range(2, phrases.longest + 1):
-            hashes, stands = phrases.of_length(n)
-            both = lambda marks: (m := _marked(marks, shorter))[:len(hashes)] & m[1:len(hashes) + 1]
-            new = stands & both(bits)
-            yield hashes[new if before is None else new & ~both(before)]
-            shorter = hashes
+        if lengths is None:
+            yield phrases.of_length(1)[0]
+        for n in lengths or range(1, phrases.longest):
+            shorter, _ = phrases.of_length(n)
+            longer, stands = phrases.of_length(n + 1)
+            marked = _marked(new, shorter)
+            at = np.flatnonzero((marked[:len(longer)] | marked[1:len(longer) + 1]) & stands)
+            yield longer[at[_marked(bits, shorter[at]) & _marked(bits, shorter[at + 1])]]
 
     return worth
 
@@ -120,34 +122,36 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
     proposed = stored(_hash_counts(docs.sample(SAMPLE, seed=13), longest, _every).where(
         F.col("n") >= max(2, round(SAMPLE * SLACK * min_count))), "proposed_phrases")
     power = _power(proposed.count())
-    extended, before, bits = F.col("hash").bitwiseAND(7) < longest, None, _marks(proposed, power)
-    frequent = None
-    while True:
-        counted = stored(_hash_counts(docs, longest, _extensions(bits, before)).where(F.col("n") >= min_count), "frequent_phrases")
+    bits = new = _marks(proposed, power)
+    lengths = frequent = None
+    while frequent is None or lengths:
+        counted = stored(_hash_counts(docs, longest, _extensions(bits, new, lengths)).where(F.col("n") >= min_count), "frequent_phrases")
         frequent = counted if frequent is None else frequent.unionByName(counted)
-        found = _marks(counted.where(extended), power)
-        if not (found & ~bits).any():
-            break
-        before, bits = bits, bits | found
+        length = F.shiftrightunsigned("hash", 61).cast("int")
+        new = _marks(counted.where(length < longest), power) & ~bits
+        bits = bits | new
+        lengths = sorted(r[0] for r in counted.select(length).distinct().collect() if r[0] < longest) if new.any() else []
     chosen = _marks(frequent, _power(frequent.count()))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, size=_COUNTED_BYTES):
-                phrases, data = _Phrases(rows, longest), None
-                n_words = np.bincount(phrases.language, minlength=len(phrases.languages))
-                out = [(lang, "", int(n)) for lang, n in zip(phrases.languages, n_words)]
-                data = phrases.text.data.tobytes()
+                phrases = _Phrases(rows, longest)
+                data, starts, ends = phrases.text.data.tobytes().lower(), phrases.words.starts, phrases.words.ends
+                lang, phrase = [np.arange(len(phrases.languages))], [b""] * len(phrases.languages)
+                counts = [np.bincount(phrases.language, minlength=len(phrases.languages))]
                 for n in range(1, longest + 1):
                     hashes, stands = phrases.of_length(n)
                     at = np.flatnonzero(stands)
                     at = at[_marked(chosen, hashes[at])]
                     _, first, times = np.unique(hashes[at], return_index=True, return_counts=True)
                     at = at[first]
-                    out += [(phrases.languages[lang], b" ".join(data[a:b].lower().split()).decode(), k) for lang, a, b, k in zip(
-                        phrases.language[at].tolist(), phrases.words.starts[at].tolist(), phrases.words.ends[at + n - 1].tolist(), times.tolist())]
-                lang, phrase, n = zip(*out)
-                yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+                    lang.append(phrases.language[at])
+                    counts.append(times)
+                    phrase += [b" ".join(data[a:b].split()) for a, b in zip(starts[at].tolist(), ends[at + n - 1].tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(phrases.languages, pa.string()).take(pa.array(np.concatenate(lang))), pa.array(phrase, pa.binary()).cast(pa.string()),
+                     pa.array(np.concatenate(counts), pa.int64())], ["lang", "phrase", "n"])
 
     return (docs.mapInArrow(spell, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
             .where((F.col("n") >= min_count) | (F.col("phrase") == "")))
