@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spamsift.llm.recurrence import RANGE_BYTES, found_elsewhere, in_batches, recurring_keys, text_bytes
+from spamsift.llm.recurrence import found_elsewhere, in_batches, recurring_keys, text_bytes
 from spamsift.llm.rolling import Text, stretch_hashes, window_hashes
+from spamsift.llm.storage import stored
 from spamsift.llm.suffix_array import common_prefix_reaches, suffix_array
 
 #: Bytes of an anchor, and bits that hold a position within a batch.
 _ANCHOR, _PLACE = 24, 30
 #: What a batch sends for each stretch, packed into one value per column.
-_COLUMNS = {"anchor": np.uint64, "doc": np.int64, "row": np.int32, "start": np.int32, "windows": np.int32}
-#: Bytes of stretches sorted at once; bounds a task's memory.
-_BLOCK = 3 << 20
+_COLUMNS = {"anchor": np.uint64, "doc": np.int64, "row": np.int32, "start": np.int32, "windows": np.int32, "lead": np.int32}
+_SENT = pa.schema([("batch", pa.int32()), ("part", pa.int32()), *((c, pa.binary()) for c in (*_COLUMNS, "stretches"))])
+_SENT_TYPES = "batch int, part int, " + ", ".join(f"{c} binary" for c in (*_COLUMNS, "stretches"))
+#: Bytes of stretches sorted at once, and of those that share a task.  Both bound its memory.
+_BLOCK, _PART = 2 << 20, 4 << 20
 
 
 def _in_order(rows: pa.Table) -> tuple[pa.Table, Text]:
@@ -28,14 +32,14 @@ def _in_order(rows: pa.Table) -> tuple[pa.Table, Text]:
     return rows, Text.of(rows["text"])
 
 
-def _anchors(text: Text, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(text: Text, depth: int) -> tuple[np.ndarray, ...]:
     """Give each string of ``depth`` bytes to the smallest hash of an anchor within it.
 
     Equal strings choose equal anchors, wherever they stand.  Returns, per anchor chosen,
-    its hash, the first and last start of its strings, and its text's number.
+    its hash, the first and last start of its strings, its text's number and its own start.
     """
     span = depth - _ANCHOR + 1
-    found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)]
+    found = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)]
     for row, part in text.parts():
         hashes = window_hashes(part.letters(), _ANCHOR, mixed=False)
         if len(hashes) < span:
@@ -62,7 +66,7 @@ def _anchors(text: Text, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         inside = first < ends[doc]
         first, last, doc = first[inside], last[inside], doc[inside]
         base = text.offsets[row]
-        found.append((hashes[place[first]], first + base, last + base, doc + row))
+        found.append((hashes[place[first]], first + base, last + base, doc + row, place[first] + base))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -90,6 +94,39 @@ def _groups(keys: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
 
 
+def _packed(batch: int, parts: int, first_part: int, text: Text, at: np.ndarray, depth: int, **columns: np.ndarray) -> list[dict]:
+    """Rows that send stretches to tasks by anchor.  Of equal stretches only the first is sent; the later ones are gone already."""
+    later = _later_copies(stretch_hashes(text.letters(), at, at + columns["windows"] + depth - 1), np.arange(len(at)))
+    part = ((columns["anchor"] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64) + first_part
+    part[later] = -1
+    out = []
+    for group in _groups(part):
+        here = int(part[group[0]])
+        out.append({"batch": batch, "part": here if here >= 0 else first_part + batch % parts,
+                    **{k: columns[k][group].astype(kind).tobytes() for k, kind in _COLUMNS.items()},
+                    "stretches": _gather(text.data, at[group], columns["windows"][group] + depth - 1).tobytes() if here >= 0 else None})
+    return out
+
+
+def _split(text: Text, lead: np.ndarray, windows: np.ndarray, depth: int, level: int) -> tuple[np.ndarray, ...]:
+    """Split stretches by how far their strings start before the anchor, in ``2**level`` ranges.
+
+    Strings of one range have more bytes in common than the anchor; the hash of these is the new anchor, and equal
+    strings still share it.  Returns, per new stretch, that hash, the old stretch's number, the first string and their number.
+    """
+    farthest = depth - _ANCHOR
+    shift = max(farthest.bit_length() - level, 0)
+    low, high = lead - windows + 1 >> shift, lead >> shift
+    n = high - low + 1
+    old = np.repeat(np.arange(len(n)), n)
+    near = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[old]) << shift
+    far = np.minimum(near + (1 << shift) - 1, farthest)
+    anchor = text.offsets[old] + lead[old]
+    hashes = stretch_hashes(text.letters(), anchor - near, anchor - far + depth)
+    most, least = np.minimum(far, lead[old]), np.maximum(near, (lead - windows + 1)[old])
+    return hashes, old, lead[old] - most, most - least + 1
+
+
 def _unpacked(rows: pa.Table, column: str) -> np.ndarray:
     values = np.frombuffer(b"".join(rows[column].to_pylist()), _COLUMNS[column])
     return values if column == "anchor" else values.astype(np.int64)
@@ -127,6 +164,36 @@ def _later_strings(data: np.ndarray, windows: np.ndarray, depth: int) -> tuple[n
             np.concatenate([sizes[later], b - begins[owner] + depth - 1]))
 
 
+def _split_large_parts(sent: DataFrame, n_parts: int, depth: int) -> DataFrame:
+    """Deal stretches anew while too many share a task, as around a phrase that stands in a third of all documents."""
+    settled = None
+    for level in range(1, (depth - _ANCHOR).bit_length() + 1):
+        large = stored(sent.groupBy("part").agg(F.sum(F.octet_length("stretches")).alias("size")).where(F.col("size") > _PART), "large_parts")
+        size = large.agg(F.sum("size")).first()[0]
+        if not size:
+            break
+        parts = math.ceil(2 * size / (_PART // 2))
+
+        def split(batches: Iterator[pa.RecordBatch], level: int = level, parts: int = parts, first_part: int = n_parts) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    row = pa.Table.from_batches([batch.slice(i, 1)])
+                    old = {c: _unpacked(row, c) for c in _COLUMNS}
+                    sizes = old["windows"] + depth - 1
+                    text = Text(np.frombuffer(row["stretches"][0].as_py(), np.uint8), np.concatenate([[0], np.cumsum(sizes)]))
+                    anchor, at, skip, windows = _split(text, old["lead"], old["windows"], depth, level)
+                    yield from pa.Table.from_pylist(_packed(
+                        row["batch"][0].as_py(), parts, first_part, text, text.offsets[at] + skip, depth, anchor=anchor, doc=old["doc"][at],
+                        row=old["row"][at], start=old["start"][at] + skip, windows=windows, lead=old["lead"][at] - skip), _SENT).to_batches()
+
+        is_large = F.col("stretches").isNotNull()
+        kept = sent.where(~is_large).unionByName(sent.where(is_large).join(large, "part", "left_anti").select(sent.columns))
+        settled = kept if settled is None else settled.unionByName(kept)
+        sent = stored(sent.where(is_large).join(large, "part", "left_semi").select(sent.columns).mapInArrow(split, _SENT_TYPES), "split_stretches")
+        n_parts += parts
+    return sent if settled is None else settled.unionByName(sent)
+
+
 def drop_earlier_strings(docs: DataFrame, depth: int = 100) -> DataFrame:
     """Drop every byte covered by a string of ``depth`` bytes that also starts earlier.
 
@@ -134,7 +201,8 @@ def drop_earlier_strings(docs: DataFrame, depth: int = 100) -> DataFrame:
     Overlaps count, strings never cross documents, and the input decides, not what is left.
 
     An anchor chosen by content brings equal strings to the same task; stretches around
-    anchors that occur once are never sent.  A task builds a suffix array over its stretches by
+    anchors that occur once are never sent.  Where too many share an anchor, they are told apart by more of their bytes.
+    A task builds a suffix array over its stretches by
     two-stage sorting; neighbours that share ``depth`` bytes are the repeated strings.
 
     Reads ``doc_id`` (an integer) and ``text``; other columns are ignored.  Returns a row per
@@ -145,38 +213,27 @@ def drop_earlier_strings(docs: DataFrame, depth: int = 100) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     n_bytes = text_bytes(docs)
     batches = in_batches(docs, n_bytes)
-    parts = max(1, math.ceil(n_bytes / RANGE_BYTES))
+    parts = max(1, math.ceil(n_bytes / (_PART // 2)))
 
     def keys_of(rows: pa.Table) -> np.ndarray:
         return np.unique(_anchors(Text.of(rows["text"]), depth)[0])
 
     def shared(key: tuple[pa.Scalar, ...], rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows, text = _in_order(rows)
-        anchors, first, last, row = _anchors(text, depth)
+        anchors, first, last, row, place = _anchors(text, depth)
         _, at, counts = np.unique(anchors, return_inverse=True, return_counts=True)
         often = ((counts > 1) | found_elsewhere(answers))[at]
-        anchors, first, last, row = (x[often] for x in (anchors, first, last, row))
-        # Of equal stretches in this batch only the first is sent; the later ones are gone already.
-        later = _later_copies(stretch_hashes(text.letters(), first, last + depth), np.arange(len(first)))
+        anchors, first, last, row, place = (x[often] for x in (anchors, first, last, row, place))
         doc = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        part = ((anchors >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        part[later] = -1
-        out = []
-        for group in _groups(part):
-            a, b, r, here = first[group], last[group], row[group], int(part[group[0]])
-            packed = (anchors[group], doc[r], r, a - text.offsets[r], b - a + 1)
-            out.append({"batch": key[0].as_py(), "part": here if here >= 0 else key[0].as_py() % parts,
-                        **{k: v.astype(kind).tobytes() for (k, kind), v in zip(_COLUMNS.items(), packed)},
-                        "stretches": _gather(text.data, a, b - a + depth).tobytes() if here >= 0 else None})
-        return pa.Table.from_pylist(out, pa.schema([("batch", pa.int32()), ("part", pa.int32()),
-                                                    *((c, pa.binary()) for c in (*_COLUMNS, "stretches"))]))
+        return pa.Table.from_pylist(_packed(key[0].as_py(), parts, 0, text, first, depth, anchor=anchors, doc=doc[row], row=row,
+                                            start=first - text.offsets[row], windows=last - first + 1, lead=place - first), _SENT)
 
     def repeated(rows: pa.Table) -> pa.Table:
         known = rows.filter(pc.is_null(rows["stretches"]))
         rows = rows.filter(pc.is_valid(rows["stretches"])).combine_chunks()
         found = [(known["batch"].to_numpy().repeat([len(x) // 4 for x in known["row"].to_pylist()]),
                   *_intervals(*(_unpacked(known, c) for c in ("row", "start", "windows")), depth))]
-        anchor, doc, row, start, windows = (_unpacked(rows, c) for c in _COLUMNS)
+        anchor, doc, row, start, windows = (_unpacked(rows, c) for c in _COLUMNS if c != "lead")
         batch = rows["batch"].to_numpy().repeat([len(x) // 4 for x in rows["row"].to_pylist()])
         data = np.frombuffer(b"".join(rows["stretches"].to_pylist()), np.uint8)
         sizes = windows + depth - 1
@@ -219,9 +276,8 @@ def drop_earlier_strings(docs: DataFrame, depth: int = 100) -> DataFrame:
                          "removed": removed, "kept": pa.array(kept, pa.binary())})
 
     answers = recurring_keys(batches, keys_of, n_bytes)
-    packed = "".join(f", {c} binary" for c in (*_COLUMNS, "stretches"))
-    sent = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
-        shared, f"batch int, part int{packed}")
+    sent = stored(batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(shared, _SENT_TYPES), "shared_stretches")
+    sent = _split_large_parts(sent, parts, depth)
     found = sent.groupBy("part").applyInArrow(repeated, "batch int, row binary, begin binary, end binary")
     return batches.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, removed array<struct<start: int, end: int>>, kept binary")

@@ -71,7 +71,7 @@ def test_text_without_repeats_stays_as_it_is(spark):
     assert (cut.rest, cut.n_removed) == (text, 0)
 
 
-def test_earlier_strings_match_a_scan_in_order(odd_docs, texts):
+def plain_earlier_strings(texts):
     seen, want = set(), {}
     for i in sorted(texts):
         data = (texts[i] or "").encode()
@@ -82,9 +82,24 @@ def test_earlier_strings_match_a_scan_in_order(odd_docs, texts):
             seen.add(data[j:j + 100])
         runs = len([x for x in bytes(gone).split(b"\0") if x])
         want[i] = (len(data), sum(gone), runs, hashlib.sha256(bytes(x for x, g in zip(data, gone) if not g)).hexdigest())
+    return want
+
+
+def test_earlier_strings_match_a_scan_in_order(odd_docs, texts):
+    want = plain_earlier_strings(texts)
     assert by_id(suffix_dedup.string_digests(suffix_dedup.drop_earlier_strings(odd_docs))) == want
 
 
+def test_a_phrase_in_every_document_is_split_over_tasks(spark, monkeypatch):
+    # Texts made up for the test: a phrase of 60, 90 or 130 bytes between words that differ, and some whole copies.
+    phrase = "a phrase that is found in nearly every single document of this corpus, and then goes on for some more words until it ends."
+    rows = [(i, f"{i % 90} {i * i % 97} head {hash((i % 90, 1)) % 10**9} {phrase[:(60, 90, 130)[i % 3]]} {i % 7} tail {i % 90} {i * 7 % 89} " * 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(suffix_dedup, "_PART", 3000)
+    monkeypatch.setattr(suffix_dedup, "_BLOCK", 1000)
+    assert by_id(suffix_dedup.string_digests(suffix_dedup.drop_earlier_strings(docs))) == plain_earlier_strings(dict(rows))
+
+
 def test_benchmark_text_matches_every_window(spark, odd_docs, texts):
     items = [(1, " ".join(f"WORD{i}" for i in range(10, 40))), (2, "élève naïve"), (3, None), (20, "one"), (None, "alpha beta"), (2, "now")]
     windows = {}
