@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spamsift.llm.rolling import text_slices
 from spamsift.llm.storage import stored
 from spamsift.llm.tokens import word_ids
 
@@ -23,7 +24,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 packed = ids.of(text or "") + end

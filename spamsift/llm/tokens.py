@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Entries that a worker keeps; it then starts afresh.
-_KEPT = 1_000_000
+_KEPT = 500_000
 #: White space for Python but not for the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: How the tokenizer splits a lower-case ASCII word.

@@ -1,16 +1,37 @@
-"""The pipeline's stages on rows that share a ``doc_id`` or have none."""
+"""All stages in a row over a small folder of tables."""
+
+import random
 
 import corpus_pipeline
-from spamsift.llm.storage import stored
-
-
-def test_one_row_of_each_repeated_document_stays_whole(spark, tmp_path):
-    # Made-up words; each text has its own.
-    twice, nameless, mixed, leaked, other = (" ".join(f"{c}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)) for c in "vwxyz")
-    rows = [(1, twice), (1, twice), (None, nameless), (None, nameless), (None, mixed), (7, mixed), (5, mixed), (None, leaked), (3, other), (3, leaked)]
-    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in rows], "doc_id long, text string, lang string, n_chars long")
-    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stored(stage(spark, docs, str(tmp_path)), name.replace(" ", "-"))
-    left = sorted(((r.doc_id or 0, r.text) for r in docs.collect()))
-    assert left == [(0, nameless), (1, twice), (3, other), (5, mixed)]
+from tokenizers import Tokenizer
+
+from spamsift.llm.queries import tokenizer_file
+from spamsift.llm.quality import COMMON_WORDS
+
+
+def prose(seed, n=120):
+    """Words made up for the test, every third a common one."""
+    draw = random.Random(seed)
+    return " ".join(draw.choice(COMMON_WORDS["en"]) if i % 3 == 0 else "".join(draw.choices("abcdefghij", k=5)) for i in range(n))
+
+
+def test_what_is_left_after_all_stages(spark, tmp_path):
+    copied, shared, item = prose("copy"), prose("shared", 60), prose("item", 30)
+    texts = {i: prose(i) for i in range(40)} | {100: copied, 101: copied, 102: copied + " end", 103: None, 104: "too short",
+             105: prose(105) + " " + shared, 106: prose(106) + " " + shared, 107: prose(107) + " " + item}
+    rows = [(i, text, "en", "a", len(text or "")) for i, text in texts.items()] + [(0, texts[0], "en", "a", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {}
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        found[r.doc_id] = found.get(r.doc_id, 0) + r.length
+    whole = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    left = {i: texts[i] for i in [*range(40), 100]} | {105: prose(105), 106: prose(106)}
+    assert found == {i: len(whole.encode(text, add_special_tokens=False).ids) + 1 for i, text in left.items()}
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
