@@ -29,8 +29,10 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that pass the quality rules, and give every row its key."""
-    # The rules store each document before they judge it, so a key is drawn once.
-    return judge_quality(docs.withColumn("row_key", F.monotonically_increasing_id())).where("kept").select("document.*")
+    # Stored once with their keys, so that a key is drawn once and the rules carry no texts along.
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    kept = judge_quality(keyed, ["row_key"]).where("kept").select("document.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(keyed.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
