@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spamsift.llm.recurrence import found_elsewhere, in_batches, recurring_keys, text_bytes
-from spamsift.llm.rolling import Text, stretch_hashes, window_hashes
-from spamsift.llm.storage import stored
+from spamsift.llm.rolling import Text, mix, stretch_hashes, window_hashes
+from spamsift.llm.storage import short_lived_shuffles, stored
 from spamsift.llm.suffix_array import common_prefix_reaches, suffix_array
 
 #: Bytes of an anchor, and bits that hold a position within a batch.
@@ -66,7 +66,8 @@ def _anchors(text: Text, depth: int) -> tuple[np.ndarray, ...]:
         inside = first < ends[doc]
         first, last, doc = first[inside], last[inside], doc[inside]
         base = text.offsets[row]
-        found.append((hashes[place[first]], first + base, last + base, doc + row, place[first] + base))
+        # Chosen hashes are small ones; mixed, they spread evenly over ranges of numbers.
+        found.append((mix(hashes[place[first]]), first + base, last + base, doc + row, place[first] + base))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -276,8 +277,9 @@ def drop_earlier_strings(docs: DataFrame, depth: int = 100) -> DataFrame:
                          "removed": removed, "kept": pa.array(kept, pa.binary())})
 
     answers = recurring_keys(batches, keys_of, n_bytes)
-    sent = stored(batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(shared, _SENT_TYPES), "shared_stretches")
-    sent = _split_large_parts(sent, parts, depth)
+    with short_lived_shuffles(docs.sparkSession):
+        sent = stored(batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(shared, _SENT_TYPES), "shared_stretches")
+        sent = _split_large_parts(sent, parts, depth)
     found = sent.groupBy("part").applyInArrow(repeated, "batch int, row binary, begin binary, end binary")
     return batches.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, removed array<struct<start: int, end: int>>, kept binary")
