@@ -61,8 +61,11 @@ def prepare_model_data(lines: DataFrame, stop_words: DataFrame, seed: int = DEFA
     """
     corpus = cp.labelled(cp.prepare_corpus(lines, stop_words))
     rows = assign_holdout(corpus, seed=seed)
-    if checkpoint:
-        rows = cut_lineage(rows)
+    return model_data_of(cut_lineage(rows) if checkpoint else rows, checkpoint)
+
+
+def model_data_of(rows: DataFrame, checkpoint: bool = True) -> ModelData:
+    """Labelled rows that already have their holdout, with their class counts."""
     counts = {(r["is_test"], r["label"]): r["n"] for r in
               rows.groupBy("is_test", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
     g = counts.get
@@ -72,7 +75,7 @@ def prepare_model_data(lines: DataFrame, stop_words: DataFrame, seed: int = DEFA
                      n_test_ham=g((True, 0), 0), n_test_spam=g((True, 1), 0), checkpoint=checkpoint)
 
 
-def load_model_data(spark, folder: str, checkpoint: bool = True) -> ModelData:
-    """Model data of the landing tables in ``folder``."""
+def load_model_data(spark, folder: str, checkpoint: bool = True, lines: DataFrame | None = None) -> ModelData:
+    """Model data of the landing tables in ``folder``, or of only these of its ``lines``."""
     land = Landing(spark, folder)
-    return prepare_model_data(land.lines(), land.stop_words(), checkpoint=checkpoint)
+    return prepare_model_data(land.lines() if lines is None else lines, land.stop_words(), checkpoint=checkpoint)

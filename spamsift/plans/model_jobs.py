@@ -29,10 +29,13 @@ def model_data(spark: SparkSession, folder: str, checkpoint: bool = True) -> Mod
     return load_model_data(spark, folder, checkpoint=checkpoint)
 
 
-def count_group(md: ModelData, size: int, min_df: int, smoothing: float, fit_on: str = "train") -> nb.ScoreGroup:
-    """A single multinomial setting on vocabulary counts, fitted on train rows or on all labelled rows."""
+def count_group(md: ModelData, size: int, min_df: int, smoothing: float, fit_on: str = "train", basis: str = "all") -> nb.ScoreGroup:
+    """A single multinomial setting on vocabulary counts, fitted on train rows or on all labelled rows.
+
+    ``basis`` says which rows rank the vocabulary, as in ``ranked_terms``.
+    """
     s0, s1 = ("tf_train_ham", "tf_train_spam") if fit_on == "train" else ("tf_ham", "tf_spam")
-    vocab = ft.ranked_terms(md.stats, size, min_df).select("idx", "term", s0, s1).toPandas().sort_values("idx")
+    vocab = ft.ranked_terms(md.stats, size, min_df, basis).select("idx", "term", s0, s1).toPandas().sort_values("idx")
     if fit_on == "train":
         n0, n1 = md.n_train_ham, md.n_train_spam
     else:
