@@ -7,7 +7,7 @@ folder (``spark.checkpoint.dir``) and return the table as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spamsift.functions import text as tx
@@ -207,31 +207,35 @@ def upsert_corpus_increment(spark: SparkSession, folder: str, cutoff: str = INCR
 
 
 def write_deliveries_as_text(lines: DataFrame, path: str) -> None:
-    """Write each delivery ``(file_name, landed_at)`` as one UTF-8 text file, lines in order.
+    """Write each delivery ``(file_name, landed_at)`` as one UTF-8 text file, line by line and in order.
 
-    The lines of a delivery are joined with LF into one record; the text
-    writer ends the record with LF, so the file holds exactly the delivered
-    lines with a final LF.  A delivery is one sender file, so its text is
-    bounded by the file size.
+    Every line ends with LF.  The rows of a delivery meet in one task, which sorts them (on disk if need be) and
+    writes one after the other.
     """
-    # Rows loaded twice are identical, so a set of (line_no, value) per delivery drops them in the same shuffle.
-    body = (lines.groupBy("file_name", "landed_at")
-            .agg(F.array_sort(F.collect_set(F.struct("line_no", "value"))).alias("ls"))
-            .select("file_name", F.unix_micros("landed_at").alias("landed_us"),
-                    F.concat_ws("\n", F.col("ls.value")).alias("value")))
     # Deliveries are named by epoch microseconds, so folder names do not depend on a time zone.
-    body.write.partitionBy("file_name", "landed_us").text(path)
+    delivery = ["file_name", "landed_us"]
+    # A name that can't be null needs no conversion on writing, which would sort the rows anew.
+    rows = lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), F.unix_micros("landed_at").alias("landed_us"), "line_no", "value")
+    (rows.distinct().repartition(*delivery).sortWithinPartitions(*delivery, "line_no").drop("line_no")
+     .write.partitionBy(*delivery).text(path))
 
 
 def read_deliveries_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivery text files back with a declared one-column schema, one row per line."""
-    whole = spark.read.schema("value string, file_name string, landed_us bigint").text(path, wholetext=True)
-    parts = whole.select("file_name", F.timestamp_micros("landed_us").alias("landed_at"),
-                         F.split("value", "\n", -1).alias("ls"))
-    # The final LF leaves one empty piece after the last line.
-    parts = parts.select("file_name", "landed_at", F.slice("ls", 1, F.size("ls") - 1).alias("ls"))
-    out = parts.select("file_name", "landed_at", F.posexplode("ls").alias("p", "value"))
-    return out.select("file_name", "landed_at", (F.col("p") + 1).cast("long").alias("line_no"), "value")
+    """Read delivery text files back with a declared one-column schema, one row per line.
+
+    Large files are read in several blocks at once.  A line's number is its place in its block plus the lines of all
+    blocks before it, so no row and no task holds a whole file.
+    """
+    block = ["file_name", "landed_us", "block_start"]
+    rows = (spark.read.schema("value string, file_name string, landed_us bigint").option("lineSep", "\n").text(path)
+            .select("value", "file_name", "landed_us", F.col("_metadata.file_block_start").alias("block_start"), F.monotonically_increasing_id().alias("id")))
+    earlier = Window.partitionBy("file_name", "landed_us").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    # Ids count up by one along a block.
+    blocks = (rows.groupBy(*block).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+              .withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    return (rows.join(blocks, block)
+            .select("file_name", F.timestamp_micros("landed_us").alias("landed_at"),
+                    (F.col("id") - F.col("first_id") + F.col("lines_before") + 1).alias("line_no"), "value"))
 
 
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
