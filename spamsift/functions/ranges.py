@@ -53,3 +53,6 @@ DEFAULT_MAX_ITERS = int_range(*DEFAULT_MAX_ITER)          # 100, 110
 DEFAULT_REG_PARAMS = float_range(*DEFAULT_REG_PARAM)      # 0.0, 0.1, 0.2
 DEFAULT_ELASTIC_NET_PARAMS = float_range(*DEFAULT_ELASTIC_NET_PARAM)
 DEFAULT_THRESHOLDS = float_range(*DEFAULT_THRESHOLD)
+
+#: Widths of learned word vectors in a search.
+WORD_VECTOR_SIZES = [50, 100, 150]

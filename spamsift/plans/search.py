@@ -16,13 +16,16 @@ Work sharing, instead of one fit per trial:
 * TF-IDF settings of one width differ only by an IDF mask, so bucket document
   frequencies and class counts are computed once per width;
 * settings whose vocabulary or IDF vector is the same share one scoring or one
-  set of fits.
+  set of fits;
+* the logistic fits of a grid advance together, with one pass over the training
+  rows per step (``operators.logistic_grid``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
@@ -33,6 +36,7 @@ from pyspark.sql import types as T
 from spamsift.functions import ranges
 from spamsift.operators import features as ft
 from spamsift.operators import logistic as lg
+from spamsift.operators import logistic_grid as grid
 from spamsift.operators import naive_bayes as nb
 from spamsift.plans.model_data import ModelData
 
@@ -52,6 +56,8 @@ TRIAL_SCHEMA = T.StructType([
     T.StructField("n_correct", T.LongType()),
     T.StructField("accuracy", T.DoubleType()),
 ])
+#: Feature spaces whose logistic fits run at the same time; each keeps its vectors persisted meanwhile.
+OPEN_SPACES = 4
 TRIAL_COLUMNS = [f.name for f in TRIAL_SCHEMA.fields]
 
 
@@ -62,7 +68,7 @@ def accuracy_pct(n_correct: int, n_test: int) -> float | None:
 
 def trial_row(trial_id, featurizer, size, min_df, classifier, n_test, n_correct, model_type=None,
               smoothing=None, max_iter=None, reg_param=None, elastic_net_param=None, threshold=None) -> tuple:
-    return (int(trial_id), featurizer, int(size), int(min_df), classifier, model_type,
+    return (int(trial_id), featurizer, int(size), None if min_df is None else int(min_df), classifier, model_type,
             None if smoothing is None else float(smoothing),
             None if max_iter is None else int(max_iter),
             None if reg_param is None else float(reg_param),
@@ -191,101 +197,104 @@ def leaderboard(trials: DataFrame, k: int = 10) -> DataFrame:
 # ----------------------------------------------------------------- logistic regression grids
 
 
-def _featurizer_settings(md: ModelData, featurizer: str, sizes: Sequence[int], min_dfs: Sequence[int]):
-    """Yield ``(size, min_df, key, vectorize)``: ``vectorize(rows)`` adds a ``features`` column, the same for equal keys."""
-    if featurizer == "counts":
-        vocab = ft.collect_vocabularies(ft.vocabularies(md.stats, max(sizes), sorted(set(min_dfs))), [])
-        for m in sizes:
-            for d in min_dfs:
-                terms = list(vocab.get(d, {"term": np.zeros(0, dtype=object)})["term"][:m])
-                yield m, d, tuple(terms), (lambda rows, terms=terms: lg.count_vectors(rows, terms))
-    elif featurizer == "tfidf":
-        stats = ft.bucket_statistics(md.rows, sorted(set(sizes)))
-        for w in sizes:
-            for d in min_dfs:
-                idf = ft.idf_vector(stats[w]["df"], stats["n_rows"], d)
-                yield w, d, (w, idf.tobytes()), (lambda rows, w=w, idf=idf: lg.tfidf_vectors(rows, w, idf))
-    else:
-        raise ValueError(f"unknown featurizer {featurizer!r}")
+@dataclass(frozen=True)
+class FeatureSpace:
+    """Feature vectors that several featurizer settings read, each using some of the features."""
+
+    vectorize: Callable[[DataFrame], DataFrame]       # adds a ``features`` column
+    width: int
+    uses: dict[tuple[int, int | None], np.ndarray]    # (size, cut-off): the features of that setting
 
 
-def _penalty_chain(train, test, iters: Sequence[int], r: float, a: float, thresholds, tol: float) -> dict:
-    """{max_iter: correct counts per threshold} for one penalty.
+def _feature_spaces(md: ModelData, featurizer: str, sizes: Sequence[int], min_dfs: Sequence[int],
+                    basis: str) -> list[FeatureSpace]:
+    """The vector spaces that cover a featurizer grid.
 
-    The largest iteration cap is fitted first; a fit that converged before a
-    smaller cap is the same model, so it answers that cap too.
+    All vocabularies together make one space.  Hashed features have a space per
+    width; IDF scales a feature, which standardized fits undo, so a cut-off
+    matters only by the buckets whose IDF it sets to 0.
     """
-    out, done = {}, None
-    for mi in sorted(set(iters), reverse=True):
-        if done is not None and done[0] < mi:
-            out[mi] = done[1]
-            continue
-        model = lg.fit(train, mi, r, a, tol=tol)
-        out[mi] = lg.threshold_correct_counts(lg.spam_probability(model, test), thresholds)
-        done = (model.summary.totalIterations, out[mi])
-    return out
-
-
-def logistic_trials(md: ModelData, featurizer: str, sizes: Sequence[int], min_dfs: Sequence[int],
+    if featurizer == "counts":
+        got = ft.collect_vocabularies(ft.vocabularies(md.stats, max(sizes), sorted(set(min_dfs)), basis), [])
+        ranked_terms = {d: list(v["term"]) for d, v in got.items()}
+        union = sorted({t for terms in ranked_terms.values() for t in terms})
+        place = {t: i for i, t in enumerate(union)}
+        width = max(1, len(union))
+        uses = {}
+        for m in sizes:
+            for d in min_dfs:
+                uses[m, d] = np.zeros(width, dtype=bool)
+                uses[m, d][[place[t] for t in ranked_terms.get(d, [])[:m]]] = True
+        return [FeatureSpace(lambda rows: lg.count_vectors(rows, union), width, uses)]
+    if featurizer == "tfidf":
+        stats = ft.bucket_statistics(md.rows, sorted(set(sizes)))
+        return [FeatureSpace(lambda rows, w=w: lg.hashed_vectors(rows, w), w,
+                             {(w, d): ft.idf_vector(stats[w]["df"], stats["n_rows"], d) != 0 for d in min_dfs})
+                for w in sorted(set(sizes))]
+    if featurizer == "word2vec":
+        return [FeatureSpace(lambda rows, w=w: lg.word_vector_means(rows, md.rows, w), w,
+                             {(w, None): np.ones(w, dtype=bool)}) for w in sorted(set(sizes))]
+    raise ValueError(f"unknown featurizer {featurizer!r}")
+
+
+def _score_space(md: ModelData, space: FeatureSpace, penalties: Sequence[tuple], max_iters: Sequence[int],
+                 thresholds: Sequence[float], tol: float) -> dict[tuple, np.ndarray]:
+    """{(feature set, max_iter, penalty): correct counts per threshold} of all settings of a space."""
+    rows = space.vectorize(md.rows).select("is_test", "label", "features")
+    train = grid.pack_blocks(rows.where(~F.col("is_test"))).persist(StorageLevel.MEMORY_AND_DISK)
+    test = grid.pack_blocks(rows.where("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sets = {uses.tobytes(): uses for uses in space.uses.values()}
+        models = [(key, pen) for key in sets for pen in penalties]
+        stopped = grid.fit_grid(train, space.width, [grid.Fit(sets[key], *pen) for key, pen in models], max_iters, tol)
+        return {(key, cap, pen): hits for cap, fitted in stopped.items()
+                for (key, pen), hits in zip(models, grid.correct_counts(test, *fitted, thresholds))}
+    finally:
+        train.unpersist()
+        test.unpersist()
+
+
+def logistic_trials(md: ModelData, featurizer: str, sizes: Sequence[int], min_dfs: Sequence[int | None],
                     max_iters: Sequence[int], reg_params: Sequence[float], elastic_net_params: Sequence[float],
-                    thresholds: Sequence[float], first_trial_id: int = 1, parallelism: int = 32,
-                    tol: float = 1e-6) -> list[tuple]:
+                    thresholds: Sequence[float], first_trial_id: int = 1, tol: float = lg.DEFAULT_TOL,
+                    basis: str = "all") -> list[tuple]:
     """Trial rows for ``featurizer`` x logistic regression, in loop order.
 
-    Only distinct fits run (see ``operators.logistic``), once per distinct
-    feature set.  Each fit is a chain
-    of small distributed jobs whose time is mostly scheduling latency, so up to
-    ``parallelism`` fits run concurrently from driver threads.  A bounded
-    window of featurizer settings is open at a time; only their vectors are
-    persisted, and each setting releases them when its last fit finishes.
+    ``featurizer`` is 'counts', 'tfidf' or 'word2vec' (which has no cut-offs:
+    ``min_dfs=[None]``).  All fits of a feature space share their passes over the
+    rows (see ``operators.logistic_grid``); equal feature sets are fitted once.
     """
-
-
     sizes, min_dfs = list(sizes), list(min_dfs)
-    grids = [list(max_iters), list(reg_params), list(elastic_net_params), list(thresholds)]
-    if not sizes or not min_dfs or not all(grids):
+    axes = [list(max_iters), list(reg_params), list(elastic_net_params), list(thresholds)]
+    if not sizes or not min_dfs or not all(axes):
         return []
-    settings = list(_featurizer_settings(md, featurizer, sizes, min_dfs))
-    fits = lg.distinct_fits(*grids[:3])
-    chains: dict = {}
-    for (mi, r, a) in set(fits.values()):
-        chains.setdefault((r, a), []).append(mi)
-    workers = max(1, parallelism)
-    window = max(1, -(-workers // len(chains)) + 1)
-
-    def run_setting(fit_pool, vectorize) -> dict:
-        train = vectorize(md.train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        test = vectorize(md.test).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            futs = {pen: fit_pool.submit(_penalty_chain, train, test, iters, *pen, grids[3], tol)
-                    for pen, iters in chains.items()}
-            return {(mi, *pen): counts for pen, f in futs.items() for mi, counts in f.result().items()}
-        finally:
-            train.unpersist()
-            test.unpersist()
-
-    distinct = {key: vectorize for _, _, key, vectorize in settings}
-    results: dict = {}
-    if md.n_test > 0:
-        with ThreadPoolExecutor(max_workers=workers) as fit_pool, ThreadPoolExecutor(max_workers=window) as open_pool:
-            results = dict(zip(distinct, open_pool.map(lambda v: run_setting(fit_pool, v), distinct.values())))
+    fits = lg.distinct_fits(*axes[:3])
+    penalties = sorted({(r, a) for _, r, a in fits.values()})
+    spaces = _feature_spaces(md, featurizer, sizes, min_dfs, basis) if md.n_test else []
+    feature_set, hits = {}, []
+    with ThreadPoolExecutor(max_workers=OPEN_SPACES) as pool:
+        scored = pool.map(lambda s: _score_space(md, s, penalties, axes[0], axes[3], tol), spaces)
+        for no, (space, found) in enumerate(zip(spaces, scored)):
+            hits.append(found)
+            feature_set.update({setting: (no, uses.tobytes()) for setting, uses in space.uses.items()})
     rows, tid = [], first_trial_id
-    for m, d, key, _ in settings:
-        res = results.get(key, {})
-        for mi in grids[0]:
-            for r in grids[1]:
-                for a in grids[2]:
-                    counts = res.get(fits[(mi, r, a)])
-                    for t_no, t in enumerate(grids[3]):
-                        rows.append(trial_row(tid, featurizer, m, d, "logistic_regression", md.n_test,
-                                              counts[t_no] if counts else 0, max_iter=mi, reg_param=r,
-                                              elastic_net_param=a, threshold=t))
-                        tid += 1
+    for m in sizes:
+        for d in min_dfs:
+            no, key = feature_set.get((m, d), (None, None))
+            for mi in axes[0]:
+                for r in axes[1]:
+                    for a in axes[2]:
+                        counts = [0] * len(axes[3]) if no is None else hits[no][key, mi, fits[mi, r, a][1:]]
+                        for t, n_correct in zip(axes[3], counts):
+                            rows.append(trial_row(tid, featurizer, m, d, "logistic_regression", md.n_test, n_correct,
+                                                  max_iter=mi, reg_param=r, elastic_net_param=a, threshold=t))
+                            tid += 1
     return rows
 
 
-def default_logistic_search(md: ModelData, featurizer: str, parallelism: int = 32) -> DataFrame:
-    rows = logistic_trials(md, featurizer, ranges.DEFAULT_SIZES, ranges.DEFAULT_MIN_DFS, ranges.DEFAULT_MAX_ITERS,
-                           ranges.DEFAULT_REG_PARAMS, ranges.DEFAULT_ELASTIC_NET_PARAMS, ranges.DEFAULT_THRESHOLDS,
-                           parallelism=parallelism)
+def default_logistic_search(md: ModelData, featurizer: str, basis: str = "all") -> DataFrame:
+    sizes, min_dfs = ((ranges.WORD_VECTOR_SIZES, [None]) if featurizer == "word2vec"
+                      else (ranges.DEFAULT_SIZES, ranges.DEFAULT_MIN_DFS))
+    rows = logistic_trials(md, featurizer, sizes, min_dfs, ranges.DEFAULT_MAX_ITERS, ranges.DEFAULT_REG_PARAMS,
+                           ranges.DEFAULT_ELASTIC_NET_PARAMS, ranges.DEFAULT_THRESHOLDS, basis=basis)
     return trials_frame(md.rows.sparkSession, rows)

@@ -246,10 +246,11 @@ def sweep_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     return _frame(md, rows)
 
 
-def run_logistic_search(md: ModelData, featurizer: str) -> tuple[DataFrame, DataFrame]:
+def run_logistic_search(md: ModelData, featurizer: str, basis: str = "all") -> tuple[DataFrame, DataFrame]:
     """Score the default grid; write and return the trials and the best trial."""
-    trials = write_table(search.default_logistic_search(md, featurizer), f"trials_{featurizer}_logistic_regression")
-    return trials, write_table(search.best_trial(trials), f"best_trial_{featurizer}_logistic_regression")
+    trials = write_table(search.default_logistic_search(md, featurizer, basis),
+                         f"trials_{featurizer}_logistic_regression_{basis}")
+    return trials, write_table(search.best_trial(trials), f"best_trial_{featurizer}_logistic_regression_{basis}")
 
 
 def search_counts_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,6 +265,18 @@ def search_tfidf_logistic_regression(spark: SparkSession, folder: str) -> DataFr
     return trials
 
 
+def search_counts_logistic_regression_train_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary-count x logistic search with vocabularies ranked on training rows only."""
+    trials, _best = run_logistic_search(model_data(spark, folder), "counts", basis="train")
+    return trials
+
+
+def search_word2vec_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """162 trials: averaged word vectors of three widths x default logistic grid."""
+    trials, _best = run_logistic_search(model_data(spark, folder), "word2vec")
+    return trials
+
+
 def best_logistic_trial(spark: SparkSession, folder: str) -> DataFrame:
     """The winner of the logistic sweep on counts (950, 5): highest accuracy, earliest on ties."""
     return search.best_trial(sweep_logistic_regression(spark, folder))

@@ -1,8 +1,13 @@
 """Logistic regression on the five-document fixture."""
 
+import os
+
 import numpy as np
+import pytest
 
 from spamsift.operators import logistic as lg
+from spamsift.operators import logistic_grid as grid
+from spamsift.plans import model_jobs, search, search_jobs
 
 VOCAB = ["lunch", "win", "cash", "today"]
 DOCS = [(1, 1, ["win", "cash", "win"]), (2, 1, ["win", "prize"]), (3, 0, ["lunch", "today"]),
@@ -30,9 +35,7 @@ def test_zero_penalty_ignores_mixing():
 
 
 def test_threshold_curve_laws(spark, data_root):
-    import os
-
-    from spamsift.plans import model_jobs as mj
+    mj = model_jobs
     folder = os.path.join(data_root, "sf0.001")
     md = mj.model_data(spark, folder)
     curve = {r.threshold: r for r in mj.threshold_accuracy_curve(spark, folder).collect()}
@@ -42,3 +45,78 @@ def test_threshold_curve_laws(spark, data_root):
     pred = mj.logistic_regression_predict(spark, folder).collect()
     assert len(pred) == md.n_test
     assert all(r.prediction == (1 if r.p_spam > 0.5 else 0) for r in pred if abs(r.p_spam - 0.5) > 1e-12)
+
+
+def test_grid_fits_equal_single_fits(spark):
+    df = spark.createDataFrame(DOCS, "doc_id long, label int, filtered array<string>")
+    train = grid.pack_blocks(lg.count_vectors(df, VOCAB)).persist()
+    sets = [np.array(s, dtype=bool) for s in ([1, 1, 1, 1], [1, 0, 1, 0], [0, 0, 0, 0])]
+    penalties = [(0.1, 0.0), (0.1, 0.2), (0.2, 1.0)]
+    fits = [grid.Fit(uses, *pen) for uses in sets for pen in penalties]
+    coef, intercept = grid.fit_grid(train, len(VOCAB), fits, [200], tol=1e-9)[200]
+    for fit, w, b in zip(fits, coef, intercept):
+        words = [t for t, used in zip(VOCAB, fit.uses) if used]
+        single = lg.fit(lg.count_vectors(df, words), 500, fit.reg_param, fit.elastic_net_param, tol=1e-13)
+        assert np.allclose(w[fit.uses], single.coefficients.toArray()[:len(words)], atol=1e-5)
+        assert not w[~fit.uses].any() and b == pytest.approx(single.intercept, abs=1e-5)
+    probs = lg.spam_probability(lg.fit(lg.count_vectors(df, VOCAB), 500, 0.1, 0.0, tol=1e-13), lg.count_vectors(df, VOCAB))
+    cuts = [0.0, 0.1, 0.5, 1.0]
+    assert grid.correct_counts(train, coef[:1], intercept[:1], cuts).tolist() == [lg.threshold_correct_counts(probs, cuts)]
+
+
+def test_grid_stops_at_each_cap_as_if_it_ran_alone(spark):
+    df = spark.createDataFrame(DOCS, "doc_id long, label int, filtered array<string>")
+    train = grid.pack_blocks(lg.count_vectors(df, VOCAB)).persist()
+    fits = [grid.Fit(np.ones(4, dtype=bool), r, 0.0) for r in (0.0, 0.1)]
+    together = grid.fit_grid(train, 4, fits, [0, 2, 5])
+    for cap, (coef, intercept) in together.items():
+        alone = grid.fit_grid(train, 4, fits, [cap])[cap]
+        assert np.allclose(coef, alone[0]) and np.allclose(intercept, alone[1])
+    assert not together[0][0].any() and not np.allclose(together[2][0], together[5][0])
+
+
+@pytest.mark.parametrize("label, intercept", [(1, np.inf), (0, -np.inf), (None, 0.0)])
+def test_grid_without_two_classes(spark, label, intercept):
+    df = spark.createDataFrame([(label or 0, ["win"])] * 3, "label int, filtered array<string>")
+    train = grid.pack_blocks(lg.count_vectors(df if label is not None else df.limit(0), VOCAB))
+    coef, b = grid.fit_grid(train, 4, [grid.Fit(np.ones(4, dtype=bool), 0.1, 0.0)], [10])[10]
+    assert not coef.any() and b.tolist() == [intercept]
+
+
+def test_logistic_sweep_agrees_with_exact_fits(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    md = model_jobs.model_data(spark, folder)
+    trials = search_jobs.sweep_logistic_regression(spark, folder).collect()
+    assert [t.trial_id for t in trials] == list(range(1, 55)) and {t.n_test for t in trials} == {md.n_test}
+    vocab = [r.term for r in model_jobs.ft.ranked_terms(md.stats, 950, 5).orderBy("idx").collect()]
+    train = lg.count_vectors(md.train, vocab).select("label", "features").cache()
+    for r, a in [(0.1, 0.0), (0.2, 0.2)]:
+        exact = lg.spam_probability(lg.fit(train, 1000, r, a, tol=1e-12), lg.count_vectors(md.test, vocab)).collect()
+        for t in trials:
+            if (t.reg_param, t.elastic_net_param) == (r, a):
+                near = sum(abs(p.p_spam - t.threshold) < 1e-3 for p in exact)
+                right = sum((p.p_spam > t.threshold) == (p.label == 1) for p in exact)
+                assert abs(t.n_correct - right) <= (near if t.threshold else 0)
+
+
+def test_word_vector_search(spark, data_root):
+    md = model_jobs.model_data(spark, os.path.join(data_root, "sf0.001"))
+    trials, best = search_jobs.run_logistic_search(md, "word2vec")
+    rows = trials.orderBy("trial_id").collect()
+    assert [r.trial_id for r in rows] == list(range(1, 163))
+    assert [r.num_features for r in rows] == [w for w in (50, 100, 150) for _ in range(54)]
+    assert all(r.min_doc_freq is None and r.featurizer == "word2vec" for r in rows)
+    assert all(r.n_correct == md.n_test_spam for r in rows if r.threshold == 0.0 and r.reg_param > 0)
+    assert best.collect() == search.best_trial(trials).collect()
+
+
+def test_training_vocabularies_ignore_test_rows(spark, data_root):
+    md = model_jobs.model_data(spark, os.path.join(data_root, "sf0.001"))
+    axes = dict(max_iters=[30], reg_params=[0.1], elastic_net_params=[0.0], thresholds=[0.2, 0.5])
+    got = search.logistic_trials(md, "counts", [40, 60], [3], basis="train", **axes)
+    only_train = model_jobs.ft.term_statistics(md.train)
+    for i, size in enumerate([40, 60]):
+        vocab = [r.term for r in model_jobs.ft.ranked_terms(only_train, size, 3).collect()]
+        model = lg.fit(lg.count_vectors(md.train, vocab), 500, 0.1, 0.0, tol=1e-12)
+        want = lg.threshold_correct_counts(lg.spam_probability(model, lg.count_vectors(md.test, vocab)), [0.2, 0.5])
+        assert [row[12] for row in got[2 * i:2 * i + 2]] == want
