@@ -25,14 +25,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spamsift.functions import hashing
-
 
 def _class_sum(value, cond):
     return F.sum(F.when(cond, value).otherwise(F.lit(0))).cast("bigint")
@@ -108,37 +106,33 @@ def collect_vocabularies(vocab: DataFrame, columns: Sequence[str]) -> dict[int,
     return out
 
 
-def count_features_long(rows: DataFrame, vocab: DataFrame, key: Sequence[str] = ("file_name", "line_no"),
+def vector_entries(rows: DataFrame, vector: str, key: Sequence[str]) -> DataFrame:
+    """``idx, value`` of every stored entry of a sparse vector column, one row each."""
+    v = F.unwrap_udt(F.col(vector))
+    return (rows.select(*key, F.explode(F.arrays_zip(v["indices"].alias("idx"), v["values"].alias("value"))).alias("e"))
+            .select(*key, "e.idx", "e.value"))
+
+
+def count_features_long(rows: DataFrame, terms: Sequence[str], key: Sequence[str] = ("file_name", "line_no"),
                         tokens: str = "filtered") -> DataFrame:
-    """Long-form count features: one row per (row key, vocabulary idx) with value > 0.
+    """Long-form count features: one row per (row key, index in ``terms``) with value > 0.
 
-    The vocabulary (bounded by its size) is broadcast.  Grouping by the row
-    key reuses the corpus's partitioning by that key when the rows come straight
-    from the corpus plan; rows read back from a checkpoint are regrouped with
-    one shuffle of partial counts.
+    A row's terms are counted where the row is, so nothing is shuffled.
     """
-    key = list(key)
-    v = F.broadcast(vocab.select("term", "idx"))
-    e = rows.select(*key, F.explode(tokens).alias("term"))
-    return (e.join(v, "term").groupBy(*key, "idx")
-            .agg(F.count(F.lit(1)).cast("double").alias("value")))
+    if not len(terms):
+        return rows.limit(0).select(*key, F.lit(0).alias("idx"), F.lit(0.0).alias("value"))
+    model = CountVectorizerModel.from_vocabulary(list(terms), inputCol=tokens, outputCol="counts")
+    return vector_entries(model.transform(rows), "counts", key)
 
 
 # ---------------------------------------------------------------- hashing
 
 
-def hashed_tokens(rows: DataFrame, tokens: str = "filtered") -> DataFrame:
-    """Add ``hashes``: the signed term hash of every token, in order."""
-    return rows.withColumn("hashes", hashing.term_hashes(tokens))
-
-
 def hashing_tf_long(rows: DataFrame, width: int, key: Sequence[str] = ("file_name", "line_no"),
                     tokens: str = "filtered") -> DataFrame:
-    """Long-form hashed counts: one row per (row key, bucket) holding at least one term."""
-    key = list(key)
-    h = hashed_tokens(rows.select(*key, tokens), tokens)
-    e = h.select(*key, F.explode(F.transform("hashes", lambda x: F.pmod(x, F.lit(width)))).alias("idx"))
-    return e.groupBy(*key, "idx").agg(F.count(F.lit(1)).cast("double").alias("value"))
+    """Long-form hashed counts: one row per (row key, bucket) holding at least one term, without a shuffle."""
+    hashed = HashingTF(numFeatures=width, inputCol=tokens, outputCol="counts").transform(rows)
+    return vector_entries(hashed, "counts", key)
 
 
 def bucket_statistics(rows: DataFrame, widths: Sequence[int], tokens: str = "filtered") -> dict:
@@ -175,17 +169,15 @@ def bucket_statistics(rows: DataFrame, widths: Sequence[int], tokens: str = "fil
 
 
 def bucket_document_frequency(rows: DataFrame, widths: Sequence[int], tokens: str = "filtered") -> DataFrame:
-    """``num_features, idx, df`` for every bucket of every width (all buckets, zeros included)."""
-    parts = []
+    """``num_features, idx, df`` for every bucket of every width (all buckets, zeros included), in one scan."""
+    df = rows.select(tokens)
     for w in widths:
-        vec = HashingTF(numFeatures=w, inputCol=tokens, outputCol="v", binary=True).transform(rows.select(tokens))
-        s = vec.agg(Summarizer.sum(F.col("v")).alias("s"))
-        parts.append(s.select(F.lit(w).cast("int").alias("num_features"),
-                              F.posexplode(vector_to_array("s")).alias("idx", "df")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("num_features", F.col("idx").cast("int"), F.col("df").cast("bigint"))
+        df = HashingTF(numFeatures=w, inputCol=tokens, outputCol=f"v{w}", binary=True).transform(df)
+    sums = df.agg(*[vector_to_array(Summarizer.sum(F.col(f"v{w}"))).alias(f"s{w}") for w in widths])
+    by_width = F.array(*[F.struct(F.lit(w).cast("int").alias("num_features"), F.col(f"s{w}").alias("s")) for w in widths])
+    return (sums.select(F.explode(by_width).alias("b"))
+            .select("b.num_features", F.posexplode("b.s").alias("idx", "df"))
+            .select("num_features", "idx", F.col("df").cast("bigint")))
 
 
 def idf_vector(df: np.ndarray, n_rows: int, min_doc_freq: int) -> np.ndarray:

@@ -29,12 +29,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spamsift.functions import hashing
-
 # ------------------------------------------------------------------ fitting
 
 
@@ -144,7 +143,7 @@ class ScoreGroup:
                 const[b] += cum_not[:, min(m, s.shape[1])]
         return const, ln_t
 
-    def _occurrences(self, row_of: np.ndarray, flat_terms: np.ndarray, flat_hashes_fn):
+    def _occurrences(self, row_of: np.ndarray, flat_terms: np.ndarray, buckets=None):
         """(rows, bands, per-occurrence values) of the features present in the batch."""
         lam = self.smoothing
         if self.kind in ("counts", "bernoulli"):
@@ -167,22 +166,20 @@ class ScoreGroup:
                                        np.ones((len(idx), 1))], axis=1)
             bands = np.searchsorted(np.asarray(self.sizes), idx, side="right")
             return rows, bands, vals
-        # tfidf: every occurrence falls in a bucket; zero-idf buckets add nothing.
-        w = self.sizes[0]
-        b = flat_hashes_fn(w)
-        x = self.idf[b]
-        keep = x != 0
-        rows, b, x = row_of[keep], b[keep], x[keep]
-        s = self.class_sums[:, b] * x[None, :]
-        vals = np.concatenate([x[:, None] * np.log(s[0][:, None] + lam), x[:, None] * np.log(s[1][:, None] + lam),
-                               x[:, None]], axis=1)
+        # tfidf: buckets with their counts; zero-idf buckets add nothing.
+        rows, b, count = buckets[self.sizes[0]]
+        keep = self.idf[b] != 0
+        rows, b, count = rows[keep], b[keep], count[keep]
+        s = self.class_sums[:, b] * self.idf[b]
+        x = (count * self.idf[b])[:, None]
+        vals = np.concatenate([x * np.log(s[0][:, None] + lam), x * np.log(s[1][:, None] + lam), x], axis=1)
         return rows, np.zeros(len(rows), dtype=np.int64), vals
 
-    def scores(self, row_of: np.ndarray, n_rows: int, flat_terms: np.ndarray, flat_hashes_fn) -> np.ndarray:
+    def scores(self, row_of: np.ndarray, n_rows: int, flat_terms: np.ndarray, buckets=None) -> np.ndarray:
         """Class scores (n_rows, bands, 2, L) for one batch."""
         lam_n = len(self.smoothing)
         nb = len(self.sizes)
-        rows, bands, vals = self._occurrences(row_of, flat_terms, flat_hashes_fn)
+        rows, bands, vals = self._occurrences(row_of, flat_terms, buckets)
         cum = _banded_cumsums(n_rows, rows, bands, vals, nb)
         const, ln_t = self._constants()
         sums = cum[..., : 2 * lam_n].reshape(n_rows, nb, 2, lam_n)
@@ -198,17 +195,14 @@ def _flatten(tokens: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return row_of, flat
 
 
-def _lazy_hashes(flat: np.ndarray):
-    """Buckets of a batch's terms per width, hashing each term once and each width once."""
-    cache: dict = {}
+def _hashed(pdf: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, buckets, counts) of a batch's hashed terms at ``width``."""
+    row_of, at = _flatten(pdf[f"at_{width}"])
+    return row_of, at.astype(np.int64), _flatten(pdf[f"n_{width}"])[1].astype(np.float64)
+
 
-    def get(width: int) -> np.ndarray:
-        if "h" not in cache:
-            cache["h"] = hashing.murmur3_32(list(flat))
-        if width not in cache:
-            cache[width] = hashing.bucket_of_hash(cache["h"], width)
-        return cache[width]
-    return get
+def _widths(groups: Sequence[ScoreGroup]) -> list[int]:
+    return sorted({g.sizes[0] for g in groups if g.kind == "tfidf"})
 
 
 GRID_COUNTS_SCHEMA = "group_no int, band int, lam_no int, n_rows long, n_correct long"
@@ -225,10 +219,10 @@ def grid_correct_counts(groups: Sequence[ScoreGroup], tokens: str = "filtered",
             if n == 0:
                 continue
             row_of, flat = _flatten(pdf[tokens])
-            hashes = _lazy_hashes(flat)
+            buckets = {w: _hashed(pdf, w) for w in _widths(groups)}
             y = pdf[label].to_numpy(dtype=np.int64)
             for g_no, g in enumerate(groups):
-                sc = g.scores(row_of, n, flat, hashes)
+                sc = g.scores(row_of, n, flat, buckets)
                 pred = (sc[:, :, 1, :] > sc[:, :, 0, :]).astype(np.int64)         # (n, nb, L)
                 hit = pred == y[:, None, None]
                 mask_col = g.tag.get("mask")
@@ -259,7 +253,12 @@ def grid_counts(test_rows: DataFrame, groups: Sequence[ScoreGroup], tokens: str
     where that column is true (for example its own holdout).
     """
     masks = sorted({g.tag["mask"] for g in groups if g.tag.get("mask")})
-    partial = (test_rows.select("label", tokens, *masks)
+    rows, hashed = test_rows, []
+    for w in _widths(groups):
+        rows = HashingTF(numFeatures=w, inputCol=tokens, outputCol=f"hashed_{w}").transform(rows)
+        v = F.unwrap_udt(F.col(f"hashed_{w}"))
+        hashed += [v["indices"].alias(f"at_{w}"), v["values"].alias(f"n_{w}")]
+    partial = (rows.select("label", tokens, *masks, *hashed)
                .mapInPandas(grid_correct_counts(groups, tokens), GRID_COUNTS_SCHEMA))
     return partial.groupBy("group_no", "band", "lam_no").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_correct").alias("n_correct"))
@@ -269,15 +268,15 @@ SCORE_TYPE = T.StructType([T.StructField("score_0", T.DoubleType()), T.StructFie
 
 
 def row_scorer(group: ScoreGroup):
-    """A pandas UDF giving ``(score_0, score_1)`` per row for a single-setting group."""
-    if len(group.sizes) != 1 or len(group.smoothing) != 1:
-        raise ValueError("row scoring needs exactly one setting")
+    """A pandas UDF giving ``(score_0, score_1)`` per row for a single-setting group on a vocabulary."""
+    if len(group.sizes) != 1 or len(group.smoothing) != 1 or group.kind == "tfidf":
+        raise ValueError("row scoring needs exactly one setting on a vocabulary")
 
     @F.pandas_udf(SCORE_TYPE)
     def score(tokens: pd.Series) -> pd.DataFrame:
         n = len(tokens)
         row_of, flat = _flatten(tokens)
-        sc = group.scores(row_of, n, flat, _lazy_hashes(flat))[:, 0, :, 0]
+        sc = group.scores(row_of, n, flat)[:, 0, :, 0]
         return pd.DataFrame({"score_0": sc[:, 0], "score_1": sc[:, 1]})
     return score
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spamsift.functions import hashing, ranges
+from spamsift.functions import ranges
 from spamsift.operators import corpus as cp
 from spamsift.operators import features as ft
 from spamsift.operators.split import assign_holdout
@@ -47,8 +47,9 @@ def fit_vocabulary(spark: SparkSession, folder: str, size: int = COUNT_SIZE, min
 def count_features(spark: SparkSession, folder: str, size: int = COUNT_SIZE, min_df: int = COUNT_MIN_DF) -> DataFrame:
     """Long-form vocabulary counts of every labelled row."""
     md = _data(spark, folder)
-    vocab = ft.ranked_terms(md.stats, size, min_df)
-    return ft.count_features_long(md.rows, vocab).select("file_name", "line_no", F.col("idx").cast("int"), "value")
+    # The vocabulary is bounded by its size.
+    terms = [r.term for r in ft.ranked_terms(md.stats, size, min_df).orderBy("idx").select("term").collect()]
+    return ft.count_features_long(md.rows, terms)
 
 
 def vocabulary_by_min_doc_freq(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +65,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, folder: str, width: int = INSPECT_WIDTH) -> DataFrame:
     """Long-form hashed term counts of every labelled row."""
-    return ft.hashing_tf_long(_data(spark, folder).rows, width).select(
-        "file_name", "line_no", F.col("idx").cast("int"), "value")
+    return ft.hashing_tf_long(_data(spark, folder).rows, width)
 
 
 def _idf_table(rows: DataFrame, n_rows: int, width: int, min_doc_freq: int) -> DataFrame:
@@ -88,8 +88,7 @@ def tfidf_features(spark: SparkSession, folder: str, width: int = TFIDF_WIDTH,
     counts = ft.hashing_tf_long(md.rows, width)
     # The IDF table has one row per bucket: bounded by the width.
     out = counts.join(F.broadcast(idf.select("idx", "idf")), "idx")
-    return out.select("file_name", "line_no", F.col("idx").cast("int"),
-                      (F.col("value") * F.col("idf")).alias("value"))
+    return out.select("file_name", "line_no", "idx", (F.col("value") * F.col("idf")).alias("value"))
 
 
 def idf_by_width(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +98,7 @@ def idf_by_width(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_bucket_collisions(spark: SparkSession, folder: str, width: int = INSPECT_WIDTH) -> DataFrame:
     """Buckets holding two or more distinct corpus terms, with the terms in code-point order."""
-    stats = _data(spark, folder).stats.select("term")
-    b = stats.select("term", F.pmod(F.element_at(hashing.term_hashes(F.array("term")), 1),
-                                    F.lit(width)).cast("int").alias("idx"))
+    terms = _data(spark, folder).stats.select("term", F.array("term").alias("alone"))
+    b = ft.hashing_tf_long(terms, width, key=["term"], tokens="alone")
     g = b.groupBy("idx").agg(F.count(F.lit(1)).alias("n_terms"), F.sort_array(F.collect_list("term")).alias("terms"))
     return g.where(F.col("n_terms") >= 2)

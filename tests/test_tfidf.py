@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from compare import data_dir, normalized
-from spamsift.functions.hashing import murmur3_32
+from murmur import term_hash
 from spamsift.plans import feature_jobs as fj
 from spamsift.plans import search_jobs as sj
 from spamsift.plans.model_sql import LABELLED_CTE
@@ -27,7 +27,7 @@ def _con(folder):
     con.execute("SET TimeZone = 'UTC'")
     for t in ("sms_lines", "stop_words"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    con.create_function("mm3", lambda s: int(murmur3_32([s])[0]), [duckdb.sqltypes.VARCHAR], duckdb.sqltypes.BIGINT,
+    con.create_function("mm3", term_hash, [duckdb.sqltypes.VARCHAR], duckdb.sqltypes.BIGINT,
                         side_effects=False)
     return con
 
