@@ -2,9 +2,10 @@
 
 Featurizers are fitted on all labelled rows by default (test rows shape the
 vocabulary and IDF, the classic holdout setup); ``basis='train'`` variants
-use training rows only.  The prepared rows and their term statistics are
-checkpointed to the shared folder so that the many jobs of a search read them
-back instead of recomputing the corpus.
+use training rows only.  The prepared rows are written to the shared folder,
+test rows apart from training rows, so that the many jobs of a search read only
+the part and the columns they need instead of recomputing the corpus.  Their term
+statistics are checkpointed there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from spamsift.operators import corpus as cp
 from spamsift.operators import features as ft
 from spamsift.operators.split import DEFAULT_SEED, assign_holdout
 from spamsift.plans.tables import Landing
-from spamsift.session import cut_lineage
+from spamsift.session import cut_lineage, new_table_dir
 
 
 @dataclass
@@ -52,16 +53,21 @@ class ModelData:
 
 def prepare_model_data(lines: DataFrame, stop_words: DataFrame, seed: int = DEFAULT_SEED,
                        checkpoint: bool = True) -> ModelData:
-    """Labelled rows with their holdout, checkpointed, and their class counts.
+    """Labelled rows with their holdout, written as a table, and their class counts.
 
-    The checkpoint cuts the lineage so the many jobs of a search read the
-    corpus instead of recomputing it.  A checkpointed frame no longer carries
-    the line-key partitioning, so regrouping its rows by line shuffles their
-    (map-side reduced) partial results.
+    A table read back no longer carries the line-key partitioning, so
+    regrouping its rows by line shuffles their (map-side reduced) partial results.
     """
     corpus = cp.labelled(cp.prepare_corpus(lines, stop_words))
     rows = assign_holdout(corpus, seed=seed)
-    return model_data_of(cut_lineage(rows) if checkpoint else rows, checkpoint)
+    return model_data_of(_stored(rows) if checkpoint else rows, checkpoint)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table with a folder for each value of ``is_test``."""
+    path = new_table_dir(rows.sparkSession, "labelled_rows")
+    rows.write.partitionBy("is_test").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def model_data_of(rows: DataFrame, checkpoint: bool = True) -> ModelData:

@@ -54,8 +54,11 @@ def test_grid_scoring_shuffles_only_setting_counts(spark, data_root, stop_words)
 def test_count_features_reuse_line_partitioning_of_the_corpus_plan(spark, data_root, stop_words):
     from spamsift.operators import features as ft
     rows = cp.labelled(cp.prepare_corpus(_lines(spark, data_root), stop_words))
-    vocab = F.broadcast(spark.createDataFrame([("win", 0), ("", 1)], "term string, idx int"))
-    plan = _plan(ft.count_features_long(rows, vocab))
-    main = plan.split("BroadcastExchange")[0]
-    assert main.count("Exchange hashpartitioning") == 1
-    assert "Exchange hashpartitioning(file_name" in main and "idx" not in main.split("Exchange hashpartitioning")[1][:60]
+    plan = _plan(ft.count_features_long(rows, ["win", ""]))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(file_name" in plan
+
+
+def test_jobs_on_test_rows_read_their_folder_and_columns_only(spark, data_root, stop_words):
+    md = prepare_model_data(_lines(spark, data_root), stop_words)
+    plan = _plan(md.test.select("label"))
+    assert "PartitionFilters: [isnotnull(is_test" in plan and "ReadSchema: struct<label:int>" in plan
