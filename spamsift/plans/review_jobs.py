@@ -5,13 +5,13 @@ All use vocabulary counts and multinomial Naive Bayes; the default setting is th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spamsift.operators import features as ft
 from spamsift.operators import log_odds as lo
 from spamsift.operators import naive_bayes as nb
-from spamsift.operators.split import holdout_bucket, holdout_key
+from spamsift.operators.split import BUCKETS, DEFAULT_TEST_FRACTION, holdout_bucket, holdout_key
 from spamsift.plans import search
 from spamsift.plans.corpus_jobs import batch_date
 from spamsift.plans.model_data import ModelData, load_model_data, model_data_of
@@ -22,10 +22,6 @@ from spamsift.sources.landed import distinct_inbound, latest_delivery
 FOLDS = 10
 
 
-def _class_sums(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.count_if(F.col("label") == 0).alias("ham"), F.count_if(F.col("label") == 1).alias("spam"))
-
-
 def out_of_fold_predictions(md: ModelData, size: int, min_df: int, smoothing: float) -> DataFrame:
     """Every labelled row judged by a model of the nine folds that it isn't in.
 
@@ -35,17 +31,17 @@ def out_of_fold_predictions(md: ModelData, size: int, min_df: int, smoothing: fl
     vocabulary = ft.ranked_terms(md.stats, size, min_df).select("term", F.col("tf_ham").alias("all_ham"), F.col("tf_spam").alias("all_spam"))
     tokens = rows.select("fold", "label", F.explode("filtered").alias("term")).join(F.broadcast(vocabulary.select("term")), "term")
     every = vocabulary.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
-    others = (every.join(_class_sums(tokens, "fold", "term"), ["fold", "term"], "left").fillna(0, ["ham", "spam"])
+    others = (every.join(lo.class_sums(tokens, "fold", "term"), ["fold", "term"], "left").fillna(0, ["ham", "spam"])
               .select("fold", "term", (F.col("all_ham") - F.col("ham")).alias("ham"), (F.col("all_spam") - F.col("spam")).alias("spam")))
-    sizes = _class_sums(rows, "fold").select("fold", (F.lit(md.n_train_ham + md.n_test_ham) - F.col("ham")).alias("n_ham"),
-                                             (F.lit(md.n_train_spam + md.n_test_spam) - F.col("spam")).alias("n_spam"))
+    sizes = lo.class_sums(rows, "fold").select("fold", (F.lit(md.n_train_ham + md.n_test_ham) - F.col("ham")).alias("n_ham"),
+                                               (F.lit(md.n_train_spam + md.n_test_spam) - F.col("spam")).alias("n_spam"))
     return lo.score_rows(rows, "fold", lo.term_log_odds(others, "fold", smoothing), sizes, smoothing)
 
 
 def find_mislabelled_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled lines that a model which never saw them puts in the other class, with their text, for someone to check."""
     doubted = (out_of_fold_predictions(load_model_data(spark, folder), BEST_SIZE, BEST_MIN_DF, BEST_SMOOTHING)
-               .where("prediction <> label").drop("prediction"))
+               .where("prediction <> label").drop("prediction", "log_odds"))
     doubted = write_table(doubted, "doubted_labels")
     key = ["file_name", "line_no"]
     # Only lines in doubt are grouped, so the texts of all others stay where they are.
@@ -61,30 +57,57 @@ def monthly_predictions(rows: DataFrame, size: int, min_df: int, smoothing: floa
     """
     # One entry per month of the corpus.
     months = F.array(*[F.lit(r.month) for r in rows.select("month").where("month IS NOT NULL").distinct().orderBy("month").collect()] or [F.lit(None).cast("date")])
-    later = F.explode(F.filter(months, lambda m: m > F.col("month"))).alias("month")
-    sums = lambda *names: [F.sum(c).alias(c) for c in names]
-    counts = (rows.select("month", "label", F.explode("filtered").alias("term"))
-              .groupBy("month", "term").agg(F.count_if(F.col("label") == 0).alias("ham"), F.count_if(F.col("label") == 1).alias("spam")))
-    documents = rows.select("month", F.explode(F.array_distinct("filtered")).alias("term")).groupBy("month", "term").agg(F.count(F.lit(1)).alias("df"))
-    before = (counts.join(documents, ["month", "term"]).select(later, "term", "ham", "spam", "df")
-              .groupBy("month", "term").agg(*sums("ham", "spam", "df")).where(F.col("df") >= min_df))
-    most_used = Window.partitionBy("month").orderBy((F.col("ham") + F.col("spam")).desc(), "term")
-    vocabulary = before.withColumn("rank", F.row_number().over(most_used)).where(F.col("rank") <= size)
-    sizes = (_class_sums(rows, "month").select(later, F.col("ham").alias("n_ham"), F.col("spam").alias("n_spam"))
-             .groupBy("month").agg(*sums("n_ham", "n_spam")))
+    vocabulary, sizes = lo.growing_models(rows, "month", F.filter(months, lambda m: m > F.col("month")), size, min_df)
     return lo.score_rows(rows, "month", lo.term_log_odds(vocabulary, "month", smoothing), sizes, smoothing), sizes
 
 
+def holdout_results(judged: DataFrame, by: str) -> DataFrame:
+    """Rows judged by each model ``by``: all, right ones, spam missed and ham taken for spam."""
+    cell = lambda label, prediction: F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
+    return judged.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),
+        cell(1, 0).alias("n_missed_spam"), cell(0, 1).alias("n_false_spam"))
+
+
+_RESULTS = ["n_test", "n_correct", "n_missed_spam", "n_false_spam"]
+
+
+def _with_accuracy(results: DataFrame, by: str) -> DataFrame:
+    return results.select(by, (F.col("n_ham") + F.col("n_spam")).alias("n_train"), *_RESULTS,
+                          (F.try_divide("n_correct", "n_test") * 100).alias("accuracy"))
+
+
 def backtest_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """How well a model of all earlier months judges each month's lines, to see whether spam outgrows the model."""
     rows = load_model_data(spark, folder).rows.withColumn("month", F.trunc(batch_date("file_name"), "month"))
     judged, sizes = monthly_predictions(rows, BEST_SIZE, BEST_MIN_DF, BEST_SMOOTHING)
-    cell = lambda label, prediction: F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
-    counts = judged.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),
-        cell(1, 0).alias("n_missed_spam"), cell(0, 1).alias("n_false_spam"))
-    return counts.join(sizes, "month").select("month", (F.col("n_ham") + F.col("n_spam")).alias("n_train"), "n_test", "n_correct", "n_missed_spam",
-                                              "n_false_spam", (F.col("n_correct") / F.col("n_test") * 100).alias("accuracy"))
+    return _with_accuracy(holdout_results(judged, "month").join(sizes, "month"), "month")
+
+
+#: Parts of the training rows on the learning curve, and the holdout numbers that training rows have.
+TENTHS = 10
+TRAIN_BUCKETS = round(BUCKETS * (1 - DEFAULT_TEST_FRACTION))
+
+
+def accuracy_by_tenths(md: ModelData, size: int, min_df: int, smoothing: float) -> DataFrame:
+    """Holdout results of ten models, fitted on one tenth of the training rows, on two tenths, and so on up to all.
+
+    A row's tenth follows from its holdout number, so a larger part holds all rows of the smaller ones.
+    """
+    width = TRAIN_BUCKETS // TENTHS
+    train = md.train.withColumn("tenths", (F.floor(holdout_bucket(holdout_key()) / width) + 1).cast("int"))
+    vocabulary, sizes = lo.growing_models(train, "tenths", F.sequence(F.col("tenths"), F.lit(TENTHS)), size, min_df)
+    parts = F.sequence(F.lit(1), F.lit(TENTHS))
+    # A part may be empty; its model then knows no terms and predicts ham.
+    sizes = md.rows.sparkSession.range(1).select(F.explode(parts).alias("tenths")).join(sizes, "tenths", "left").fillna(0)
+    test = md.test.withColumn("tenths", F.explode(parts))
+    judged = lo.score_rows(test, "tenths", lo.term_log_odds(vocabulary, "tenths", smoothing), sizes, smoothing)
+    return _with_accuracy(sizes.join(holdout_results(judged, "tenths"), "tenths", "left").fillna(0, _RESULTS), "tenths")
+
+
+def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How holdout accuracy grows with the share of training lines used, to decide whether more labelling still pays."""
+    return accuracy_by_tenths(load_model_data(spark, folder), BEST_SIZE, BEST_MIN_DF, BEST_SMOOTHING)
 
 
 def explain_messages(messages: DataFrame, md: ModelData, size: int, min_df: int, smoothing: float) -> DataFrame:

@@ -7,10 +7,13 @@ from spamsift.plans import corpus_jobs as cj
 from spamsift.plans import corpus_sql as cs
 from spamsift.plans import feature_jobs as fj
 from spamsift.plans import hashing_sql as hs
+from spamsift.plans import inbound_jobs as ij
+from spamsift.plans import inbound_sql as iq
 from spamsift.plans import model_jobs as mj
 from spamsift.plans import model_sql as ms
 from spamsift.plans import requests as rq
 from spamsift.plans import requests_sql as rs
+from spamsift.plans import review_jobs as rj
 from spamsift.plans import search_jobs as sj
 
 CASES = [
@@ -44,6 +47,9 @@ CASES = [
     (mj.score_inbound_messages, ms.INBOUND_SCORES_SQL),
     (mj.inbound_spam_share_by_sender, ms.INBOUND_SPAM_BY_SENDER_SQL),
     (mj.inbound_spam_share_by_channel_day, ms.INBOUND_SPAM_BY_CHANNEL_DAY_SQL),
+    (ij.choose_messages_to_label, iq.TEXTS_TO_LABEL_SQL),
+    (ij.track_spam_campaigns, iq.SPAM_CAMPAIGNS_SQL),
+    (rj.learning_curve, iq.LEARNING_CURVE_SQL),
     (sj.sweep_naive_bayes, ms.SMOOTHING_SWEEP_TRIALS_SQL),
     (sj.sweep_count_vectorizer, ms.COUNT_SWEEP_TRIALS_SQL),
     (sj.search_counts_naive_bayes, ms.COUNT_NAIVE_BAYES_TRIALS_SQL),
