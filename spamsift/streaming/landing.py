@@ -4,10 +4,9 @@ Landed lines arrive as files in a folder and are read with Structured
 Streaming (declared schema, file source).  Each micro-batch is handled in
 ``foreachBatch`` and written to logs partitioned by ``batch_id``:
 
-* ``corpus_log``  -- the versions of every line seen in the batch (latest per
-  line within the batch), with label and filtered tokens, or ``has_tab``
-  false for a version that removes the line; partitioned by batch and by a
-  hash bucket of the file name;
+* ``corpus_log``  -- every delivered version of every line seen in the batch, with
+  label and filtered tokens, or ``has_tab`` false for a version that removes the
+  line; partitioned by batch and by a hash bucket of the file name;
 * ``term_log``    -- per-term changes to the statistics: the new version's
   terms added, the replaced version's terms withdrawn;
 * ``quarantine_log`` -- versions without a tab;
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from spamsift.functions import text as tx
 from spamsift.operators import corpus as cp
 from spamsift.plans.tables import write_table
-from spamsift.sources.landed import LANDED_LINES_SCHEMA, latest_delivery
+from spamsift.sources.landed import LANDED_LINES_SCHEMA
 
 VERSION_COLUMNS = ["file_name", "line_no", "landed_at", "has_tab", "label", "filtered"]
 
@@ -97,9 +96,12 @@ TERM_DELTA_SCHEMA = "term string, tf bigint, df bigint, tf_ham bigint, df_ham bi
 
 
 def line_versions(batch: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Latest version per line within a batch, cleaned; versions without a tab keep only the key."""
-    latest = latest_delivery(batch, ("value",))
-    tok = latest.select("file_name", "line_no", "landed_at", tx.has_tab("value").alias("has_tab"),
+    """Every delivered version of each line in a batch, cleaned; versions without a tab keep only the key.
+
+    A version replaced within its batch stays too, as the corpus may be asked for as it stood before the replacement.
+    """
+    delivered = batch.dropDuplicates(["file_name", "line_no", "landed_at"])
+    tok = delivered.select("file_name", "line_no", "landed_at", tx.has_tab("value").alias("has_tab"),
                         tx.encode_label(tx.label_name("value")).alias("label"),
                         F.coalesce(tx.clean_tokens(tx.normalize_text(tx.text_part("value"))),
                                    F.array().cast("array<string>")).alias("raw"))
@@ -201,12 +203,13 @@ def corpus_batch_writer(stop_words: DataFrame, paths: CorpusStreamPaths, with_te
             if with_terms:
                 # The batch's buckets are bounded by LOG_BUCKETS; filtering on them prunes the log's folders.
                 touched = [r.bucket for r in versions.select("bucket").distinct().collect()]
-                keys = versions.select("file_name", "line_no")
+                newest = current_versions(versions)
+                keys = newest.select("file_name", "line_no")
                 known = read_versions(spark, paths, before_batch=batch_id)
                 prev = current_versions(known.where(F.col("bucket").isin(touched))
                                         .join(keys, ["file_name", "line_no"], "left_semi"))
                 p = prev.select(*[F.col(c).alias(f"p_{c}") for c in VERSION_COLUMNS])
-                j = versions.join(p, (F.col("file_name") == F.col("p_file_name")) &
+                j = newest.join(p, (F.col("file_name") == F.col("p_file_name")) &
                                   (F.col("line_no") == F.col("p_line_no")), "left")
                 newer = F.col("p_landed_at").isNull() | (F.col("landed_at") > F.col("p_landed_at"))
                 j = j.where(newer)

@@ -1,12 +1,13 @@
 """Streaming jobs: restarts and replayed batches leave the maintained tables unchanged."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from spamsift.streaming import landing as sl
 from spamsift.operators import corpus as cp
-from spamsift.sources.landed import read_landed_lines
+from spamsift.sources.landed import LANDED_LINES_SCHEMA, read_landed_lines
 
 
 def _rows(df):
@@ -49,3 +50,18 @@ def test_compaction_keeps_the_corpus(spark, data_root, stop_words, tmp_path):
     early = lines.where(F.to_date("landed_at") <= days[0])
     until = early.agg(F.max("landed_at")).first()[0]
     assert _rows(sl.publish_corpus_snapshot(spark, paths, until).drop("landed_at")) == _rows(cp.prepare_corpus(early, stop_words))
+
+
+def test_earlier_corpus_keeps_lines_replaced_in_the_same_batch(spark, stop_words, tmp_path):
+    # Deliveries made up for the test; all arrive in one file and so in one batch.
+    day = [datetime(2026, 1, d) for d in (1, 2, 3)]
+    rows = [("f", 1, "ham\tlunch", None, day[0]), ("f", 1, "spam\tprize", None, day[1]), ("f", 1, "spam\tprize", None, day[1]),
+            ("f", 2, "ham\tpark", None, day[0]), ("f", 2, "gone", None, day[2]), ("f", 3, "ham\tpark", None, day[2])]
+    src, paths = str(tmp_path / "src"), sl.CorpusStreamPaths(str(tmp_path / "state"))
+    spark.createDataFrame(rows, LANDED_LINES_SCHEMA).coalesce(1).write.parquet(src)
+    sl.run_corpus_stream(spark, src, stop_words, paths, compact_after=1)
+    as_of = lambda until: [(r.line_no, r.label, r.filtered) for r in sl.publish_corpus_snapshot(spark, paths, until).orderBy("line_no").collect()]
+    assert as_of(day[0]) == [(1, 0, ["lunch"]), (2, 0, ["park"])]
+    assert as_of(day[1]) == [(1, 1, ["prize"]), (2, 0, ["park"])]
+    assert as_of(day[2]) == as_of(None) == [(1, 1, ["prize"]), (3, 0, ["park"])]
+    assert {r.term: (r.tf_ham, r.tf_spam) for r in sl.streamed_term_statistics(spark, paths).collect()} == {"prize": (0, 1), "park": (1, 0)}
