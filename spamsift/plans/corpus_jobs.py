@@ -188,19 +188,45 @@ def merge_increment(corpus: DataFrame, increment_lines: DataFrame, stop_words: D
     return kept.unionByName(fresh)
 
 
+def _write_dates(corpus: DataFrame, path: str) -> None:
+    """Write corpus rows to the folders of their batch dates at ``path``, replacing these dates and no others."""
+    date = F.coalesce(batch_date("file_name").cast("string"), F.lit("undated"))
+    # Rebalancing gives a small date one file and spreads a very large one over several tasks.
+    (corpus.select(*CORPUS_COLUMNS, date.alias("batch_date")).hint("rebalance", F.col("batch_date"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path))
+
+
+def _read_dates(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("file_name string, line_no bigint, label int, filtered array<string>, batch_date string").parquet(path)
+
+
+def _merge_into_dates(path: str, increment_lines: DataFrame, stop_words: DataFrame) -> None:
+    """Merge newly landed lines into the corpus at ``path``, reading and rewriting only the batch dates of their files.
+
+    A removed line stays as a row without tokens, so that a date whose lines are all removed is rewritten as well.
+    """
+    # A few dates per increment, never more than days have passed.
+    files = increment_lines.select(F.coalesce(batch_date("file_name").cast("string"), F.lit("undated")).alias("batch_date"))
+    dates = [r.batch_date for r in files.distinct().collect()]
+    removed = (latest_delivery(increment_lines, ("value",)).where(~tx.has_tab("value"))
+               .select("file_name", "line_no", F.lit(None).cast("int").alias("label"), F.lit(None).cast("array<string>").alias("filtered")))
+    touched = _read_dates(increment_lines.sparkSession, path).where(F.col("batch_date").isin(dates))
+    _write_dates(merge_increment(touched, increment_lines, stop_words).unionByName(removed), path)
+
+
 #: Cut-off of the incremental corpus job (UTC).
 INCREMENT_CUTOFF = "2026-04-01 00:00:00"
 
 
 def upsert_corpus_increment(spark: SparkSession, folder: str, cutoff: str = INCREMENT_CUTOFF) -> DataFrame:
-    """Store the corpus built before ``cutoff``, then merge the lines landed since into it."""
+    """Store the corpus built before ``cutoff`` by batch date, then merge the lines landed since into the dates they touch."""
     land = Landing(spark, folder)
     lines, stop = land.lines(), land.stop_words()
     t = F.to_timestamp(F.lit(cutoff))
-    base = write_table(cp.prepare_corpus(lines.where(F.col("landed_at") < t), stop).select(*CORPUS_COLUMNS),
-                       "corpus_before_cutoff")
-    merged = merge_increment(base, lines.where(F.col("landed_at") >= t), stop)
-    return write_table(merged, "corpus_merged")
+    path = new_table_dir(spark, "corpus_by_date")
+    _write_dates(cp.prepare_corpus(lines.where(F.col("landed_at") < t), stop), path)
+    _merge_into_dates(path, lines.where(F.col("landed_at") >= t), stop)
+    return _read_dates(spark, path).where("filtered IS NOT NULL").select(*CORPUS_COLUMNS)
 
 
 # ------------------------------------------------------------------ text round trip
