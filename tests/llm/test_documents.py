@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -156,17 +157,30 @@ def test_packing_keeps_every_token(odd_docs, texts, tokenizers):
     assert max(filled.values()) <= 64 < sum(sorted(filled.values())[:2])
 
 
-def test_shards_are_even_and_keep_equal_texts_together(odd_docs, texts):
+def test_shards_keep_equal_texts_together_and_number_their_rows(odd_docs, texts):
     rows = sharding.deal_into_shards(odd_docs, shards=3).collect()
     assert len(rows) == len(texts)
     shard_of, slots = {}, {}
     for r in rows:
         text = texts[r.doc_id] or ""
         assert r.size == len(text.encode()) + 1 and shard_of.setdefault(text, r.shard) == r.shard
+        assert r.text_crc32 == zlib.crc32(text.encode())
         slots.setdefault(r.shard, []).append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_are_even_beside_a_large_group(spark):
+    # Made-up texts of 1 to 499 characters; a fifth of all bytes belong to copies of one text.
+    rows = [(i, f"{i} ".ljust(i * 7919 % 499 + 1, "x")) for i in range(2000)] + [(2000 + i, "copy " * 50) for i in range(500)]
+    dealt = sharding.deal_into_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=3).collect()
+    loads = Counter()
+    for r in dealt:
+        loads[r.shard] += r.size
+    assert len(dealt) == len(rows) and len(loads) == 3
+    assert max(loads.values()) - min(loads.values()) <= 0.01 * sum(loads.values()) / 3
+    assert len({r.shard for r in dealt if r.doc_id >= 2000}) == 1
+
+
 def test_quality_counts_match_plain_ones(odd_docs, texts):
     want = {}
     for i, text in texts.items():
