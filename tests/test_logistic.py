@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from spamsift.operators import logistic as lg
 from spamsift.operators import logistic_grid as grid
@@ -75,6 +76,16 @@ def test_grid_stops_at_each_cap_as_if_it_ran_alone(spark):
     assert not together[0][0].any() and not np.allclose(together[2][0], together[5][0])
 
 
+def test_blocks_keep_and_score_only_the_terms_of_a_row(spark):
+    rows = [(i % 2, Vectors.sparse(1000, [i % 500, 998 + i % 2], [3.0, 1.0])) for i in range(3000)]
+    blocks = grid.pack_blocks(spark.createDataFrame(rows, ["label", "features"]))
+    kept = blocks.map(lambda block: sum(part.nbytes for part in block)).sum()
+    assert kept == 3000 * 8 + 2 * 3000 * 5
+    coef = np.zeros((1, 1000))
+    coef[0, 999], coef[0, 7] = 2.0, -1.0
+    assert grid.correct_counts(blocks, coef, np.array([-1.0]), [0.5]).tolist() == [[3000 - 6]]
+
+
 @pytest.mark.parametrize("label, intercept", [(1, np.inf), (0, -np.inf), (None, 0.0)])
 def test_grid_without_two_classes(spark, label, intercept):
     df = spark.createDataFrame([(label or 0, ["win"])] * 3, "label int, filtered array<string>")
