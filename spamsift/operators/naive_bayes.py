@@ -205,6 +205,8 @@ def _widths(groups: Sequence[ScoreGroup]) -> list[int]:
     return sorted({g.sizes[0] for g in groups if g.kind == "tfidf"})
 
 
+#: Rows scored at a time; each takes some kilobytes for all the settings of a group.
+SCORED_ROWS = 2000
 GRID_COUNTS_SCHEMA = "group_no int, band int, lam_no int, n_rows long, n_correct long"
 
 
@@ -214,10 +216,8 @@ def grid_correct_counts(groups: Sequence[ScoreGroup], tokens: str = "filtered",
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {}
-        for pdf in batches:
+        for pdf in (batch[i:i + SCORED_ROWS] for batch in batches for i in range(0, len(batch), SCORED_ROWS)):
             n = len(pdf)
-            if n == 0:
-                continue
             row_of, flat = _flatten(pdf[tokens])
             buckets = {w: _hashed(pdf, w) for w in _widths(groups)}
             y = pdf[label].to_numpy(dtype=np.int64)

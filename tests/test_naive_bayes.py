@@ -1,8 +1,10 @@
 """Naive Bayes: the five-document fixture, Bernoulli, and the grid kernel against Spark ML."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
@@ -115,3 +117,15 @@ def test_searches_release_their_caches(spark, data_root, stop_words):
     search.logistic_trials(md, "counts", [700], [5], [10], [0.0, 0.1], [0.0], [0.5])
     search.naive_bayes_trials(md, "counts", [700], [5], ranges.DEFAULT_SMOOTHINGS)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_grid_scoring_needs_the_same_memory_for_any_number_of_rows():
+    terms = np.array([f"t{i}" for i in range(1000)], dtype=object)
+    group = nb.ScoreGroup(kind="counts", sizes=list(range(700, 1001, 50)), smoothing=np.arange(1.0, 22.0), n0=9, n1=9,
+                          terms=terms, class_sums=np.ones((2, 1000)), tag={})
+    rows = pd.DataFrame({"label": 0, "filtered": [list(terms[i % 990:i % 990 + 10]) for i in range(10_000)]})
+    tracemalloc.start()
+    got = pd.concat(nb.grid_correct_counts([group])(iter([rows, rows[:0]])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6 and set(got["n_correct"]) == {10_000}
