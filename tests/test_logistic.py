@@ -76,6 +76,31 @@ def test_grid_stops_at_each_cap_as_if_it_ran_alone(spark):
     assert not together[0][0].any() and not np.allclose(together[2][0], together[5][0])
 
 
+def test_many_rows_need_few_passes(spark, monkeypatch):
+    # Terms that come together make the loss a narrow valley.
+    draw = np.random.default_rng(5)
+    has = draw.random((8000, 30)) < np.where(draw.random((8000, 1)) < 0.4, 0.6, 0.05)
+    label = draw.random(8000) < 1 / (1 + np.exp(1 - has @ draw.normal(0, 2, 30)))
+    rows = [(int(y), Vectors.sparse(30, np.flatnonzero(h), np.ones(h.sum()))) for y, h in zip(label, has)]
+    data = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), ["label", "features"]).cache()
+    monkeypatch.setattr(grid, "BLOCK_ROWS", 200)
+    train = grid.pack_blocks(data).persist()
+    fits = [grid.Fit(np.ones(30, dtype=bool), *pen) for pen in [(0.01, 0.0), (0.01, 0.5), (0.02, 1.0)]]
+    passes, sums = [], grid._sums
+    monkeypatch.setattr(grid, "_sums", lambda *args: passes.append(1) or sums(*args))
+    monkeypatch.setattr(grid, "MODEL_ROWS", 3000)
+    stopped = grid.fit_grid(train, 30, fits, [0, 200])
+    n_passes = len(passes)
+    assert not stopped[0][0].any()
+    for fit, w, b in zip(fits, *stopped[200]):
+        single = lg.fit(data, 500, fit.reg_param, fit.elastic_net_param, tol=1e-13)
+        assert np.allclose(w, single.coefficients.toArray(), atol=1e-4) and b == pytest.approx(single.intercept, abs=1e-4)
+    passes.clear()
+    monkeypatch.setattr(grid, "MODEL_ROWS", 8000)
+    every = grid.fit_grid(train, 30, fits, [200])[200]
+    assert 2 * n_passes <= len(passes) and np.allclose(every[0], stopped[200][0], atol=1e-4)
+
+
 def test_blocks_keep_and_score_only_the_terms_of_a_row(spark):
     rows = [(i % 2, Vectors.sparse(1000, [i % 500, 998 + i % 2], [3.0, 1.0])) for i in range(3000)]
     blocks = grid.pack_blocks(spark.createDataFrame(rows, ["label", "features"]))
