@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 #: Characters trimmed from both ends of labels and messages: U+0000..U+0020.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
+#: ASCII characters that cleaning deletes, apart from the space.
+ASCII_JUNK = "".join(chr(code) for code in range(0x80) if not chr(code).isalnum() and chr(code) != " ")
+
 HAM, SPAM, UNKNOWN = 0, 1, -1
 
 
@@ -80,9 +83,17 @@ def split_pieces(normalized) -> Column:
     return F.split(_col(normalized), " ", -1)
 
 
+def _delete_junk(text, junk: str) -> Column:
+    """Delete these ASCII characters and all others outside ASCII.
+
+    One pattern for both takes several times as long as a table of the ASCII characters and a single range.
+    """
+    return F.regexp_replace(F.translate(_col(text), junk, ""), r"[^\x00-\x7F]+", "")
+
+
 def clean_piece(piece) -> Column:
     """Delete every character that is not an ASCII letter or digit."""
-    return F.regexp_replace(_col(piece), "[^A-Za-z0-9]", "")
+    return _delete_junk(piece, ASCII_JUNK + " ")
 
 
 def clean_tokens(normalized) -> Column:
@@ -92,7 +103,7 @@ def clean_tokens(normalized) -> Column:
     splitting afterwards gives exactly the per-piece cleaning, without a lambda
     per piece.
     """
-    return F.split(F.regexp_replace(_col(normalized), "[^A-Za-z0-9 ]", ""), " ", -1)
+    return F.split(_delete_junk(normalized, ASCII_JUNK), " ", -1)
 
 
 def message_tokens(raw_text) -> Column:

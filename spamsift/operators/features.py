@@ -36,21 +36,26 @@ def _class_sum(value, cond):
     return F.sum(F.when(cond, value).otherwise(F.lit(0))).cast("bigint")
 
 
+def term_counts(rows: DataFrame, by: Sequence[str], tokens: str = "filtered") -> DataFrame:
+    """``term``, the columns ``by``, and the term's occurrences ``o`` and rows ``d`` among the rows that are equal in them.
+
+    A row contributes each of its tokens, followed by each of its distinct tokens.  Counts are combined map-side, so a
+    term found in a third of all rows is reduced inside each task before the shuffle.
+    """
+    n, both = F.size(tokens).alias("n"), F.concat(F.col(tokens), F.array_distinct(tokens))
+    return (rows.select(*by, n, F.posexplode(both).alias("at", "term")).groupBy("term", *by)
+            .agg(F.count_if(F.col("at") < F.col("n")).alias("o"), F.count_if(F.col("at") >= F.col("n")).alias("d")))
+
+
 def term_statistics(rows: DataFrame, tokens: str = "filtered") -> DataFrame:
     """Per-term occurrence (``tf``) and row (``df``) counts, overall, per class and on train rows.
 
-    ``rows`` needs ``label`` and ``is_test``; the empty string is a term.  Each
-    row contributes one entry per token occurrence and one per distinct token;
-    the grouped sums are combined map-side, so a term found in a third of all
-    rows is reduced inside each task before the shuffle.
+    ``rows`` needs ``label`` and ``is_test``; the empty string is a term.  Terms are counted per class and part of the
+    holdout first, so that the many sums run over these few counts and not over every token.
     """
-    occ = F.transform(F.col(tokens), lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d")))
-    docs = F.transform(F.array_distinct(F.col(tokens)),
-                       lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d")))
-    e = rows.select("label", "is_test", F.explode(F.concat(occ, docs)).alias("e"))
-    o, d = F.col("e.o"), F.col("e.d")
+    o, d = F.col("o"), F.col("d")
     ham, spam, train = F.col("label") == 0, F.col("label") == 1, ~F.col("is_test")
-    return e.groupBy(F.col("e.term").alias("term")).agg(
+    return term_counts(rows, ["label", "is_test"], tokens).groupBy("term").agg(
         F.sum(o).cast("bigint").alias("tf"),
         F.sum(d).cast("bigint").alias("df"),
         _class_sum(o, ham).alias("tf_ham"),

@@ -110,3 +110,11 @@ def test_hour_start_ignores_session_time_zone(spark):
         assert got == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_cleaning_keeps_ascii_letters_digits_and_spaces_only(spark):
+    # Every ASCII character and some others, made up for the test.
+    text = "".join(map(chr, range(128))) + "\u0080éİK٣ \U0001f600z"
+    kept = "".join(c for c in text if c == " " or c.isascii() and c.isalnum())
+    row = spark.createDataFrame([(text,)], "text string").select(tx.clean_tokens("text"), tx.clean_piece("text")).first()
+    assert tuple(row) == (kept.split(" "), kept.replace(" ", ""))
