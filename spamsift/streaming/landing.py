@@ -88,10 +88,21 @@ VERSION_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, has_tab
 #: version of a line (re-sends included) lands in its file's bucket, so looking
 #: up previous versions for a batch reads only the buckets of its files.
 LOG_BUCKETS = 64
+#: Tasks that share the lines of a bucket when it is written.
+BUCKET_PARTS = 8
 
 
 def file_bucket(buckets: int = LOG_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
+
+
+def write_by_bucket(versions: DataFrame, path: str) -> None:
+    """Write line versions into a folder per bucket, with a few files each however many tasks there are."""
+    placed = versions.withColumn("bucket", file_bucket())
+    (placed.repartition("bucket", F.pmod(F.xxhash64("line_no"), F.lit(BUCKET_PARTS)))
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
 TERM_DELTA_SCHEMA = "term string, tf bigint, df bigint, tf_ham bigint, df_ham bigint, tf_spam bigint, df_spam bigint"
 
 
@@ -161,8 +172,7 @@ def compact_corpus_log(spark: SparkSession, paths: CorpusStreamPaths) -> int | N
     last = max(batches)
     if last in snapshot_batches(spark, paths):
         return last
-    current = current_versions(read_versions(spark, paths, before_batch=last + 1)).withColumn("bucket", file_bucket())
-    current.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.snapshots}/as_of={last}")
+    write_by_bucket(current_versions(read_versions(spark, paths, before_batch=last + 1)), f"{paths.snapshots}/as_of={last}")
     return last
 
 

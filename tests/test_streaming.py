@@ -65,3 +65,11 @@ def test_earlier_corpus_keeps_lines_replaced_in_the_same_batch(spark, stop_words
     assert as_of(day[1]) == [(1, 1, ["prize"]), (2, 0, ["park"])]
     assert as_of(day[2]) == as_of(None) == [(1, 1, ["prize"]), (3, 0, ["park"])]
     assert {r.term: (r.tf_ham, r.tf_spam) for r in sl.streamed_term_statistics(spark, paths).collect()} == {"prize": (0, 1), "park": (1, 0)}
+
+
+def test_many_tasks_write_few_files_per_bucket(spark, tmp_path):
+    lines = spark.range(0, 4000, 1, 40).select(F.lit("f").alias("file_name"), F.col("id").alias("line_no"))
+    sl.write_by_bucket(lines, str(tmp_path / "log"))
+    files = list((tmp_path / "log").glob("bucket=*/*.parquet"))
+    assert 0 < len(files) <= sl.BUCKET_PARTS
+    assert spark.read.parquet(str(tmp_path / "log")).select("line_no").distinct().count() == 4000
