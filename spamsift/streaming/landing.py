@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from spamsift.functions import text as tx
 from spamsift.operators import corpus as cp
+from spamsift.operators.features import term_counts
 from spamsift.plans.tables import write_table
 from spamsift.sources.landed import LANDED_LINES_SCHEMA
 
@@ -183,22 +184,18 @@ def current_versions(log: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "v.landed_at", "v.has_tab", "v.label", "v.filtered"))
 
 
-def term_changes(versions: DataFrame, sign: int) -> DataFrame:
-    """Per-term statistics contributed by labelled versions, multiplied by ``sign``."""
+def term_changes(versions: DataFrame) -> DataFrame:
+    """Changes to the term statistics by labelled versions; those with ``sign`` -1 are withdrawn."""
     lab = versions.where(F.col("has_tab") & F.col("label").isin(0, 1))
-    occ = F.transform("filtered", lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("d")))
-    docs = F.transform(F.array_distinct("filtered"),
-                       lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("d")))
-    e = lab.select("label", F.explode(F.concat(occ, docs)).alias("e"))
-    s = F.lit(sign)
+    occurrences, rows = F.col("o") * F.col("sign"), F.col("d") * F.col("sign")
     ham, spam = F.col("label") == 0, F.col("label") == 1
 
     def part(v, cond):
-        return F.sum(F.when(cond, v * s).otherwise(0)).cast("bigint")
-    return e.groupBy(F.col("e.term").alias("term")).agg(
-        F.sum(F.col("e.o") * s).cast("bigint").alias("tf"), F.sum(F.col("e.d") * s).cast("bigint").alias("df"),
-        part(F.col("e.o"), ham).alias("tf_ham"), part(F.col("e.d"), ham).alias("df_ham"),
-        part(F.col("e.o"), spam).alias("tf_spam"), part(F.col("e.d"), spam).alias("df_spam"))
+        return F.sum(F.when(cond, v).otherwise(0)).cast("bigint")
+    return term_counts(lab, ["label", "sign"]).groupBy("term").agg(
+        F.sum(occurrences).cast("bigint").alias("tf"), F.sum(rows).cast("bigint").alias("df"),
+        part(occurrences, ham).alias("tf_ham"), part(rows, ham).alias("df_ham"),
+        part(occurrences, spam).alias("tf_spam"), part(rows, spam).alias("df_spam"))
 
 
 def corpus_batch_writer(stop_words: DataFrame, paths: CorpusStreamPaths, with_terms: bool = True):
@@ -206,32 +203,26 @@ def corpus_batch_writer(stop_words: DataFrame, paths: CorpusStreamPaths, with_te
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = line_versions(batch, stop_words).withColumn("bucket", file_bucket()).persist()
-        try:
-            versions.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.corpus_log}/batch_id={batch_id}")
-            write_batch(batch.where(~tx.has_tab("value")), paths.quarantine_log, batch_id)
-            if with_terms:
-                # The batch's buckets are bounded by LOG_BUCKETS; filtering on them prunes the log's folders.
-                touched = [r.bucket for r in versions.select("bucket").distinct().collect()]
-                newest = current_versions(versions)
-                keys = newest.select("file_name", "line_no")
-                known = read_versions(spark, paths, before_batch=batch_id)
-                prev = current_versions(known.where(F.col("bucket").isin(touched))
-                                        .join(keys, ["file_name", "line_no"], "left_semi"))
-                p = prev.select(*[F.col(c).alias(f"p_{c}") for c in VERSION_COLUMNS])
-                j = newest.join(p, (F.col("file_name") == F.col("p_file_name")) &
-                                  (F.col("line_no") == F.col("p_line_no")), "left")
-                newer = F.col("p_landed_at").isNull() | (F.col("landed_at") > F.col("p_landed_at"))
-                j = j.where(newer)
-                added = j.select(*VERSION_COLUMNS)
-                withdrawn = j.where(F.col("p_landed_at").isNotNull()).select(
-                    *[F.col(f"p_{c}").alias(c) for c in VERSION_COLUMNS])
-                deltas = term_changes(added, 1).unionByName(term_changes(withdrawn, -1))
-                deltas = deltas.groupBy("term").agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                                                      ("tf", "df", "tf_ham", "df_ham", "tf_spam", "df_spam")])
-                write_batch(deltas, paths.term_log, batch_id)
-        finally:
-            versions.unpersist()
+        written = f"{paths.corpus_log}/batch_id={batch_id}"
+        write_by_bucket(line_versions(batch, stop_words), written)
+        write_batch(batch.where(~tx.has_tab("value")), paths.quarantine_log, batch_id)
+        if with_terms:
+            versions = spark.read.schema(VERSION_SCHEMA + ", bucket int").parquet(written)
+            # The batch's buckets are bounded by LOG_BUCKETS; filtering on them prunes the log's folders.
+            touched = [r.bucket for r in versions.select("bucket").distinct().collect()]
+            newest = current_versions(versions)
+            keys = versions.select("file_name", "line_no").distinct()
+            known = read_versions(spark, paths, before_batch=batch_id)
+            prev = current_versions(known.where(F.col("bucket").isin(touched))
+                                    .join(keys, ["file_name", "line_no"], "left_semi"))
+            p = prev.select(*[F.col(c).alias(f"p_{c}") for c in VERSION_COLUMNS])
+            j = newest.join(p, (F.col("file_name") == F.col("p_file_name")) &
+                              (F.col("line_no") == F.col("p_line_no")), "left")
+            newer = F.col("p_landed_at").isNull() | (F.col("landed_at") > F.col("p_landed_at"))
+            changed = ["has_tab", "label", "filtered"]
+            added = F.struct(F.lit(1).alias("sign"), *changed)
+            withdrawn = F.struct(F.lit(-1).alias("sign"), *[F.col(f"p_{c}").alias(c) for c in changed])
+            write_batch(term_changes(j.where(newer).select(F.inline(F.array(added, withdrawn)))), paths.term_log, batch_id)
     return handle
 
 
