@@ -156,3 +156,17 @@ def test_training_vocabularies_ignore_test_rows(spark, data_root):
         model = lg.fit(lg.count_vectors(md.train, vocab), 500, 0.1, 0.0, tol=1e-12)
         want = lg.threshold_correct_counts(lg.spam_probability(model, lg.count_vectors(md.test, vocab)), [0.2, 0.5])
         assert [row[12] for row in got[2 * i:2 * i + 2]] == want
+
+
+def test_all_hashed_widths_share_their_passes(spark, data_root, monkeypatch):
+    md = model_jobs.model_data(spark, os.path.join(data_root, "sf0.001"))
+    axes = dict(max_iters=[30], reg_params=[0.1], elastic_net_params=[0.0], thresholds=[0.2, 0.5])
+    grids, fit_grid = [], grid.fit_grid
+    monkeypatch.setattr(grid, "fit_grid", lambda *args: grids.append(1) or fit_grid(*args))
+    got = search.logistic_trials(md, "tfidf", [90, 40], [3], **axes)
+    assert len(grids) == 1
+    for i, width in enumerate([90, 40]):
+        df = model_jobs.ft.bucket_statistics(md.rows, [width])[width]["df"]
+        train, test = (grid.pack_blocks(lg.hashed_vectors(rows, width)).persist() for rows in (md.train, md.test))
+        alone = fit_grid(train, width, [grid.Fit(df >= 3, 0.1, 0.0)], [30])[30]
+        assert [row[12] for row in got[2 * i:2 * i + 2]] == grid.correct_counts(test, *alone, [0.2, 0.5])[0].tolist()
