@@ -15,7 +15,7 @@ from spamsift.operators import naive_bayes as nb
 from spamsift.plans.model_data import ModelData, load_model_data
 from spamsift.plans.model_jobs import BEST_MIN_DF, BEST_SIZE, BEST_SMOOTHING, count_group, inbound_tokens
 from spamsift.plans.review_jobs import out_of_fold_predictions
-from spamsift.plans.tables import Landing
+from spamsift.plans.tables import Landing, write_table
 from spamsift.sources.landed import distinct_inbound
 
 #: Texts handed out for labelling at a time.
@@ -64,8 +64,9 @@ def calibrate(scores: DataFrame, judged: DataFrame) -> DataFrame:
     ``judged`` holds the ``score`` and ``label`` of rows that their model didn't learn from.  Shares are the least-squares
     fit among all that never fall; between two labelled scores they run in a straight line, beyond the last they stay.
     """
-    # Equal scores meet first, so the fit sees one weighted row for each.
-    shares = judged.groupBy("score").agg(F.avg("label").alias("share"), F.count(F.lit(1)).cast("double").alias("n"))
+    # Equal scores meet first, so the fit sees one weighted row for each.  Fitting runs the query behind its input more
+    # than once; a written table spares judging all labelled rows again.
+    shares = write_table(judged.groupBy("score").agg(F.avg("label").alias("share"), F.count(F.lit(1)).cast("double").alias("n")), "spam_shares")
     fitted = IsotonicRegression(featuresCol="score", labelCol="share", weightCol="n", predictionCol="p_spam").fit(shares)
     return fitted.transform(scores)
 

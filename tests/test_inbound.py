@@ -4,6 +4,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from spamsift.plans import inbound_jobs as ij
 from spamsift.plans import model_jobs, review_jobs
@@ -28,6 +29,18 @@ def test_calibration_is_the_least_squares_rising_fit(spark):
     assert {r.score: r.p_spam for r in found.collect()} == {s: pytest.approx(v, abs=1e-9) for s, v in asked.items()}
 
 
+def test_calibration_judges_each_labelled_row_once(spark):
+    judged_rows = spark.sparkContext.accumulator(0)
+
+    def judge(score):
+        judged_rows.add(1)
+        return score
+    rows = spark.createDataFrame([(float(i % 7), i % 2) for i in range(40)], "score double, label int").repartition(3)
+    judged = rows.select(F.udf(judge, "double")("score").alias("score"), "label")
+    assert ij.calibrate(spark.createDataFrame([(3.0,)], "score double"), judged).count() == 1
+    assert judged_rows.value == 40
+
+
 def test_messages_keep_their_score_and_order(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     found = ij.calibrate_spam_probability(spark, folder).orderBy("score").collect()
